@@ -10,11 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyflow import schemas
 from tallyflow import session as _session
-from tallyflow.operators import reports, series
+from tallyflow.operators import feeds, quality, reports, series
+from tallyflow.plans import cleaning
 from tallyflow.plans.enrich import enrich_and_publish
 from tallyflow.presets import NATIONAL
 from tallyflow.sources import tables
+from tallyflow.sources.quarantine import read_rejects
 
 
 def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,3 +125,90 @@ def enriched_consistency_check(spark: SparkSession, tables_dir: str) -> DataFram
 
 def doubling_time_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.doubling_time(tables.region_counts(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- raw record cleaning
+
+def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.snapshot_records(spark, tables_dir)
+
+
+def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.classify(_records(spark, tables_dir), NATIONAL)
+
+
+def classify_raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.outcome_columns(_classified(spark, tables_dir))
+
+
+def clean_raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overwrite a clean table and append the rejects, then return the clean rows."""
+    base = _session.fresh_location(spark, "cleaning")
+    result = cleaning.clean_and_quarantine(spark, _records(spark, tables_dir),
+                                           f"{base}/clean", f"{base}/quarantine")
+    return result.clean
+
+
+def reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append this run's rejects to a quarantine and return this run's rows."""
+    base = _session.fresh_location(spark, "cleaning")
+    result = cleaning.clean_and_quarantine(spark, _records(spark, tables_dir),
+                                           f"{base}/clean", f"{base}/quarantine")
+    return result.rejects
+
+
+def reject_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the cleaning twice into one quarantine and read every run back."""
+    base = _session.fresh_location(spark, "cleaning")
+    for run in (1, 2):
+        cleaning.clean_and_quarantine(spark, _records(spark, tables_dir), f"{base}/clean",
+                                      f"{base}/quarantine", run=run)
+    return read_rejects(spark, f"{base}/quarantine", schemas.QUARANTINE)
+
+
+def validate_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.type_check_reasons(_records(spark, tables_dir))
+
+
+def reject_sentinel_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.sentinel_records(_records(spark, tables_dir), NATIONAL)
+
+
+def code_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.code_corrections(_records(spark, tables_dir), NATIONAL)
+
+
+def name_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.name_corrections(_records(spark, tables_dir), NATIONAL)
+
+
+def primary_key_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_pairs(_classified(spark, tables_dir))
+
+
+def duplicate_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.key_conflicts(_classified(spark, tables_dir))
+
+
+def state_code_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.code_collisions(_classified(spark, tables_dir))
+
+
+def reject_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.outcome_summary(_classified(spark, tables_dir))
+
+
+def reject_rate_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.file_reject_rates(_classified(spark, tables_dir))
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.late_arrivals(_records(spark, tables_dir))
+
+
+def intraday_revision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.intraday_revisions(_records(spark, tables_dir), NATIONAL)
+
+
+def approx_distinct_names_per_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.approx_distinct_names(_records(spark, tables_dir))
