@@ -1,0 +1,22 @@
+"""Join helpers that broadcast only sides of a measured size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest number of rows a lookup may have to be broadcast to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Return ``small`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The side is cached and counted first, so the decision rests on its actual
+    size, not on an estimate; above the bound it is returned unmarked and the
+    join falls back to a shuffle join.  Caching keeps the count from running
+    the side's plan twice; lost cache blocks are recomputed from lineage.
+    """
+    cached = small.cache()
+    n = cached.count()
+    return F.broadcast(cached) if n <= max_rows else cached

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow import schemas
 from tallyflow import session as _session
-from tallyflow.operators import feeds, quality, reports, series
+from tallyflow.operators import decode, feeds, manifest, quality, reports, series
 from tallyflow.plans import cleaning
+from tallyflow.plans import ingest as ingest_plan
 from tallyflow.plans.enrich import enrich_and_publish
 from tallyflow.presets import NATIONAL
 from tallyflow.sources import tables
-from tallyflow.sources.quarantine import read_rejects
+from tallyflow.sources.quarantine import append_rejects, read_rejects
 
 
 def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,3 +213,71 @@ def intraday_revision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_names_per_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.approx_distinct_names(_records(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- manifest and documents
+
+def _listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.feed_listings(spark, tables_dir)
+
+
+def _envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.snapshot_envelopes(spark, tables_dir)
+
+
+def _formatted(spark: SparkSession, tables_dir: str):
+    return ingest_plan.decode_documents(spark, _listings(spark, tables_dir),
+                                        _envelopes(spark, tables_dir), NATIONAL,
+                                        materialize=False)
+
+
+def resolve_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return manifest.resolve(_listings(spark, tables_dir), NATIONAL)
+
+
+def decode_snapshot_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, formatted = _formatted(spark, tables_dir)
+    return decode.decoded_records(formatted, tables.region_abbrevs(spark, tables_dir))
+
+
+def legacy_document_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, formatted = _formatted(spark, tables_dir)
+    recs = decode.legacy_records(formatted, tables.region_abbrevs(spark, tables_dir))
+    return recs.select("listing_id", "date_key", "record_pos", "abbr", "state_code", "state_name",
+                       "cured", "death", "positive", "reason")
+
+
+def document_format_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files, formatted = _formatted(spark, tables_dir)
+    return decode.census(files, formatted)
+
+
+def malformed_document_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append unreadable manifest files to a quarantine and return them."""
+    _, formatted = _formatted(spark, tables_dir)
+    rows = decode.malformed(formatted)
+    append_rejects(rows, _session.fresh_location(spark, "document-quarantine"), run=1)
+    return rows
+
+
+def missing_snapshot_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files = manifest.resolve(_listings(spark, tables_dir), NATIONAL)
+    return decode.missing_files(files, _envelopes(spark, tables_dir))
+
+
+def refetched_file_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return decode.refetch_changes(_envelopes(spark, tables_dir))
+
+
+def feed_coverage_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files, formatted = _formatted(spark, tables_dir)
+    return decode.coverage_by_month(_listings(spark, tables_dir), files, formatted)
+
+
+def ingest_snapshot_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole ingest into fresh clean and quarantine locations."""
+    base = _session.fresh_location(spark, "ingest")
+    result = ingest_plan.ingest(spark, _listings(spark, tables_dir), _envelopes(spark, tables_dir),
+                                tables.region_abbrevs(spark, tables_dir), f"{base}/clean",
+                                f"{base}/quarantine")
+    return result.clean

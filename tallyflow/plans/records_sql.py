@@ -35,6 +35,24 @@ _TYPE_REASON = f"""CASE WHEN {_DATE} IS NULL THEN 'invalid_date'
      WHEN {_int('death')} IS NULL THEN 'invalid_death'
      WHEN {_int('positive')} IS NULL THEN 'invalid_positive' END"""
 
+
+
+def first_valid_cte(table: str, order: str) -> str:
+    """CTEs ``rec_ruled`` and ``rec_ranked`` over ``table``; ``rn = 1`` marks the clean row."""
+    return f"""
+rec_ruled AS (
+  SELECT r.*, {_DATE} AS d, {_FIXED_CODE} AS fcode, {_FIXED_NAME} AS fname,
+         {_int('cured')} AS cv, {_int('death')} AS dv, {_int('positive')} AS pv,
+         COALESCE({_TYPE_REASON},
+           CASE WHEN state_code = '00' THEN 'sentinel_code'
+                WHEN state_name IS NULL OR state_name = '' OR length({_FIXED_NAME}) > 255
+                THEN 'invalid_name' END) AS reason
+  FROM {table} r),
+rec_ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY fcode, d ORDER BY {order}) AS rn
+  FROM rec_ruled WHERE reason IS NULL)"""
+
+
 CLASSIFIED_CTE = f"""
 ruled AS (
   SELECT r.*, {_DATE} AS d, {_FIXED_CODE} AS fcode, {_FIXED_NAME} AS fname,
