@@ -182,3 +182,40 @@ decoded AS (
 {first_valid_cte('decoded', 'listing_id, manifest_pos, record_pos')}
 SELECT fcode AS state_code, d AS date, fname AS state, cv AS cured, dv AS death, pv AS positive
 FROM rec_ranked WHERE rn = 1"""
+
+
+FULL_REFRESH_RANKINGS = f"""WITH {DOCS_CTE},
+decoded AS (
+  SELECT listing_id, date_key, manifest_pos, record_pos,
+         json_extract_string(rec, '$.state_code') AS state_code,
+         json_extract_string(rec, '$.state_name') AS state_name,
+         json_extract_string(rec, '$.cured') AS cured,
+         json_extract_string(rec, '$.death') AS death,
+         json_extract_string(rec, '$.positive') AS positive
+  FROM current_recs
+  UNION ALL
+  SELECT listing_id, date_key, manifest_pos, record_pos, state_code, state_name, cured, death,
+         positive
+  FROM legacy_flat WHERE state_code IS NOT NULL),
+{first_valid_cte('decoded', 'listing_id, manifest_pos, record_pos')},
+clean AS (
+  SELECT CAST(fcode AS BIGINT) AS state_code, d AS date, fname AS state, cv AS cured,
+         dv AS death, pv AS positive
+  FROM rec_ranked WHERE rn = 1),
+enriched AS (
+  SELECT *, positive - LAG(positive, 1, 0) OVER w AS newly_active,
+         cured - LAG(cured, 1, 0) OVER w AS newly_cured,
+         death - LAG(death, 1, 0) OVER w AS newly_death, strftime(date, '%Y') AS year
+  FROM clean WINDOW w AS (PARTITION BY state_code ORDER BY date)),
+totals AS (
+  SELECT year, state, state_code, CAST(SUM(newly_active) AS BIGINT) AS p,
+         CAST(SUM(newly_death) AS BIGINT) AS d, CAST(SUM(newly_cured) AS BIGINT) AS c
+  FROM enriched GROUP BY ALL),
+long AS (
+  SELECT 'positive' AS measure, year, state, state_code, p AS total FROM totals
+  UNION ALL SELECT 'death', year, state, state_code, d FROM totals
+  UNION ALL SELECT 'recovered', year, state, state_code, c FROM totals),
+measure_ranks AS (
+  SELECT *, CAST(DENSE_RANK() OVER (PARTITION BY measure, year ORDER BY total DESC NULLS LAST)
+                 AS INT) AS rank FROM long)
+SELECT * FROM measure_ranks WHERE rank <= 10"""

@@ -8,16 +8,21 @@ files write to a fresh folder under the session's working folder (see
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow import schemas
 from tallyflow import session as _session
 from tallyflow.operators import decode, feeds, manifest, quality, reports, series
-from tallyflow.plans import cleaning
+from tallyflow.plans import cleaning, merge, pipeline
 from tallyflow.plans import ingest as ingest_plan
+from tallyflow.plans import report as report_plan
 from tallyflow.plans.enrich import enrich_and_publish
 from tallyflow.presets import NATIONAL
-from tallyflow.sources import tables
+from tallyflow.sources import catalog, jdbc, tables
+from tallyflow.sources.csv_export import export_csv, read_csv_text
+from tallyflow.sources.parquet_sink import publish_partitioned, read_partitioned
 from tallyflow.sources.quarantine import append_rejects, read_rejects
 
 
@@ -281,3 +286,82 @@ def ingest_snapshot_files(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 tables.region_abbrevs(spark, tables_dir), f"{base}/clean",
                                 f"{base}/quarantine")
     return result.clean
+
+
+# ---------------------------------------------------------------- sinks and catalog
+
+def partitioned_table_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the enriched table (overwriting the location) and read it back."""
+    location = _session.fresh_location(spark, "published")
+    publish_partitioned(series.enrich(tables.region_counts(spark, tables_dir)), location)
+    return read_partitioned(spark, location, schemas.ENRICHED)
+
+
+def external_table_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish, register the location as a partitioned catalog table, recover
+    its partitions and select every row of the table."""
+    location = _session.fresh_location(spark, "published")
+    publish_partitioned(series.enrich(tables.region_counts(spark, tables_dir)), location)
+    table = f"enriched_{uuid.uuid4().hex[:12]}"
+    return catalog.register_and_recover(spark, "tallyflow_reports", table, schemas.ENRICHED_DDL,
+                                        location)
+
+
+def ranking_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the enriched table, register it, rank and export the rankings."""
+    base = _session.fresh_location(spark, "reports")
+    publish_partitioned(series.enrich(tables.region_counts(spark, tables_dir)), f"{base}/enriched")
+    table = f"enriched_{uuid.uuid4().hex[:12]}"
+    return report_plan.ranking_reports(spark, f"{base}/enriched", "tallyflow_reports", table,
+                                       export_dir=f"{base}/exports")
+
+
+def report_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the monthly report as CSV with a header and read it back as text."""
+    location = _session.fresh_location(spark, "monthly-csv")
+    report = monthly_report(spark, tables_dir)
+    export_csv(report, location)
+    return read_csv_text(spark, location, report.columns)
+
+
+def full_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest, enrich, publish, register and rank in one application."""
+    base = _session.fresh_location(spark, "refresh")
+    table = f"enriched_{uuid.uuid4().hex[:12]}"
+    result = pipeline.full_refresh(
+        spark, _listings(spark, tables_dir), _envelopes(spark, tables_dir),
+        tables.region_abbrevs(spark, tables_dir), base, "tallyflow_reports", table)
+    return result.rankings
+
+
+def jdbc_load_clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the clean table into a relational table (replacing it) and read it back.
+
+    The database URL comes from the ``tallyflow.jdbc.url`` setting; a local
+    session without one uses an in-memory embedded database of its own JVM.
+    """
+    url, props = _jdbc_target(spark)
+    table = "CLEAN_COUNTS"
+    classified = cleaning.classify_once(spark, _records(spark, tables_dir))
+    clean = quality.clean_rows(classified)
+    jdbc.overwrite_table(clean, url, table, props, column_types="state VARCHAR(255)")
+    return jdbc.scan_table(spark, url, table, props, partition_column="state_code")
+
+
+def _jdbc_target(spark: SparkSession):
+    url = spark.conf.get("tallyflow.jdbc.url", None)
+    if url:
+        props = {"user": spark.conf.get("tallyflow.jdbc.user", ""),
+                 "password": spark.conf.get("tallyflow.jdbc.password", "")}
+        driver = spark.conf.get("tallyflow.jdbc.driver", None)
+        if driver:
+            props["driver"] = driver
+        return url, props
+    return jdbc.embedded_derby_url(f"tallyflow_{uuid.uuid4().hex[:12]}"), dict(jdbc.DERBY_PROPERTIES)
+
+
+def clean_table_merge_into(spark: SparkSession, tables_dir: str, target_path: str) -> DataFrame:
+    """Insert the newly cleaned records into the history stored at ``target_path``."""
+    classified = cleaning.classify_once(spark, _records(spark, tables_dir))
+    batch = quality.clean_rows(classified)
+    return merge.insert_new_keys(spark, target_path, batch).table
