@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow import schemas
 from tallyflow import session as _session
-from tallyflow.operators import decode, feeds, manifest, quality, reports, series
+from tallyflow.operators import (analytics, decode, feeds, forecast, graph, manifest, names,
+                                 quality, reports, series)
 from tallyflow.plans import cleaning, merge, pipeline
 from tallyflow.plans import ingest as ingest_plan
 from tallyflow.plans import report as report_plan
@@ -365,3 +366,33 @@ def clean_table_merge_into(spark: SparkSession, tables_dir: str, target_path: st
     classified = cleaning.classify_once(spark, _records(spark, tables_dir))
     batch = quality.clean_rows(classified)
     return merge.insert_new_keys(spark, target_path, batch).table
+
+
+# ---------------------------------------------------------------- analytics
+
+def approx_distinct_regions_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_regions_per_month(tables.region_counts(spark, tables_dir))
+
+
+def approx_daily_change_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_rise_quantiles(_enriched(spark, tables_dir))
+
+
+def delta_outlier_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.robust_outliers(_enriched(spark, tables_dir))
+
+
+def monotone_counter_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.monotone_repair(tables.region_counts(spark, tables_dir))
+
+
+def region_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.identity_clusters(spark, tables.region_counts(spark, tables_dir))
+
+
+def name_fix_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return names.suggest_fixes(_records(spark, tables_dir), tables.region_abbrevs(spark, tables_dir))
+
+
+def forecast_new_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.forecast_new_cases(_enriched(spark, tables_dir))
