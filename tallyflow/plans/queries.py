@@ -11,12 +11,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyflow import schemas
 from tallyflow import session as _session
 from tallyflow.operators import (analytics, decode, feeds, forecast, graph, manifest, names,
                                  quality, reports, series)
-from tallyflow.plans import cleaning, merge, pipeline
+from tallyflow.plans import cleaning, incremental, merge, pipeline
 from tallyflow.plans import ingest as ingest_plan
 from tallyflow.plans import report as report_plan
 from tallyflow.plans.enrich import enrich_and_publish
@@ -396,3 +397,17 @@ def name_fix_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecast_new_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.forecast_new_cases(_enriched(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- incremental
+
+def ingest_resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest envelopes day by day, stop after a third of the days, restart, and
+    return the clean table once every day is applied."""
+    root = _session.fresh_location(spark, "incremental-ingest")
+    listings, envelopes = _listings(spark, tables_dir), _envelopes(spark, tables_dir)
+    abbrevs = tables.region_abbrevs(spark, tables_dir)
+    days = envelopes.select(incremental.fetch_day(F.col("fetched_at"))).distinct().count()
+    incremental.run_batches(spark, listings, envelopes, abbrevs, root, max_batches=max(1, days // 3))
+    store = incremental.run_batches(spark, listings, envelopes, abbrevs, root)
+    return incremental.clean_table(store)
