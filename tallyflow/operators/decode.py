@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyflow.operators.joins import bounded_broadcast
+from tallyflow.operators.partitioning import spread_thin_input
 
 _S = T.StringType()
 CURRENT_RECORD = T.StructType([T.StructField(c, _S) for c in
@@ -56,7 +57,7 @@ def manifest_documents(manifest: DataFrame, envelopes: DataFrame) -> DataFrame:
     broadcast when its measured size allows, so payloads are not shuffled at all.
     """
     chosen = manifest.join(latest_fetch_per_path(envelopes), on=["listing_id", "path"])
-    texts = usable(envelopes).select(
+    texts = spread_thin_input(usable(envelopes)).select(
         "fetch_id", F.array_join("payload.blob.rawLines", "").alias("text"))
     return texts.join(bounded_broadcast(chosen), on="fetch_id")
 

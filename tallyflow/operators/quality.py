@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.fixes import (code_rule_applies, fixed_code, fixed_name,
                                        is_sentinel_code, name_rule_applies)
 from tallyflow.functions.parsing import parse_date_key, strict_int
+from tallyflow.operators.partitioning import spread_thin_input
 from tallyflow.presets import NATIONAL, Rules
 
 OUTCOMES = ("invalid_date", "invalid_state_code", "invalid_cured", "invalid_death",
@@ -41,28 +42,30 @@ def apply_row_rules(records: DataFrame, rules: Rules = NATIONAL,
     ``reason`` is null for records that pass every row rule; such records still
     compete for their key.  The parsed values are kept for every row, so callers
     can report them; only the outcome says whether a row is clean.
+
+    Each field is parsed once, in a first projection; the reason is then
+    derived from the parsed columns with plain null checks.
     """
     code, name, dkey = F.col("state_code"), F.col("state_name"), F.col(date_key)
-    date = parse_date_key(dkey)
-    code_int = strict_int(code)
-    cured, death, positive = strict_int("cured"), strict_int("death"), strict_int("positive")
-    new_name = fixed_name(name, rules)
-    reason = (
-        F.when(date.isNull(), F.lit("invalid_date"))
-        .when(code_int.isNull(), F.lit("invalid_state_code"))
-        .when(cured.isNull(), F.lit("invalid_cured"))
-        .when(death.isNull(), F.lit("invalid_death"))
-        .when(positive.isNull(), F.lit("invalid_positive"))
-        .when(is_sentinel_code(code, rules), F.lit("sentinel_code"))
-        .when(name.isNull() | (name == F.lit("")) | (F.length(new_name) > rules.max_name_length),
-              F.lit("invalid_name")))
-    return records.select(
+    parsed = records.select(
         "*",
-        date.alias("date"),
+        parse_date_key(dkey).alias("date"),
+        strict_int(code).alias("_code_value"),
+        strict_int("cured").alias("cured_value"),
+        strict_int("death").alias("death_value"),
+        strict_int("positive").alias("positive_value"),
         fixed_code(code, name, dkey, rules).alias("fixed_code"),
-        new_name.alias("fixed_name"),
-        cured.alias("cured_value"), death.alias("death_value"), positive.alias("positive_value"),
-        reason.alias("reason"))
+        fixed_name(name, rules).alias("fixed_name"))
+    reason = (
+        F.when(F.col("date").isNull(), F.lit("invalid_date"))
+        .when(F.col("_code_value").isNull(), F.lit("invalid_state_code"))
+        .when(F.col("cured_value").isNull(), F.lit("invalid_cured"))
+        .when(F.col("death_value").isNull(), F.lit("invalid_death"))
+        .when(F.col("positive_value").isNull(), F.lit("invalid_positive"))
+        .when(is_sentinel_code(code, rules), F.lit("sentinel_code"))
+        .when(name.isNull() | (name == F.lit(""))
+              | (F.length(F.col("fixed_name")) > rules.max_name_length), F.lit("invalid_name")))
+    return parsed.withColumn("reason", reason).drop("_code_value")
 
 
 def validate_types(records: DataFrame, date_key: str = "date_key") -> Column:
@@ -74,6 +77,10 @@ def validate_types(records: DataFrame, date_key: str = "date_key") -> Column:
             .when(strict_int("positive").isNull(), F.lit("invalid_positive")))
 
 
+#: Invalid rows are spread over this many join keys (they never match a winner).
+INVALID_ROW_SPREAD = 4096
+
+
 def classify(records: DataFrame, rules: Rules = NATIONAL,
              order: Sequence[str] = ("source_seq", "record_pos"),
              carry: Sequence[str] = ("record_id",), date_key: str = "date_key") -> DataFrame:
@@ -85,34 +92,38 @@ def classify(records: DataFrame, rules: Rules = NATIONAL,
 
     Exact copies of one record tie on ``order``; a row id taken at the scan
     breaks the tie, so one copy is kept and the others are its duplicates.
-    Adds ``outcome`` and the columns of :data:`ROW_RULE_COLUMNS` plus the
-    ``kept_*`` columns (null for rows that never competed for a key).
+    Adds ``outcome`` and the columns of :data:`ROW_RULE_COLUMNS` (but
+    ``reason``) plus the ``kept_*`` columns (null for rows that never competed).
+
+    Plan: the winners are a partial aggregate over valid rows; every row then
+    meets its key's winner in one left join.  Invalid rows carry a spread-out
+    key that matches nothing, so they neither gather in one task nor need a
+    separate branch (the row rules run once per scan, not once per branch).
     """
-    ruled = apply_row_rules(records, rules, date_key).withColumn(
-        "_row", F.monotonically_increasing_id())
+    # The tie-break id is taken at the scan, where row order is deterministic
+    # (a recomputed task reproduces it); spreading a thin input comes after.
+    numbered = records.withColumn("_row", F.monotonically_increasing_id())
+    ruled = apply_row_rules(spread_thin_input(numbered), rules, date_key)
     ranking = [*order, "_row"]
     winner_fields = [*ranking, *[c for c in carry if c not in ranking]]
+    valid = F.col("reason").isNull()
 
-    valid = ruled.where(F.col("reason").isNull())
-    invalid = ruled.where(F.col("reason").isNotNull())
+    winners = (ruled.where(valid).groupBy(F.col("fixed_code").alias("_k1"),
+                                          F.col("date").alias("_k2"))
+               .agg(F.min(F.struct(*[F.col(c) for c in winner_fields])).alias("_win"))
+               .withColumn("_k3", F.lit(True)))
+    spread = F.pmod(F.col("_row"), F.lit(INVALID_ROW_SPREAD)).cast("int")
+    keyed = ruled.select("*", F.when(valid, F.col("fixed_code")).otherwise(spread).alias("_k1"),
+                         F.col("date").alias("_k2"), valid.alias("_k3"))
+    joined = keyed.join(winners, on=["_k1", "_k2", "_k3"], how="left")
 
-    winners = valid.groupBy("fixed_code", "date").agg(
-        F.min(F.struct(*[F.col(c) for c in winner_fields])).alias("_win"))
-    joined = valid.join(winners, on=["fixed_code", "date"], how="inner")
     is_first = F.struct(*[F.col(c) for c in ranking]) == F.struct(
         *[F.col(f"_win.{c}").alias(c) for c in ranking])
+    outcome = (F.when(~valid, F.col("reason"))
+               .when(is_first, F.lit("clean")).otherwise(F.lit("duplicate_key")))
     kept_cols = [F.col(f"_win.{c}").alias(f"kept_{c}") for c in winner_fields if c != "_row"]
-    decided = joined.select(
-        *[F.col(c) for c in ruled.columns if c != "reason"],
-        F.when(is_first, F.lit("clean")).otherwise(F.lit("duplicate_key")).alias("outcome"),
-        *kept_cols)
-
-    undecided = invalid.select(
-        *[F.col(c) for c in ruled.columns if c != "reason"],
-        F.col("reason").alias("outcome"),
-        *[F.lit(None).cast(ruled.schema[c].dataType).alias(f"kept_{c}")
-          for c in winner_fields if c != "_row"])
-    return decided.unionByName(undecided).drop("_row")
+    keep = [c for c in ruled.columns if c not in ("reason", "_row")]
+    return joined.select(*[F.col(c) for c in keep], outcome.alias("outcome"), *kept_cols)
 
 
 def outcome_columns(classified: DataFrame) -> DataFrame:
