@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.text import week_start
 from tallyflow.operators import series
+from tallyflow.operators.ranking import dense_rank_desc
 from tallyflow.presets import NATIONAL, Rules
 
 
@@ -126,33 +127,34 @@ def top_states_by_recoveries(enriched: DataFrame, rules: Rules = NATIONAL) -> Da
 def all_rankings(enriched: DataFrame, rules: Rules = NATIONAL) -> DataFrame:
     """The three yearly rankings in one long table keyed by ``measure``.
 
-    The yearly totals are computed once; the three rankings read them and are
-    unioned, each keeping its own dense ranks.
+    One pass: the three yearly totals are summed in a single aggregate, turned
+    into one row per (group, measure), and ranked by one window partitioned by
+    measure and year (with its partial ``WindowGroupLimit``), so the input is
+    scanned and windowed once, not once per ranking.
     """
     totals = yearly_state_totals(enriched, rules)
-    parts = []
-    for label, col in measures(rules):
-        ranked = dense_rank_top(totals.select("year", "state", "state_code", col), col, rules.top_n)
-        parts.append(ranked.select(F.lit(label).alias("measure"), "year", "state", "state_code",
-                                   F.col(col).alias("total"), F.col("rank").cast("int").alias("rank")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    long = totals.select("year", "state", "state_code", F.explode(F.array(*[
+        F.struct(F.lit(label).alias("measure"), F.col(col).alias("total"))
+        for label, col in measures(rules)])).alias("m"))
+    long = long.select("m.measure", "year", "state", "state_code", "m.total")
+    w = Window.partitionBy("measure", "year").orderBy(F.col("total").desc_nulls_last())
+    ranked = long.withColumn("rank", F.dense_rank().over(w).cast("int"))
+    return ranked.where(F.col("rank") <= rules.top_n)
 
 
 def year_over_year_rank_change(enriched: DataFrame, rules: Rules = NATIONAL) -> DataFrame:
-    """Each group's dense case rank per year and its move since the previous year."""
+    """Each group's dense case rank per year and its move since the previous year.
+
+    The full ranking (no top-N cut) uses the bucketed dense rank, so a year's
+    groups are ranked by many tasks; the previous year's rank is a ``lag`` over
+    the group's own few yearly rows, not a self-join.
+    """
     totals = yearly_state_totals(enriched, rules).where(F.col("total_positive").isNotNull())
-    w = Window.partitionBy("year").orderBy(F.col("total_positive").desc())
-    ranked = totals.select("year", "state", "state_code",
-                           F.dense_rank().over(w).cast("int").alias("rank"))
-    cur = ranked.alias("cur")
-    prev = ranked.select(
-        (F.col("year").cast("int") + 1).cast("string").alias("year"),
-        "state", "state_code", F.col("rank").alias("prev_rank")).alias("prev")
-    joined = cur.join(prev, on=[F.col("cur.year") == F.col("prev.year"),
-                                F.col("cur.state").eqNullSafe(F.col("prev.state")),
-                                F.col("cur.state_code") == F.col("prev.state_code")], how="left")
-    return joined.select("cur.year", "cur.state", "cur.state_code", "cur.rank", "prev.prev_rank",
-                         (F.col("prev.prev_rank") - F.col("cur.rank")).alias("change"))
+    ranked = dense_rank_desc(totals.select("year", "state", "state_code", "total_positive"),
+                             "year", "total_positive")
+    w = Window.partitionBy("state", "state_code").orderBy("year")
+    prev_year = F.lag("year").over(w)
+    prev_rank = F.when(prev_year.cast("int") == F.col("year").cast("int") - 1,
+                       F.lag("rank").over(w))
+    out = ranked.select("year", "state", "state_code", "rank", prev_rank.alias("prev_rank"))
+    return out.withColumn("change", F.col("prev_rank") - F.col("rank"))
