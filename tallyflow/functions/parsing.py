@@ -36,4 +36,5 @@ def strict_int(c) -> Column:
 def parse_date_key(c) -> Column:
     """Parse ``YYYY-MM-DD`` text to a date; null unless it is a real calendar day."""
     text = _col(c)
-    return F.when(text.rlike(DATE_KEY_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+    # The pattern fixes the shape; the cast then rejects impossible days.
+    return F.when(text.rlike(DATE_KEY_PATTERN), text.try_cast("date"))

@@ -57,7 +57,7 @@ def manifest_documents(manifest: DataFrame, envelopes: DataFrame) -> DataFrame:
     broadcast when its measured size allows, so payloads are not shuffled at all.
     """
     chosen = manifest.join(latest_fetch_per_path(envelopes), on=["listing_id", "path"])
-    texts = spread_thin_input(usable(envelopes)).select(
+    texts = spread_thin_input(usable(envelopes), "fetch_id").select(
         "fetch_id", F.array_join("payload.blob.rawLines", "").alias("text"))
     return texts.join(bounded_broadcast(chosen), on="fetch_id")
 

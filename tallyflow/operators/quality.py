@@ -103,25 +103,31 @@ def classify(records: DataFrame, rules: Rules = NATIONAL,
     # The tie-break id is taken at the scan, where row order is deterministic
     # (a recomputed task reproduces it); spreading a thin input comes after.
     numbered = records.withColumn("_row", F.monotonically_increasing_id())
-    ruled = apply_row_rules(spread_thin_input(numbered), rules, date_key)
+    ruled = apply_row_rules(spread_thin_input(numbered, "_row"), rules, date_key)
     ranking = [*order, "_row"]
     winner_fields = [*ranking, *[c for c in carry if c not in ranking]]
     valid = F.col("reason").isNull()
 
-    winners = (ruled.where(valid).groupBy(F.col("fixed_code").alias("_k1"),
-                                          F.col("date").alias("_k2"))
-               .agg(F.min(F.struct(*[F.col(c) for c in winner_fields])).alias("_win"))
-               .withColumn("_k3", F.lit(True)))
     spread = F.pmod(F.col("_row"), F.lit(INVALID_ROW_SPREAD)).cast("int")
     keyed = ruled.select("*", F.when(valid, F.col("fixed_code")).otherwise(spread).alias("_k1"),
                          F.col("date").alias("_k2"), valid.alias("_k3"))
-    joined = keyed.join(winners, on=["_k1", "_k2", "_k3"], how="left")
+    # Winners are aggregated over all keyed rows: invalid rows only add a few
+    # salted groups.  No filter sits between the scan and the row rules, and
+    # the null-safe join condition infers none, so the optimizer cannot move
+    # the rule evaluation back into the (possibly single-task) scan stage.
+    winners = (keyed.groupBy("_k1", "_k2", "_k3")
+               .agg(F.min(F.struct(*[F.col(c) for c in winner_fields])).alias("_win"))
+               .withColumnsRenamed({"_k1": "_w1", "_k2": "_w2", "_k3": "_w3"}))
+    cond = (F.col("_k1").eqNullSafe(F.col("_w1")) & F.col("_k2").eqNullSafe(F.col("_w2"))
+            & F.col("_k3").eqNullSafe(F.col("_w3")))
+    joined = keyed.join(winners, on=cond, how="left")
 
     is_first = F.struct(*[F.col(c) for c in ranking]) == F.struct(
         *[F.col(f"_win.{c}").alias(c) for c in ranking])
     outcome = (F.when(~valid, F.col("reason"))
                .when(is_first, F.lit("clean")).otherwise(F.lit("duplicate_key")))
-    kept_cols = [F.col(f"_win.{c}").alias(f"kept_{c}") for c in winner_fields if c != "_row"]
+    kept_cols = [F.when(valid, F.col(f"_win.{c}")).alias(f"kept_{c}")
+                 for c in winner_fields if c != "_row"]
     keep = [c for c in ruled.columns if c not in ("reason", "_row")]
     return joined.select(*[F.col(c) for c in keep], outcome.alias("outcome"), *kept_cols)
 
