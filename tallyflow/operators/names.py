@@ -5,33 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Most reference names the suggestion lookup holds in each task.
-MAX_REFERENCE_NAMES = 100_000
+from tallyflow.operators.joins import bounded_broadcast
+
+#: Most national names the suggestion lookup holds in each task.
+MAX_NATIONAL_NAMES = 100_000
 
 
 class LookupTooLargeError(RuntimeError):
-    """The reference name list is too large to attach to every row."""
+    """The national name list is too large to attach to every row."""
 
 
 def suggest_fixes(records: DataFrame, abbrevs: DataFrame, max_distance: int = 2) -> DataFrame:
     """Nearest national name (Levenshtein on code points) for raw names that
     match none, when the nearest distance is 1..``max_distance``.
 
-    Raw names are reduced to distinct values first.  The reference names form
-    one bounded array (checked against :data:`MAX_REFERENCE_NAMES`) broadcast
+    Raw names are reduced to distinct values first.  The national names form
+    one bounded array (checked against :data:`MAX_NATIONAL_NAMES`) broadcast
     to every task, so each distinct raw name is compared in place with a
     thresholded distance and no candidate pairs are materialized as rows.  Ties
     take the smallest name in code-point order.
     """
-    reference = abbrevs.select("region_name").where(F.col("region_name").isNotNull()).distinct()
+    national = abbrevs.select("region_name").where(F.col("region_name").isNotNull()).distinct()
     raw = (records.select(F.col("state_name").alias("raw_name"))
            .where(F.col("raw_name").isNotNull() & (F.col("raw_name") != ""))
            .distinct()
-           .join(F.broadcast(reference), F.col("raw_name") == F.col("region_name"), "left_anti"))
-    lookup = reference.agg(F.sort_array(F.collect_list("region_name")).alias("names"))
+           .join(bounded_broadcast(national), F.col("raw_name") == F.col("region_name"), "left_anti"))
+    lookup = national.agg(F.sort_array(F.collect_list("region_name")).alias("names"))
     size = lookup.select(F.size("names")).first()[0]
-    if size > MAX_REFERENCE_NAMES:
-        raise LookupTooLargeError(f"{size} reference names exceed {MAX_REFERENCE_NAMES}")
+    if size > MAX_NATIONAL_NAMES:
+        raise LookupTooLargeError(f"{size} national names exceed {MAX_NATIONAL_NAMES}")
     scored = raw.crossJoin(F.broadcast(lookup)).select(
         "raw_name",
         F.transform("names", lambda n: F.struct(
