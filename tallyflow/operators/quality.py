@@ -8,10 +8,12 @@ rejected, in this order::
 
 The row rules are Column expressions evaluated in one projection.  The key rule
 (first valid record per corrected code and day wins) is an aggregate: the
-smallest ``(order..., row id)`` per key is found with a partial (map-side)
-``min`` so a hot key is collapsed before the shuffle, and the valid rows are then
-joined back to their key's winner (AQE splits a skewed key on the large side).
-No window holds a whole key's rows in one task.
+smallest ``(order..., content hash)`` per key is found with a partial
+(map-side) ``min`` so a hot key is collapsed before the shuffle, and the
+records are then joined back to their key's winner (AQE splits a skewed key on
+the large side).  Exact copies are collapsed before and regenerated after.  No
+window holds a whole key's rows in one task, and no step depends on the order
+in which rows arrive.
 """
 
 from __future__ import annotations
@@ -24,7 +26,6 @@ from pyspark.sql import functions as F
 from tallyflow.functions.fixes import (code_rule_applies, fixed_code, fixed_name,
                                        is_sentinel_code, name_rule_applies)
 from tallyflow.functions.parsing import parse_date_key, strict_int
-from tallyflow.operators.partitioning import spread_thin_input
 from tallyflow.presets import NATIONAL, Rules
 
 OUTCOMES = ("invalid_date", "invalid_state_code", "invalid_cured", "invalid_death",
@@ -88,22 +89,27 @@ def classify(records: DataFrame, rules: Rules = NATIONAL,
 
     ``order`` lists the columns that say which record came first; ``carry``
     lists columns of the winning record to report next to its duplicates (as
-    ``kept_<name>``, together with ``kept_<order column>``).
-
-    Exact copies of one record tie on ``order``; a row id taken at the scan
-    breaks the tie, so one copy is kept and the others are its duplicates.
-    Adds ``outcome`` and the columns of :data:`ROW_RULE_COLUMNS` (but
-    ``reason``) plus the ``kept_*`` columns (null for rows that never competed).
-
-    Plan: the winners are a partial aggregate over valid rows; every row then
-    meets its key's winner in one left join.  Invalid rows carry a spread-out
-    key that matches nothing, so they neither gather in one task nor need a
-    separate branch (the row rules run once per scan, not once per branch).
+    ``kept_<name>``, together with ``kept_<order column>``).  Adds ``outcome``,
+    the parsed and corrected values of :data:`ROW_RULE_COLUMNS` (but
+    ``reason``) and the ``kept_*`` columns (null for rows that never competed).
+
+    The result does not depend on input order or partitioning:
+
+    1. Exact copies are collapsed first by a partial aggregate over all
+       columns, so a record landed many times is counted map-side.
+    2. Each distinct record is classified once.  Ties on ``order`` are broken
+       by a hash of the record's content, never by its position.  The winners
+       are a partial aggregate; every record meets its key's winner in one
+       left join, invalid records carrying a spread-out key that matches
+       nothing, so neither a hot key nor the invalid records gather in one task.
+    3. Copies are regenerated from their count: the first copy keeps the
+       record's outcome, the others are ``duplicate_key`` (or share the
+       record's reject reason when it is invalid).
     """
-    # The tie-break id is taken at the scan, where row order is deterministic
-    # (a recomputed task reproduces it); spreading a thin input comes after.
-    numbered = records.withColumn("_row", F.monotonically_increasing_id())
-    ruled = apply_row_rules(spread_thin_input(numbered, "_row"), rules, date_key)
+    columns = list(records.columns)
+    distinct = records.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = distinct.withColumn("_row", F.xxhash64(*[F.col(c) for c in columns]))
+    ruled = apply_row_rules(numbered, rules, date_key)
     ranking = [*order, "_row"]
     winner_fields = [*ranking, *[c for c in carry if c not in ranking]]
     valid = F.col("reason").isNull()
@@ -112,9 +118,8 @@ def classify(records: DataFrame, rules: Rules = NATIONAL,
     keyed = ruled.select("*", F.when(valid, F.col("fixed_code")).otherwise(spread).alias("_k1"),
                          F.col("date").alias("_k2"), valid.alias("_k3"))
     # Winners are aggregated over all keyed rows: invalid rows only add a few
-    # salted groups.  No filter sits between the scan and the row rules, and
-    # the null-safe join condition infers none, so the optimizer cannot move
-    # the rule evaluation back into the (possibly single-task) scan stage.
+    # salted groups.  The null-safe join condition lets the optimizer infer no
+    # filters, so the row rules are evaluated once, where the rows are spread.
     winners = (keyed.groupBy("_k1", "_k2", "_k3")
                .agg(F.min(F.struct(*[F.col(c) for c in winner_fields])).alias("_win"))
                .withColumnsRenamed({"_k1": "_w1", "_k2": "_w2", "_k3": "_w3"}))
@@ -124,12 +129,14 @@ def classify(records: DataFrame, rules: Rules = NATIONAL,
 
     is_first = F.struct(*[F.col(c) for c in ranking]) == F.struct(
         *[F.col(f"_win.{c}").alias(c) for c in ranking])
+    copies = joined.select("*", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
     outcome = (F.when(~valid, F.col("reason"))
-               .when(is_first, F.lit("clean")).otherwise(F.lit("duplicate_key")))
+               .when(is_first & (F.col("_copy") == 1), F.lit("clean"))
+               .otherwise(F.lit("duplicate_key")))
     kept_cols = [F.when(valid, F.col(f"_win.{c}")).alias(f"kept_{c}")
                  for c in winner_fields if c != "_row"]
-    keep = [c for c in ruled.columns if c not in ("reason", "_row")]
-    return joined.select(*[F.col(c) for c in keep], outcome.alias("outcome"), *kept_cols)
+    keep = [c for c in ruled.columns if c not in ("reason", "_row", "_copies")]
+    return copies.select(*[F.col(c) for c in keep], outcome.alias("outcome"), *kept_cols)
 
 
 def outcome_columns(classified: DataFrame) -> DataFrame:

@@ -25,8 +25,8 @@ def classify_once(spark: SparkSession, records: DataFrame, rules: Rules = NATION
     """Classify and checkpoint the result in the shared checkpoint folder.
 
     Both sinks read this one materialized classification, so the clean table
-    and the quarantine always agree, a lost executor recomputes nothing
-    upstream, and the tie-break between exact copies is fixed once.
+    and the quarantine always agree and a lost executor recomputes nothing
+    upstream.
     """
     _session.checkpoint_dir(spark)
     return quality.classify(records, rules, order=order, carry=carry).checkpoint(eager=True)
