@@ -59,6 +59,26 @@ def insert_new_keys(spark: SparkSession, target_path: str, batch: DataFrame,
     return InsertResult(table=spark.read.schema(schema).parquet(target_path), skipped=skipped)
 
 
+#: Most (year, month) partitions one merge may name in a literal filter.
+MAX_MONTHS = 10_000
+
+
+def month_filter(months: DataFrame) -> F.Column:
+    """A literal filter on the (year, month) partition columns.
+
+    The list of months is bounded by the calendar (checked against
+    :data:`MAX_MONTHS`), so it is collected and written into the plan, where
+    Spark prunes every other partition folder at planning time.
+    """
+    rows = months.limit(MAX_MONTHS + 1).collect()
+    if len(rows) > MAX_MONTHS:
+        raise ValueError(f"more than {MAX_MONTHS} month partitions to rewrite")
+    cond = F.lit(False)
+    for r in rows:
+        cond = cond | ((F.col("year") == F.lit(r["year"])) & (F.col("month") == F.lit(r["month"])))
+    return cond
+
+
 @dataclass
 class LateMergeResult:
     table: DataFrame
@@ -74,7 +94,8 @@ def merge_late_rows(spark: SparkSession, location: str, late: DataFrame) -> Late
     rebuild.  Recomputed rows that differ from what is published determine the
     affected months - a late row changes its own delta and that of its region's
     next date, which may lie in another month.  Those month partitions are
-    rewritten whole (dynamic partition overwrite); no other file is touched.
+    rewritten whole (dynamic partition overwrite) and only they are read, through
+    a literal partition filter; no other file is touched.
     The new partition contents are checkpointed before the write, so the write
     never reads the files it replaces.
     """
@@ -95,11 +116,10 @@ def merge_late_rows(spark: SparkSession, location: str, late: DataFrame) -> Late
         F.col("n.year").alias("year"), F.col("n.month").alias("month")).distinct()
     _session.checkpoint_dir(spark)
     changed_months = changed_months.checkpoint(eager=True)
-    months = bounded_broadcast(changed_months)
+    in_months = month_filter(changed_months)
 
-    untouched = published.join(codes, on="state_code", how="left_anti")
-    content = (untouched.join(months, on=["year", "month"], how="left_semi")
-               .unionByName(recomputed.join(months, on=["year", "month"], how="left_semi")))
+    untouched = published.where(in_months).join(codes, on="state_code", how="left_anti")
+    content = untouched.unionByName(recomputed.where(in_months))
     content = content.select(*cols).checkpoint(eager=True)
     if not content.isEmpty():
         (content.repartitionByRange("year", "month", "state_code")

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow import schemas
 from tallyflow.operators import reports, series
-from tallyflow.operators.joins import bounded_broadcast
 from tallyflow.plans import merge
 from tallyflow.presets import NATIONAL, Rules
 
@@ -43,7 +42,7 @@ def refresh_monthly(spark: SparkSession, enriched_location: str, monthly_locatio
     if months.isEmpty():
         return
     enriched = spark.read.schema(schemas.ENRICHED).parquet(enriched_location)
-    picked = enriched.join(bounded_broadcast(months), on=["year", "month"], how="left_semi")
+    picked = enriched.where(merge.month_filter(months))
     totals = reports.monthly_totals(series.after_cutoff(picked, rules.report_cutoff))
     (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month").parquet(monthly_location))
