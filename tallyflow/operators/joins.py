@@ -13,10 +13,14 @@ def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
     """Return ``small`` marked for broadcast when it has at most ``max_rows`` rows.
 
     The side is cached and counted first, so the decision rests on its actual
-    size, not on an estimate; above the bound it is returned unmarked and the
-    join falls back to a shuffle join.  Caching keeps the count from running
-    the side's plan twice; lost cache blocks are recomputed from lineage.
+    size, not on an estimate; the count stops early once the bound is passed.
+    Above the bound the cache is released and the side is returned unmarked,
+    so the join falls back to a shuffle join.  Lost cache blocks of a
+    broadcast side are recomputed from lineage.
     """
     cached = small.cache()
-    n = cached.count()
-    return F.broadcast(cached) if n <= max_rows else cached
+    n = cached.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
+    return small
