@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow import schemas
-from tallyflow import session as _session
 from tallyflow.operators import quality
 from tallyflow.presets import NATIONAL, Rules
 from tallyflow.sources.quarantine import append_rejects
@@ -22,14 +22,15 @@ class CleanResult:
 
 def classify_once(spark: SparkSession, records: DataFrame, rules: Rules = NATIONAL,
                   order=("source_seq", "record_pos"), carry=("record_id",)) -> DataFrame:
-    """Classify and checkpoint the result in the shared checkpoint folder.
+    """Classify and keep the result for the sinks that read it.
 
-    Both sinks read this one materialized classification, so the clean table
-    and the quarantine always agree and a lost executor recomputes nothing
-    upstream.
+    The classification is deterministic (it does not depend on row order), so
+    both sinks see the same rows even if a lost block is recomputed; it is
+    persisted to memory and local disk rather than checkpointed to shared
+    storage, which would write the whole classification once more.
     """
-    _session.checkpoint_dir(spark)
-    return quality.classify(records, rules, order=order, carry=carry).checkpoint(eager=True)
+    return quality.classify(records, rules, order=order, carry=carry).persist(
+        StorageLevel.MEMORY_AND_DISK)
 
 
 def clean_and_quarantine(spark: SparkSession, records: DataFrame, clean_path: str,

@@ -2,20 +2,21 @@
 
 Steps: resolve the manifest, choose each file's latest usable fetch, decode the
 documents, classify every record in manifest order and write the outputs.  The
-decoded documents and the classification are each checkpointed once in the
-shared checkpoint folder, so the clean table, the quarantine and the reports
-all read one consistent result and no upstream work is repeated.
+decoded documents and the classification are each kept once (persisted to
+memory and local disk), so the clean table, the quarantine and the reports read
+one result and no upstream work is repeated; both are deterministic, so a lost
+block recomputes to the same rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow import schemas
-from tallyflow import session as _session
 from tallyflow.operators import decode, manifest, quality
 from tallyflow.presets import NATIONAL, Rules
 from tallyflow.sources.quarantine import append_rejects
@@ -47,8 +48,7 @@ def decode_documents(spark: SparkSession, listings: DataFrame, envelopes: DataFr
     files = manifest.resolve(listings, rules)
     docs = decode.with_format(decode.manifest_documents(files, envelopes)).drop("text")
     if materialize:
-        _session.checkpoint_dir(spark)
-        docs = docs.checkpoint(eager=True)
+        docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
     return files, docs
 
 
@@ -87,7 +87,7 @@ def ingest(spark: SparkSession, listings: DataFrame, envelopes: DataFrame, abbre
     if files.isEmpty():
         raise EmptyManifestError("no listing named any file; refusing to replace the clean table")
     records = decode.decoded_records(formatted, abbrevs)
-    classified = classify_decoded(records, rules).checkpoint(eager=True)
+    classified = classify_decoded(records, rules).persist(StorageLevel.MEMORY_AND_DISK)
     quality.clean_rows(classified).write.mode("overwrite").parquet(clean_path)
     rejects = quarantine_rows(classified, formatted, abbrevs)
     append_rejects(rejects, quarantine_path, run)
