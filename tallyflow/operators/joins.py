@@ -12,15 +12,11 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Return ``small`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    The side is cached and counted first, so the decision rests on its actual
-    size, not on an estimate; the count stops early once the bound is passed.
-    Above the bound the cache is released and the side is returned unmarked,
-    so the join falls back to a shuffle join.  Lost cache blocks of a
-    broadcast side are recomputed from lineage.
+    The side is counted first (the count stops once the bound is passed), so the
+    decision rests on its actual size, not on an estimate.  Above the bound it
+    is returned unmarked and the join falls back to a shuffle join.  Nothing is
+    cached: the broadcast computes the (small) side once more rather than
+    holding memory after the query.
     """
-    cached = small.cache()
-    n = cached.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(cached)
-    cached.unpersist()
-    return small
+    n = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if n <= max_rows else small

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyflow import schemas
 from tallyflow.operators import quality
 from tallyflow.presets import NATIONAL, Rules
-from tallyflow.sources.quarantine import append_rejects
+from tallyflow.sources.quarantine import append_rejects, read_run
 
 
 @dataclass
@@ -36,10 +36,17 @@ def classify_once(spark: SparkSession, records: DataFrame, rules: Rules = NATION
 def clean_and_quarantine(spark: SparkSession, records: DataFrame, clean_path: str,
                          quarantine_path: str, run: int = 1,
                          rules: Rules = NATIONAL) -> CleanResult:
-    """Overwrite the clean table and append this run's rejects to the quarantine."""
+    """Overwrite the clean table and append this run's rejects to the quarantine.
+
+    The classification is kept only while the two sinks are written; the
+    returned tables are read back from what was written.
+    """
     classified = classify_once(spark, records, rules)
-    quality.clean_rows(classified).write.mode("overwrite").parquet(clean_path)
-    rejects = quality.rejected_rows(classified)
-    append_rejects(rejects, quarantine_path, run)
+    try:
+        quality.clean_rows(classified).write.mode("overwrite").parquet(clean_path)
+        append_rejects(quality.rejected_rows(classified), quarantine_path, run)
+    finally:
+        classified.unpersist()
     clean = spark.read.schema(schemas.CLEAN).parquet(clean_path)
+    rejects = read_run(spark, quarantine_path, schemas.QUARANTINE, run)
     return CleanResult(clean=clean, rejects=rejects, classified=classified)

@@ -23,7 +23,8 @@ from tallyflow import schemas
 from tallyflow import session as _session
 from tallyflow.functions.parsing import parse_date_key
 from tallyflow.operators import decode, manifest, quality
-from tallyflow.plans.ingest import INGEST_QUARANTINE_COLUMNS, classify_decoded, quarantine_rows
+from tallyflow.plans.ingest import (INGEST_QUARANTINE_COLUMNS, QUARANTINE_SCHEMA, classify_decoded,
+                                   quarantine_rows)
 from tallyflow.presets import NATIONAL, Rules
 from tallyflow.streaming.state import BucketStore
 
@@ -33,13 +34,6 @@ DOC_SCHEMA = T.StructType([
     T.StructField("manifest_pos", T.IntegerType()), T.StructField("fetch_id", T.LongType()),
     T.StructField("fetched_at", T.TimestampType()), T.StructField("text", T.StringType()),
 ])
-_S = T.StringType()
-QUARANTINE_SCHEMA = T.StructType([
-    T.StructField("listing_id", T.LongType()), T.StructField("date_key", _S),
-    T.StructField("source", _S), T.StructField("record_pos", T.IntegerType()),
-    *[T.StructField(c, _S) for c in ("state_code", "state_name", "cured", "death", "positive",
-                                     "abbr", "reason")]])
-
 INGEST_TABLES = {"docs": DOC_SCHEMA, "clean": schemas.CLEAN, "quarantine": QUARANTINE_SCHEMA}
 
 

@@ -15,11 +15,12 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyflow import schemas
 from tallyflow.operators import decode, manifest, quality
 from tallyflow.presets import NATIONAL, Rules
-from tallyflow.sources.quarantine import append_rejects
+from tallyflow.sources.quarantine import append_rejects, read_run
 
 #: Order in which records compete for a key: listing, file rank, record position.
 INGEST_ORDER = ("listing_id", "manifest_pos", "record_pos")
@@ -84,13 +85,28 @@ def ingest(spark: SparkSession, listings: DataFrame, envelopes: DataFrame, abbre
     fetch, for refetching.
     """
     files, formatted = decode_documents(spark, listings, envelopes, rules)
-    if files.isEmpty():
-        raise EmptyManifestError("no listing named any file; refusing to replace the clean table")
-    records = decode.decoded_records(formatted, abbrevs)
-    classified = classify_decoded(records, rules).persist(StorageLevel.MEMORY_AND_DISK)
-    quality.clean_rows(classified).write.mode("overwrite").parquet(clean_path)
-    rejects = quarantine_rows(classified, formatted, abbrevs)
-    append_rejects(rejects, quarantine_path, run)
+    classified = None
+    try:
+        if files.isEmpty():
+            raise EmptyManifestError(
+                "no listing named any file; refusing to replace the clean table")
+        records = decode.decoded_records(formatted, abbrevs)
+        classified = classify_decoded(records, rules).persist(StorageLevel.MEMORY_AND_DISK)
+        quality.clean_rows(classified).write.mode("overwrite").parquet(clean_path)
+        append_rejects(quarantine_rows(classified, formatted, abbrevs), quarantine_path, run)
+    finally:
+        if classified is not None:
+            classified.unpersist()
+        formatted.unpersist()
     clean = spark.read.schema(schemas.CLEAN).parquet(clean_path)
+    rejects = read_run(spark, quarantine_path, QUARANTINE_SCHEMA, run)
     return IngestResult(clean=clean, rejects=rejects, missing=decode.missing_files(files, envelopes),
                         manifest=files, formatted=formatted, classified=classified)
+
+
+_S = T.StringType()
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("listing_id", T.LongType()), T.StructField("date_key", _S),
+    T.StructField("source", _S), T.StructField("record_pos", T.IntegerType()),
+    *[T.StructField(c, _S) for c in ("state_code", "state_name", "cured", "death", "positive",
+                                     "abbr", "reason")]])

@@ -22,3 +22,8 @@ def read_rejects(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     """Read every run's rows back; ``schema`` names the row columns after ``run``."""
     full = T.StructType([T.StructField("run", T.IntegerType())] + list(schema.fields))
     return spark.read.schema(full).parquet(path)
+
+
+def read_run(spark: SparkSession, path: str, schema: T.StructType, run: int) -> DataFrame:
+    """Read back the rows one run appended (its partition only)."""
+    return read_rejects(spark, path, schema).where(F.col("run") == run).drop("run")
