@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.fixes import (code_rule_applies, fixed_code, fixed_name,
                                        is_sentinel_code, name_rule_applies)
 from tallyflow.functions.parsing import parse_date_key, strict_int
+from tallyflow.operators.partitioning import spread_thin_input
 from tallyflow.presets import NATIONAL, Rules
 
 OUTCOMES = ("invalid_date", "invalid_state_code", "invalid_cured", "invalid_death",
@@ -107,9 +108,12 @@ def classify(records: DataFrame, rules: Rules = NATIONAL,
        record's reject reason when it is invalid).
     """
     columns = list(records.columns)
-    distinct = records.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    numbered = distinct.withColumn("_row", F.xxhash64(*[F.col(c) for c in columns]))
-    ruled = apply_row_rules(numbered, rules, date_key)
+    hashed = records.withColumn("_row", F.xxhash64(*[F.col(c) for c in columns]))
+    # Grouping by the content hash as well lets a thin input be spread on the
+    # hash and collapsed without a second exchange.
+    distinct = spread_thin_input(hashed, "_row").groupBy("_row", *columns).agg(
+        F.count(F.lit(1)).alias("_copies"))
+    ruled = apply_row_rules(distinct, rules, date_key)
     ranking = [*order, "_row"]
     winner_fields = [*ranking, *[c for c in carry if c not in ranking]]
     valid = F.col("reason").isNull()
