@@ -17,17 +17,25 @@ from pyspark.sql import functions as F
 from tallyflow.operators.joins import bounded_broadcast
 
 
+#: Up to this many distinct values in all, each group is ranked by one task.
+SINGLE_TASK_VALUES = 1_000_000
+
+
 def dense_rank_desc(df: DataFrame, group: str, value: str, rank_col: str = "rank",
                     buckets: int | None = None, accuracy: int = 10_000) -> DataFrame:
     """Add the dense rank of ``value`` within ``group``, largest first.
 
-    Rows with a null value get a null rank.  ``buckets`` defaults to the
-    session's shuffle partition count.
+    Rows with a null value get a null rank.  ``buckets`` defaults to one when
+    there are at most :data:`SINGLE_TASK_VALUES` distinct values (a plain
+    window is cheapest then) and to the session's shuffle partition count
+    beyond.
     """
+    values = df.select(group, value).where(F.col(value).isNotNull()).distinct()
     if buckets is None:
-        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        # Few distinct values fit one task per group; a bounded count decides.
+        small = values.limit(SINGLE_TASK_VALUES + 1).count() <= SINGLE_TASK_VALUES
+        buckets = 1 if small else int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     buckets = max(1, buckets)
-    values = df.select(group, value).where(F.col(value).isNotNull()).distinct()
     if buckets > 1:
         cuts = [i / buckets for i in range(1, buckets)]
         bounds = values.groupBy(group).agg(
