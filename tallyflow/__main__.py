@@ -20,7 +20,12 @@ from tallyflow.session import build_session
 def available() -> list[str]:
     return sorted(name for name, fn in inspect.getmembers(queries, inspect.isfunction)
                   if fn.__module__ == queries.__name__ and not name.startswith("_")
-                  and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"])
+                  and _required(fn) == ["spark", "tables_dir"])
+
+
+def _required(fn) -> list[str]:
+    return [p.name for p in inspect.signature(fn).parameters.values()
+            if p.default is inspect.Parameter.empty]
 
 
 def main(argv: list[str] | None = None) -> None:
