@@ -23,8 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.functions.fixes import (code_rule_applies, fixed_code, fixed_name,
-                                       is_sentinel_code, name_rule_applies)
+from tallyflow.functions.fixes import code_rule_applies, fixed_code, fixed_name, is_sentinel_code
 from tallyflow.functions.parsing import parse_date_key, strict_int
 from tallyflow.operators.partitioning import spread_thin_input
 from tallyflow.presets import NATIONAL, Rules
@@ -200,10 +199,6 @@ def name_corrections(records: DataFrame, rules: Rules = NATIONAL) -> DataFrame:
     return counted.select("raw_name", fixed_name("raw_name", rules).alias("fixed_name"), "records")
 
 
-def name_was_fixed(rules: Rules = NATIONAL) -> Column:
-    return name_rule_applies("state_name", rules)
-
-
 def duplicate_pairs(classified: DataFrame) -> DataFrame:
     """Each duplicate record next to the record that kept its key."""
     dups = classified.where(F.col("outcome") == F.lit("duplicate_key"))

@@ -57,10 +57,6 @@ def after_cutoff(df: DataFrame, cutoff: str, date_col: str = "date") -> DataFram
     return df.where(F.col(date_col) > F.lit(cutoff).cast("date"))
 
 
-def with_previous_date(df: DataFrame) -> DataFrame:
-    return df.withColumn("prev_date", F.lag("date").over(by_region()))
-
-
 def negative_deltas(enriched: DataFrame) -> DataFrame:
     """Rows whose counters went down since the region's previous row."""
     w = by_region()
