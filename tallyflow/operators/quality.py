@@ -152,12 +152,12 @@ def outcome_columns(classified: DataFrame) -> DataFrame:
         F.when(clean, F.col("date")).alias("date"))
 
 
-def clean_rows(classified: DataFrame) -> DataFrame:
-    """The typed clean table: one row per corrected code and day."""
+def clean_rows(classified: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The typed clean table: one row per corrected code and day (plus ``extra``)."""
     return classified.where(F.col("outcome") == F.lit("clean")).select(
         F.col("fixed_code").alias("state_code"), "date", F.col("fixed_name").alias("state"),
         F.col("cured_value").alias("cured"), F.col("death_value").alias("death"),
-        F.col("positive_value").alias("positive"))
+        F.col("positive_value").alias("positive"), *extra)
 
 
 QUARANTINE_COLUMNS = ("record_id", "state_code", "state_name", "cured", "death", "positive",

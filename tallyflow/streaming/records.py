@@ -1,9 +1,13 @@
 """Streaming cleaning of landed raw records.
 
 State is a :class:`~tallyflow.streaming.state.BucketStore` bucketed by the
-month of the record's date key (``invalid`` for keys that are not dates).  All
-records of one corrected key share its date and so its bucket; each batch adds
-its records to their buckets and reclassifies only those buckets.  A record
+month of the record's date key (``invalid`` for keys that are not dates) and,
+optionally, a hash of its corrected region code: with ``code_buckets`` above 1
+a busy month is split into that many parts, so a batch rewrites only the parts
+it touches.  Keep it at 1 for small volumes (fewer, larger files) and raise it
+when a month's records no longer fit comfortably in one rewrite.  All records
+of one corrected key share its date and its code, hence its bucket; each batch
+adds its records to their buckets and reclassifies only those buckets.  A record
 that lands late with a lower ``source_seq`` therefore takes its key over, and
 the displaced record shows up in the quarantine as ``duplicate_key`` - exactly
 as a full run would decide.
@@ -11,11 +15,12 @@ as a full run would decide.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow import schemas
 from tallyflow import session as _session
+from tallyflow.functions.fixes import fixed_code
 from tallyflow.operators import quality
 from tallyflow.plans.incremental import month_bucket
 from tallyflow.presets import NATIONAL, Rules
@@ -25,29 +30,46 @@ RECORD_TABLES = {"records": schemas.SNAPSHOT_RECORDS, "clean": schemas.CLEAN,
                  "quarantine": schemas.QUARANTINE}
 
 
+def record_bucket(date_key: Column, code: Column, code_buckets: int = 1) -> Column:
+    """Bucket of a record: month of its date key and a hash of its corrected code."""
+    if code_buckets <= 1:
+        return month_bucket(date_key)
+    part = F.pmod(F.xxhash64(code), F.lit(code_buckets)).cast("string")
+    return F.concat(month_bucket(date_key), F.lit("-"), F.coalesce(part, F.lit("x")))
+
+
 def records_store(spark: SparkSession, root: str) -> BucketStore:
     return BucketStore(spark, root, RECORD_TABLES)
 
 
 def apply_records_batch(spark: SparkSession, store: BucketStore, batch: DataFrame,
-                        batch_id: int, rules: Rules = NATIONAL, commit: bool = True) -> bool:
-    """Add one batch of raw records and reclassify the months it touches."""
+                        batch_id: int, rules: Rules = NATIONAL, commit: bool = True,
+                        code_buckets: int = 1) -> bool:
+    """Add one batch of raw records and reclassify the buckets it touches."""
     if batch_id in store.committed_batches():
         return False
     _session.checkpoint_dir(spark)
-    fresh = batch.select(*schemas.SNAPSHOT_RECORDS.fieldNames()).withColumn(
-        "bucket", month_bucket(F.col("date_key"))).checkpoint(eager=True)
+
+    def bucket_of_raw(df: DataFrame) -> Column:
+        return record_bucket(F.col("date_key"),
+                             fixed_code("state_code", "state_name", "date_key", rules),
+                             code_buckets)
+
+    fresh = batch.select(*schemas.SNAPSHOT_RECORDS.fieldNames())
+    fresh = fresh.withColumn("bucket", bucket_of_raw(fresh)).checkpoint(eager=True)
     buckets = sorted(r[0] for r in fresh.select("bucket").distinct().collect())
     if not buckets:
         if commit:
             store.commit(batch_id, [])
         return True
-    current = store.read("records", buckets).withColumn("bucket", month_bucket(F.col("date_key")))
+    current = store.read("records", buckets)
+    current = current.withColumn("bucket", bucket_of_raw(current))
     records = current.unionByName(fresh).checkpoint(eager=True)
     classified = quality.classify(records, rules).checkpoint(eager=True)
-    clean = quality.clean_rows(classified).withColumn("bucket", F.date_format("date", "yyyy-MM"))
-    rejects = quality.rejected_rows(classified).withColumn(
-        "bucket", month_bucket(F.col("date_key")))
+    tagged = classified.withColumn(
+        "bucket", record_bucket(F.col("date_key"), F.col("fixed_code"), code_buckets))
+    clean = quality.clean_rows(tagged, extra=("bucket",))
+    rejects = quality.rejected_rows(tagged, columns=(*quality.QUARANTINE_COLUMNS, "bucket"))
     entries = (store.stage(batch_id, "records", records, buckets)
                + store.stage(batch_id, "clean", clean, buckets)
                + store.stage(batch_id, "quarantine", rejects, buckets))
@@ -57,12 +79,14 @@ def apply_records_batch(spark: SparkSession, store: BucketStore, batch: DataFram
 
 
 def run_records_stream(spark: SparkSession, records_dir: str, state_root: str, checkpoint: str,
-                       files_per_batch: int = 1, rules: Rules = NATIONAL) -> BucketStore:
+                       files_per_batch: int = 1, rules: Rules = NATIONAL,
+                       code_buckets: int = 1) -> BucketStore:
     """Consume every raw-record file available now, then return the state."""
     store = records_store(spark, state_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_records_batch(batch.sparkSession, store, batch, batch_id, rules)
+        apply_records_batch(batch.sparkSession, store, batch, batch_id, rules,
+                            code_buckets=code_buckets)
 
     stream = (spark.readStream.schema(schemas.SNAPSHOT_RECORDS)
               .option("maxFilesPerTrigger", files_per_batch).parquet(records_dir))

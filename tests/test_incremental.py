@@ -62,10 +62,10 @@ def test_record_stream_restarts_and_matches_batch(spark, sf, tmp_path):
     keyed = recs.withColumn("_h", F.pmod(F.xxhash64("source_seq"), F.lit(2)))
     _split_append(keyed.where("_h = 0").drop("_h"), "record_id", landing, 2)
     state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
-    records.run_records_stream(spark, landing, state, ckpt)
+    records.run_records_stream(spark, landing, state, ckpt, code_buckets=4)
     # More files land after the stop, some with earlier files' sequence numbers.
     _split_append(keyed.where("_h = 1").drop("_h"), "record_id", landing, 2)
-    store = records.run_records_stream(spark, landing, state, ckpt)
+    store = records.run_records_stream(spark, landing, state, ckpt, code_buckets=4)
     classified = quality.classify(recs)
     assert rows_of(records.clean_table(store)) == rows_of(quality.clean_rows(classified))
     assert rows_of(records.quarantine_table(store)) == rows_of(quality.rejected_rows(classified))
