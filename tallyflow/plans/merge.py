@@ -13,7 +13,7 @@ from tallyflow import schemas
 from tallyflow import session as _session
 from tallyflow.operators import series
 from tallyflow.operators.joins import bounded_broadcast
-from tallyflow.sources.parquet_sink import publish_partitioned
+from tallyflow.sources.parquet_sink import layout_for_write, publish_partitioned
 
 KEY = ("state_code", "date")
 COUNT_COLUMNS = ("state_code", "date", "state", "cured", "death", "positive")
@@ -122,8 +122,7 @@ def merge_late_rows(spark: SparkSession, location: str, late: DataFrame) -> Late
     content = untouched.unionByName(recomputed.where(in_months))
     content = content.select(*cols).checkpoint(eager=True)
     if not content.isEmpty():
-        (content.repartitionByRange("year", "month", "state_code")
-         .sortWithinPartitions("year", "month", "state_code")
+        (layout_for_write(content)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year", "month").parquet(location))
     return LateMergeResult(table=spark.read.schema(schemas.ENRICHED).parquet(location),
