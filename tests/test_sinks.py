@@ -85,3 +85,19 @@ def test_jdbc_load_refuses_empty_batch(spark, sf):
     df = tables.region_counts(spark, sf).where(F.lit(False))
     with pytest.raises(jdbc.EmptyBatchError):
         jdbc.overwrite_table(df, url, "T", jdbc.DERBY_PROPERTIES)
+
+
+def test_ranking_exports_read_back_as_the_same_rows(spark, sf, tmp_path):
+    from tallyflow.plans import report
+    from tallyflow.sources.csv_export import read_csv_text
+    location = str(tmp_path / "enriched")
+    publish_partitioned(series.enrich(tables.region_counts(spark, sf)), location)
+    exports = str(tmp_path / "exports")
+    rankings = report.ranking_reports(spark, location, "tallyflow_test", "enriched_export", exports)
+    cols = ["year", "state", "state_code", "total", "rank"]
+    for label in ("positive", "death", "recovered"):
+        back = read_csv_text(spark, os.path.join(exports, label), cols)
+        typed = back.select("year", "state", F.col("state_code").cast("long"),
+                            F.col("total").cast("long"), F.col("rank").cast("int"))
+        want = rankings.where(F.col("measure") == label).select(*cols)
+        assert rows_of(typed) == rows_of(want)
