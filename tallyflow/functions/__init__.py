@@ -1,0 +1 @@
+"""Column expressions: strict parsing of raw text, code and name corrections, text and calendar keys."""

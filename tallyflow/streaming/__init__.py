@@ -1,0 +1 @@
+"""Streaming and restartable jobs: bucketed commit-log state, document and record streams, counts streams."""
