@@ -3,11 +3,12 @@
 The graph is bipartite: codes on one side, names on the other, one edge per
 distinct (code, name) pair.  Labels start as the code itself and flow
 code -> name -> code, each step a ``min`` aggregate (partial, so a name shared
-by very many codes is reduced before its shuffle).  Labels only decrease; the
-loop stops when no label changes, which takes as many rounds as the longest
-chain of linked codes.  Each round's labels are checkpointed to the shared
-checkpoint folder so the lineage stays short and a lost executor only repeats
-the current round.
+by very many codes is reduced before its shuffle), and each node then also
+takes its label's label (pointer jumping).  Labels only decrease and stay
+inside their component; the loop stops when no label changes, after a number
+of rounds that grows with the logarithm of the longest chain of linked codes.
+Each round's labels are checkpointed to the shared checkpoint folder so the
+lineage stays short and a lost executor only repeats the current round.
 """
 
 from __future__ import annotations
@@ -32,6 +33,11 @@ def components(spark: SparkSession, edges: DataFrame, node: str = "state_code",
     for _ in range(max_rounds):
         via_label = edges.join(labels, on=node).groupBy(via).agg(F.min("label").alias("label"))
         new = edges.join(via_label, on=via).groupBy(node).agg(F.min("label").alias("label"))
+        # Pointer jumping: a node also takes its label's label, which lies in the
+        # same component, so long chains settle in logarithmically many rounds.
+        hop = new.select(F.col(node).alias("_via_node"), F.col("label").alias("_hop"))
+        new = (new.join(hop, F.col("label") == F.col("_via_node"), "left")
+               .select(node, F.least("label", F.coalesce("_hop", "label")).alias("label")))
         new = new.checkpoint(eager=True)
         changed = new.alias("n").join(labels.alias("o"), on=node).where(
             F.col("n.label") != F.col("o.label")).limit(1).count()

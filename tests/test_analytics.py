@@ -132,3 +132,14 @@ def test_forecast_beats_zero_on_held_out_days(spark, tables_root, folder):
     err = joined.agg(F.avg(F.abs(F.col("expected_new_cases") - F.col("newly_active"))).alias("e"),
                      F.avg(F.abs(F.col("newly_active"))).alias("z")).first()
     assert err.e <= err.z
+
+
+def test_components_of_a_long_chain(spark):
+    from tallyflow.operators.graph import components
+    # Made-up chain: code i shares a name with code i + 1, for 40 codes, plus a separate pair.
+    edges = [(i, f"n{i}") for i in range(1, 41)] + [(i + 1, f"n{i}") for i in range(1, 40)]
+    edges += [(100, "solo"), (101, "solo")]
+    df = spark.createDataFrame(edges, "state_code long, state string")
+    got = {r.state_code: r.label for r in components(spark, df).collect()}
+    assert all(got[i] == 1 for i in range(1, 41))
+    assert got[100] == 100 and got[101] == 100
