@@ -206,3 +206,24 @@ FROM latest l LEFT JOIN known k
   ON k.state_code = l.state_code AND k.date < l.latest_date
  AND CAST(k.positive AS BIGINT) * 2 <= l.latest_positive
 GROUP BY l.state_code, l.latest_date, l.latest_positive"""
+
+RANKINGS_BY_MEASURE = f"""
+WITH {_ENRICHED_CTE},
+totals AS (
+  SELECT year, state, state_code, CAST(SUM(newly_active) AS BIGINT) AS p,
+         CAST(SUM(newly_death) AS BIGINT) AS d, CAST(SUM(newly_cured) AS BIGINT) AS c
+  FROM enriched GROUP BY year, state, state_code),
+long AS (
+  SELECT 'positive' AS measure, year, state, state_code, p AS total FROM totals
+  UNION ALL SELECT 'death', year, state, state_code, d FROM totals
+  UNION ALL SELECT 'recovered', year, state, state_code, c FROM totals),
+measure_ranks AS (
+  SELECT *, CAST(DENSE_RANK() OVER (PARTITION BY measure, year ORDER BY total DESC NULLS LAST)
+                 AS INT) AS rank FROM long)
+SELECT * FROM measure_ranks WHERE rank <= 10"""
+
+MONTHLY_REPORT_AS_TEXT = f"""
+SELECT year, month, CAST(monthly_active AS VARCHAR) AS monthly_active,
+       CAST(monthly_death AS VARCHAR) AS monthly_death,
+       CAST(monthly_cured AS VARCHAR) AS monthly_cured
+FROM ({MONTHLY_TOTALS_AFTER_CUTOFF})"""

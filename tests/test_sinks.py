@@ -19,6 +19,7 @@ def sf(tables_root):
 def test_publish_replaces_earlier_output(spark, sf, tmp_path):
     location = str(tmp_path / "published")
     counts = tables.region_counts(spark, sf)
+    # Stale rows made up for the test: they must not survive the next publish.
     stale = series.enrich(counts).withColumn("positive", F.lit(-7))
     publish_partitioned(stale.limit(50), location)
     publish_partitioned(series.enrich(counts), location)
@@ -43,6 +44,8 @@ def test_each_row_sits_in_its_own_month_folder(spark, sf, tmp_path):
 
 
 @pytest.mark.parametrize("query,sql", [
+    (queries.ranking_reports, queries_sql.RANKINGS_BY_MEASURE),
+    (queries.report_csv_export, queries_sql.MONTHLY_REPORT_AS_TEXT),
     (queries.partitioned_table_publish, queries_sql.ENRICHED_COUNTS),
     (queries.external_table_register, queries_sql.ENRICHED_COUNTS),
     (queries.jdbc_load_clean_table, records_sql.CLEAN_TABLE),
