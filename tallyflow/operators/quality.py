@@ -108,11 +108,13 @@ def classify(records: DataFrame, rules: Rules = NATIONAL,
     """
     columns = list(records.columns)
     hashed = records.withColumn("_row", F.xxhash64(*[F.col(c) for c in columns]))
-    # Grouping by the content hash as well lets a thin input be spread on the
-    # hash and collapsed without a second exchange.
-    distinct = spread_thin_input(hashed, "_row").groupBy("_row", *columns).agg(
-        F.count(F.lit(1)).alias("_copies"))
-    ruled = apply_row_rules(distinct, rules, date_key)
+    # The row rules run before the copies are collapsed and their results ride
+    # along as grouping columns (they are functions of the row), so the one
+    # shuffle that collapses copies carries them and both sides of the winner
+    # join reuse it instead of evaluating the rules again.  Grouping by the
+    # content hash as well lets a thin input be spread on the hash first.
+    ruled_rows = apply_row_rules(spread_thin_input(hashed, "_row"), rules, date_key)
+    ruled = ruled_rows.groupBy(*ruled_rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
     ranking = [*order, "_row"]
     winner_fields = [*ranking, *[c for c in carry if c not in ranking]]
     valid = F.col("reason").isNull()
