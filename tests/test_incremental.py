@@ -114,3 +114,36 @@ def test_late_merge_rewrites_only_affected_months(spark, sf, tmp_path):
     again = merge.merge_late_rows(spark, loc, late)
     assert again.rewritten_months.count() == 0
     assert set(month_files()) == set(after)
+
+
+def test_ingest_quarantine_holds_documents_and_unknown_abbreviations(spark, tables_root, tmp_path):
+    odd = os.path.join(tables_root, "odd")
+    result = _full_ingest(spark, odd, tmp_path)
+    files, formatted = ingest.decode_documents(spark, tables.feed_listings(spark, odd),
+                                               tables.snapshot_envelopes(spark, odd),
+                                               materialize=False)
+    from tallyflow.operators import decode
+    malformed = decode.malformed(formatted).count()
+    unknown = decode.legacy_records(formatted, tables.region_abbrevs(spark, odd)).where(
+        F.col("reason").isNotNull()).count()
+    reasons = {r.reason: r["count"] for r in result.rejects.groupBy("reason").count().collect()}
+    assert reasons.get("malformed_document", 0) == malformed > 0
+    assert reasons.get("unknown_abbreviation", 0) == unknown
+    decoded = decode.decoded_records(formatted, tables.region_abbrevs(spark, odd)).count()
+    record_rejects = sum(v for k, v in reasons.items()
+                         if k not in ("malformed_document", "unknown_abbreviation"))
+    assert result.clean.count() + record_rejects == decoded
+
+
+def test_monthly_stream_restarts_and_matches_report(spark, sf, tmp_path):
+    from tallyflow.operators import reports
+    rows = tables.region_counts(spark, sf)
+    landing = str(tmp_path / "landing")
+    late = (F.col("date") < F.lit("2021-01-01").cast("date")).cast("int")
+    keyed = rows.withColumn("_h", late)
+    _split_append(keyed.where("_h = 0").drop("_h"), "state_code", landing, 2)
+    paths = [str(tmp_path / p) for p in ("enriched", "monthly", "ckpt")]
+    counts.run_monthly_stream(spark, landing, *paths)
+    _split_append(keyed.where("_h = 1").drop("_h"), "state_code", landing, 2)
+    out = counts.run_monthly_stream(spark, landing, *paths)
+    assert rows_of(out) == rows_of(reports.monthly_report(series.enrich(rows)))
