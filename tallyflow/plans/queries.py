@@ -42,96 +42,119 @@ def enrich_counts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly totals of the daily changes of all regions after the cutoff, in report order."""
     return reports.monthly_report(_enriched(spark, tables_dir), NATIONAL)
 
 
 def report_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first twenty rows of the monthly report."""
     return reports.report_preview(monthly_report(spark, tables_dir))
 
 
 def yearly_state_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly new cases, deaths and recoveries per region name and code."""
     return reports.yearly_state_totals(_enriched(spark, tables_dir), NATIONAL)
 
 
 def top_states_by_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regions ranked per year by new cases; the top ten distinct totals."""
     return reports.top_states_by_cases(_enriched(spark, tables_dir), NATIONAL)
 
 
 def top_states_by_deaths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regions ranked per year by new deaths; the top ten distinct totals."""
     return reports.top_states_by_deaths(_enriched(spark, tables_dir), NATIONAL)
 
 
 def top_states_by_recoveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regions ranked per year by new recoveries; the top ten distinct totals."""
     return reports.top_states_by_recoveries(_enriched(spark, tables_dir), NATIONAL)
 
 
 def year_over_year_rank_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each region's yearly case rank and its move since the previous year."""
     return reports.year_over_year_rank_change(_enriched(spark, tables_dir), NATIONAL)
 
 
 def region_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each region's summed daily changes per month, over all dates."""
     return reports.region_monthly_totals(_enriched(spark, tables_dir))
 
 
 def daily_all_region_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summed daily changes over all regions for each reporting day."""
     return reports.daily_totals(_enriched(spark, tables_dir))
 
 
 def weekly_new_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summed daily changes over all regions per ISO week."""
     return reports.weekly_totals(_enriched(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- per-region series
 
 def peak_day_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each region's day with the largest rise in cases."""
     return series.peak_day(_enriched(spark, tables_dir))
 
 
 def region_latest_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each region's most recent row and its number of reports."""
     return series.latest_row(tables.region_counts(spark, tables_dir))
 
 
 def counters_as_of_date(spark: SparkSession, tables_dir: str, as_of: str = "2021-06-30") -> DataFrame:
+    """Each region's counters as known on a chosen day (its last report by then)."""
     return series.as_of(tables.region_counts(spark, tables_dir), as_of)
 
 
 def daily_calendar_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every region's series with missing days filled by the last reported counters."""
     return series.calendar_fill(tables.region_counts(spark, tables_dir))
 
 
 def rolling_7day_new_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each region's trailing seven-calendar-day total of new cases."""
     return series.rolling_sum(_enriched(spark, tables_dir), 7)
 
 
 def negative_delta_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a region's counters went down (downward corrections)."""
     return series.negative_deltas(_enriched(spark, tables_dir))
 
 
 def reporting_gap_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of missing days in each region's reports."""
     return series.reporting_gaps(tables.region_counts(spark, tables_dir))
 
 
 def counter_consistency_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose counters cannot be right: nulls, negatives, or more outcomes than cases."""
     return series.counter_issues(tables.region_counts(spark, tables_dir))
 
 
 def region_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region codes published under two or more names, which split the rankings."""
     return series.name_variants(tables.region_counts(spark, tables_dir))
 
 
 def first_report_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each region's first report, the onset of its series."""
     return series.first_row(tables.region_counts(spark, tables_dir))
 
 
 def year_end_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each region's counters at its last report of every year."""
     return series.year_end_rows(tables.region_counts(spark, tables_dir))
 
 
 def enriched_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region: do the daily changes add up to the last cumulative count?"""
     return series.consistency(_enriched(spark, tables_dir))
 
 
 def doubling_time_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days since each region's case count was half of its latest count."""
     return series.doubling_time(tables.region_counts(spark, tables_dir))
 
 
@@ -146,6 +169,7 @@ def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classify_raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The outcome of every landed raw record: clean or its first reject reason."""
     return quality.outcome_columns(_classified(spark, tables_dir))
 
 
@@ -175,50 +199,62 @@ def reject_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first field of each raw record that fails the type checks."""
     return quality.type_check_reasons(_records(spark, tables_dir))
 
 
 def reject_sentinel_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type-valid raw records whose code is the corrupt sentinel text."""
     return quality.sentinel_records(_records(spark, tables_dir), NATIONAL)
 
 
 def code_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corrected region codes of type-valid records, and whether a rule applied."""
     return quality.code_corrections(_records(spark, tables_dir), NATIONAL)
 
 
 def name_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct raw region name with its corrected form."""
     return quality.name_corrections(_records(spark, tables_dir), NATIONAL)
 
 
 def primary_key_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each duplicate record next to the record that kept its region-day."""
     return quality.duplicate_pairs(_classified(spark, tables_dir))
 
 
 def duplicate_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region-days reported more than once with different counters."""
     return quality.key_conflicts(_classified(spark, tables_dir))
 
 
 def state_code_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region-days reached from two or more different raw code texts."""
     return quality.code_collisions(_classified(spark, tables_dir))
 
 
 def reject_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per feed, month and outcome, to watch data quality over time."""
     return feeds.outcome_summary(_classified(spark, tables_dir))
 
 
 def reject_rate_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record, clean and reject counts per landed file."""
     return feeds.file_reject_rates(_classified(spark, tables_dir))
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many days after the day they describe files landed, per feed and month."""
     return feeds.late_arrivals(_records(spark, tables_dir))
 
 
 def intraday_revision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region-days published in several files of one feed, and whether counts changed."""
     return feeds.intraday_revisions(_records(spark, tables_dir), NATIONAL)
 
 
 def approx_distinct_names_per_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct raw region names per feed."""
     return feeds.approx_distinct_names(_records(spark, tables_dir))
 
 
@@ -239,15 +275,18 @@ def _formatted(spark: SparkSession, tables_dir: str):
 
 
 def resolve_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The files to load per listing: one per date key, the last listed winning."""
     return manifest.resolve(_listings(spark, tables_dir), NATIONAL)
 
 
 def decode_snapshot_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records decoded from each manifest file's latest usable fetch."""
     _, formatted = _formatted(spark, tables_dir)
     return decode.decoded_records(formatted, tables.region_abbrevs(spark, tables_dir))
 
 
 def legacy_document_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of legacy bracketless documents with their abbreviations resolved."""
     _, formatted = _formatted(spark, tables_dir)
     recs = decode.legacy_records(formatted, tables.region_abbrevs(spark, tables_dir))
     return recs.select("listing_id", "date_key", "record_pos", "abbr", "state_code", "state_name",
@@ -255,6 +294,7 @@ def legacy_document_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_format_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manifest files per listing by how their document reads."""
     files, formatted = _formatted(spark, tables_dir)
     return decode.census(files, formatted)
 
@@ -268,15 +308,18 @@ def malformed_document_quarantine(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def missing_snapshot_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manifest files without a successful fetch, for refetching."""
     files = manifest.resolve(_listings(spark, tables_dir), NATIONAL)
     return decode.missing_files(files, _envelopes(spark, tables_dir))
 
 
 def refetched_file_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region records that changed between a file's first and latest fetch."""
     return decode.refetch_changes(_envelopes(spark, tables_dir))
 
 
 def feed_coverage_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days with a usable snapshot file per feed and month."""
     files, formatted = _formatted(spark, tables_dir)
     return decode.coverage_by_month(_listings(spark, tables_dir), files, formatted)
 
@@ -372,30 +415,37 @@ def clean_table_merge_into(spark: SparkSession, tables_dir: str, target_path: st
 # ---------------------------------------------------------------- analytics
 
 def approx_distinct_regions_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct regions reporting in each month."""
     return analytics.approx_regions_per_month(tables.region_counts(spark, tables_dir))
 
 
 def approx_daily_change_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of each region's daily rises."""
     return analytics.approx_rise_quantiles(_enriched(spark, tables_dir))
 
 
 def delta_outlier_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily rises scored against the region's median and MAD, outliers flagged."""
     return analytics.robust_outliers(_enriched(spark, tables_dir))
 
 
 def monotone_counter_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each region's case series repaired into the closest never-decreasing one."""
     return analytics.monotone_repair(tables.region_counts(spark, tables_dir))
 
 
 def region_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region codes grouped by shared names, directly or through a chain."""
     return graph.identity_clusters(spark, tables.region_counts(spark, tables_dir))
 
 
 def name_fix_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearest national name for unmatched raw names, to extend the name fixes."""
     return names.suggest_fixes(_records(spark, tables_dir), tables.region_abbrevs(spark, tables_dir))
 
 
 def forecast_new_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected daily new cases per region for the next fourteen days."""
     return forecast.forecast_new_cases(_enriched(spark, tables_dir))
 
 
