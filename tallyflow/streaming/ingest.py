@@ -27,7 +27,9 @@ def run_snapshot_stream(spark: SparkSession, envelope_dir: str, listings: DataFr
     """Consume every envelope file available now, then return the state.
 
     Run it again with the same ``checkpoint`` to pick up files that arrived
-    since; the stream resumes after the last completed batch.
+    since; the stream resumes after the last completed batch.  The listings
+    are resolved into the manifest once, when the stream starts; restart the
+    stream to pick up new listings.
     """
     _session.checkpoint_dir(spark)
     store = incremental.ingest_store(spark, state_root)
