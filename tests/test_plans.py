@@ -79,3 +79,17 @@ def test_bounded_broadcast_respects_its_bound(spark):
         assert joined_small.count() == 10 and joined_big.count() == 1000
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_spread_touches_only_thin_inputs(spark):
+    from pyspark.sql import functions as F
+
+    from tallyflow.operators.partitioning import spread_thin_input
+    wide = spark.range(0, 1000, numPartitions=8).withColumn("k", F.col("id"))
+    assert spread_thin_input(wide, "k", minimum=8) is wide
+    thin = spark.range(0, 1000, numPartitions=1).withColumn("k", F.col("id"))
+    spread = spread_thin_input(thin, "k", minimum=8)
+    assert spread.rdd.getNumPartitions() == 8
+    placed = spread.withColumn("p", F.spark_partition_id())
+    first = sorted(map(tuple, placed.collect()))
+    assert first == sorted(map(tuple, placed.collect()))  # same placement when recomputed
