@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional sign followed by ASCII digits (after trimming spaces).
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# An optional sign followed by ASCII digits (after trimming spaces).  ``\z`` is
+# the very end of the text: Java's ``$`` would also accept a trailing newline.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Four, two and two ASCII digits joined by '-'.
-DATE_KEY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_KEY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c) -> Column:

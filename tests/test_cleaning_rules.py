@@ -46,6 +46,8 @@ ROWS = [
     ("01022", "Na*me*", "1", "0", "2", D, 1, 31, ("duplicate_key",)),
     ("1022", "Name", "1", "0", "2", D, 0, 99, ("clean", 1022, "Name")),
     ("33", "TAMSFORD", "1", "0", "2", D, 1, 33, ("clean", 33, "TAMSFORD")),
+    ("34", "Wexley", "1\n", "0", "2", D, 1, 34, ("invalid_cured",)),
+    ("34", "Wexley", "1", "0", "2", D + "\n", 1, 35, ("invalid_date",)),
 ]
 
 
