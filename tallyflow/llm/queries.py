@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm import quality_classifier
+from tallyflow import session
+from tallyflow.llm import quality_classifier, quality_rules
 from tallyflow.llm.labelled import crc_remainder
 from tallyflow.sources.tables import read_table
 
@@ -18,3 +19,15 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      "quality", keep=fold != 1)
     scored = quality_classifier.score(documents.withColumn("held_out", fold == 1), model)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's counts and whether the quality rules keep it, with cutoffs that
+    are proven to reject few good texts of any language."""
+    session.checkpoint_dir(spark)
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "text")
+    counts = quality_rules.text_counts(documents).checkpoint()
+    cutoffs = quality_rules.choose_cutoffs(counts, read_table(spark, tables_dir, "labels"), "lang")
+    judged = quality_rules.judge(counts, cutoffs, "lang")
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                         "n_repeat_words", "base_failed", "kept", "failed_rules")

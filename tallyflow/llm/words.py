@@ -67,13 +67,13 @@ class Texts:
         return len(self.offsets) - 1
 
     @cached_property
-    def _in_word(self) -> np.ndarray:
+    def in_word(self) -> np.ndarray:
         return ~SPACE[self.data]
 
     @cached_property
     def starts(self) -> np.ndarray:
         """Byte position of each word's first byte."""
-        inside = self._in_word
+        inside = self.in_word
         first = inside.copy()
         first[1:] &= ~inside[:-1]
         edges = self.offsets[:-1][self.offsets[:-1] < len(inside)]
@@ -83,7 +83,7 @@ class Texts:
     @cached_property
     def ends(self) -> np.ndarray:
         """Byte position after each word's last byte."""
-        inside = self._in_word
+        inside = self.in_word
         last = inside.copy()
         last[:-1] &= ~inside[1:]
         edges = self.offsets[1:][self.offsets[1:] > 0] - 1
@@ -102,14 +102,14 @@ class Texts:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        return self.span_hashes(self.starts, np.where(self._in_word, self.data, 255))
+        return self.span_hashes(self.starts, np.where(self.in_word, self.data, 255))
 
     @cached_property
     def shape_hashes(self) -> np.ndarray:
         """A hash of each word's shape: runs of one kind of character count once, so
         that ``Hello,`` and ``World,`` have the same shape."""
         shapes = SHAPE[self.data]
-        kept = self._in_word.copy()
+        kept = self.in_word.copy()
         kept[1:] &= shapes[1:] != shapes[:-1]
         kept[self.starts] = True
         at = np.cumsum(kept)[self.starts] - 1 if len(self.starts) else self.starts
@@ -125,6 +125,18 @@ class Texts:
         value *= _powers(_STEP, size)[:len(data)]
         return mix(np.add.reduceat(value, starts) * _powers(_UNSTEP, size)[starts])
 
+    @cached_property
+    def lines(self) -> tuple[np.ndarray, np.ndarray]:
+        """``(text, hash)`` of every line (between newlines) that holds a word."""
+        size = len(self.data)
+        starts = np.union1d(self.offsets[:-1], np.flatnonzero(self.data == 10) + 1)
+        starts = starts[starts < size]
+        ends = np.append(starts[1:], size)[:len(starts)]
+        hashes = self.span_hashes(starts, np.where(self.data == 10, 255, self.data))
+        worded = np.searchsorted(self.starts, ends) > np.searchsorted(self.starts, starts)
+        text = np.searchsorted(self.offsets, starts, side="right") - 1
+        return text[worded], hashes[worded]
+
     def windows(self, n: int, hashes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """``(first word, hash)`` of every run of ``n`` words within one text."""
         h = self.hashes if hashes is None else hashes
@@ -162,6 +174,11 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             at = end
 
 
+def within(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Hashes that are equal only where both the hash and its owner are."""
+    return mix(hashes ^ mix(owner.astype(np.uint64) + np.uint64(1)))
+
+
 def repeated(keys: np.ndarray) -> np.ndarray:
     """Which keys occur twice or more."""
     if len(keys) < 2:
