@@ -1,14 +1,14 @@
-"""Connected components of region codes linked by shared names.
-
-The graph is bipartite: codes on one side, names on the other, one edge per
-distinct (code, name) pair.  Labels start as the code itself and flow
-code -> name -> code, each step a ``min`` aggregate (partial, so a name shared
-by very many codes is reduced before its shuffle), and each node then also
-takes its label's label (pointer jumping).  Labels only decrease and stay
-inside their component; the loop stops when no label changes, after a number
-of rounds that grows with the logarithm of the longest chain of linked codes.
-Each round's labels are checkpointed to the shared checkpoint folder so the
-lineage stays short and a lost executor only repeats the current round.
+"""Connected components of a graph given as a table of edges.
+
+Each round first links every node's larger neighbours to its smallest one, then its
+smaller neighbours and itself (the large-star and small-star steps of Kiveris et al.,
+"Connected Components in MapReduce and Beyond", 2014). Edges stay as many as they
+were at most, and after a number of rounds that grows with the logarithm of the
+longest chain every node is linked to the smallest node of its component alone.
+A node's smallest neighbour is a partial aggregate, so a node with very many
+neighbours is reduced before its shuffle, and the join that hands the result back
+can be split by adaptive execution. Each round is checkpointed in the shared folder:
+the lineage stays short and a lost executor only repeats the current round.
 """
 
 from __future__ import annotations
@@ -19,45 +19,63 @@ from pyspark.sql import functions as F
 from tallyflow import session as _session
 
 
-class NoConvergenceError(RuntimeError):
-    """Label propagation did not settle within the allowed number of rounds."""
-
-
-def components(spark: SparkSession, edges: DataFrame, node: str = "state_code",
-               via: str = "state", max_rounds: int = 200) -> DataFrame:
-    """``(node, label)`` for every node that has an edge; label = smallest node
-    of its component."""
-    _session.checkpoint_dir(spark)
-    edges = edges.select(node, via).distinct().checkpoint(eager=True)
-    labels = edges.groupBy(node).agg(F.min(node).alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        via_label = edges.join(labels, on=node).groupBy(via).agg(F.min("label").alias("label"))
-        new = edges.join(via_label, on=via).groupBy(node).agg(F.min("label").alias("label"))
-        # Pointer jumping: a node also takes its label's label, which lies in the
-        # same component, so long chains settle in logarithmically many rounds.
-        hop = new.select(F.col(node).alias("_via_node"), F.col("label").alias("_hop"))
-        new = (new.join(hop, F.col("label") == F.col("_via_node"), "left")
-               .select(node, F.least("label", F.coalesce("_hop", "label")).alias("label")))
-        new = new.checkpoint(eager=True)
-        changed = new.alias("n").join(labels.alias("o"), on=node).where(
-            F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise NoConvergenceError(f"labels still changing after {max_rounds} rounds")
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """``(node, component)`` for every node that an edge links to another one.
+
+    ``component`` is the smallest node that can be reached. Edges with a null end and
+    from a node to itself link nothing; repeated edges count once.
+    """
+    _session.checkpoint_dir(edges.sparkSession)
+    edges = edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
+    edges = edges.where("high != low").distinct().checkpoint()
+    before = _digest(edges)
+    while True:
+        edges = _small_star(_large_star(edges)).checkpoint()
+        after = _digest(edges)
+        if after == before:
+            break
+        before = after
+    roots = edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).union(roots)
+
+
+def _digest(edges: DataFrame) -> tuple:
+    """Equal for equal sets of edges."""
+    spread = F.xxhash64("high", "low").cast("decimal(38,0)")
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(spread)).first())
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest of its neighbours and itself."""
+    both = edges.select(F.col("high").alias("node"), F.col("low").alias("other")).union(
+        edges.select("low", "high"))
+    least = both.groupBy("node").agg(F.least(F.min("other"), "node").alias("least"))
+    return (both.join(least, "node").where("other > node")
+            .select(F.col("other").alias("high"), F.col("least").alias("low")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("high").agg(F.min("low").alias("least"))
+    smaller = edges.join(least, "high").where("low != least").select(
+        F.col("low").alias("high"), F.col("least").alias("low"))
+    return smaller.union(least.select("high", F.col("least").alias("low"))).distinct()
 
 
 def identity_clusters(spark: SparkSession, counts: DataFrame) -> DataFrame:
     """Per region code: its cluster (smallest linked code), the cluster's number
     of codes and of distinct names.  Codes with no name are their own cluster."""
-    edges = counts.where(F.col("state").isNotNull()).select("state_code", "state")
-    labels = components(spark, edges)
+    named = (counts.where(F.col("state").isNotNull()).select("state_code", "state")
+             .distinct().checkpoint())
+    # All codes of a name are linked by linking each to the name's smallest code.
+    first = named.groupBy("state").agg(F.min("state_code").alias("first_code"))
+    labels = connected_components(named.join(first, "state"), "state_code", "first_code")
     codes = counts.select("state_code").distinct()
-    all_labels = codes.join(labels, on="state_code", how="left").select(
-        "state_code", F.coalesce("label", "state_code").alias("cluster_id"))
-    sizes = all_labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
-    names = (edges.distinct().join(labels, on="state_code")
-             .groupBy(F.col("label").alias("cluster_id")).agg(F.countDistinct("state").alias("names")))
-    return (all_labels.join(sizes, on="cluster_id").join(names, on="cluster_id", how="left")
+    clusters = codes.join(labels, codes["state_code"] == labels["node"], "left").select(
+        "state_code", F.coalesce("component", "state_code").alias("cluster_id"))
+    sizes = clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    names = (named.join(clusters, "state_code")
+             .groupBy("cluster_id").agg(F.countDistinct("state").alias("names")))
+    return (clusters.join(sizes, on="cluster_id").join(names, on="cluster_id", how="left")
             .select("state_code", "cluster_id", "cluster_size",
                     F.coalesce("names", F.lit(0)).cast("long").alias("names")))
