@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow import session
-from tallyflow.llm import quality_classifier, quality_rules
+from tallyflow.llm import quality_classifier, quality_rules, simhash
 from tallyflow.llm.labelled import crc_remainder
 from tallyflow.sources.tables import read_table
 
@@ -31,3 +31,9 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = quality_rules.judge(counts, cutoffs, "lang")
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", "base_failed", "kept", "failed_rules")
+
+
+def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint and its group of near-duplicates."""
+    found = simhash.groups(read_table(spark, tables_dir, "documents"), shingle=4, distance=4)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
