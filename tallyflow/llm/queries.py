@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow import session
-from tallyflow.llm import quality_classifier, quality_rules, simhash
+from tallyflow.llm import quality_classifier, quality_rules, simhash, toxicity
 from tallyflow.llm.labelled import crc_remainder
 from tallyflow.sources.tables import read_table
 
@@ -37,3 +37,14 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint and its group of near-duplicates."""
     found = simhash.groups(read_table(spark, tables_dir, "documents"), shingle=4, distance=4)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's chance of being toxic and its toxic spans, learnt from four fifths
+    of the labels."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    fold = crc_remainder("doc_id", 5)
+    model = toxicity.train(documents, read_table(spark, tables_dir, "labels"), "toxic", keep=fold != 0)
+    scored = toxicity.score(documents.withColumn("held_out", fold == 0), model)
+    return scored.select("doc_id", "held_out", "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
