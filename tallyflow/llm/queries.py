@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow import session
-from tallyflow.llm import quality_classifier, quality_rules, simhash, toxicity
+from tallyflow.llm import (
+    bpe,
+    packing,
+    quality_classifier,
+    quality_rules,
+    simhash,
+    token_counts,
+    toxicity,
+)
 from tallyflow.llm.labelled import crc_remainder
 from tallyflow.sources.tables import read_table
 
@@ -48,3 +58,44 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = toxicity.score(documents.withColumn("held_out", fold == 0), model)
     return scored.select("doc_id", "held_out", "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def _tokenizer_json(name: str) -> str:
+    with open(_tokenizer(name), encoding="utf-8") as file:
+        return file.read()
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str, cache_path: str | None = None,
+                          limit: int = 1024) -> DataFrame:
+    """Every document's bytes and tokens, and whether it has more tokens than ``limit``.
+
+    Without a ``cache_path`` the counts go to a new cache, so every text is encoded.
+    """
+    cache_path = cache_path or session.fresh_location(spark, "token-counts")
+    counts = token_counts.token_counts(read_table(spark, tables_dir, "documents"),
+                                       _tokenizer("byte_bpe_50k.json"), cache_path)
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded and decoded again, as the number of tokens and digests of the
+    ids and of the decoded text."""
+    tokenizer = _tokenizer_json("byte_bpe_50k.json")
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    encoded = bpe.encode(documents, tokenizer).select(
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"))
+    return bpe.decode(encoded, tokenizer).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pieces and their places in sequences of at most 2048 tokens."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    pieces = packing.token_pieces(documents, _tokenizer_json("word_bpe_49k.json"), capacity=2048)
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length",
+                                      F.crc32("ids").alias("ids_crc32")), capacity=2048)
