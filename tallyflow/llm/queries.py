@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyflow import session
 from tallyflow.llm import (
     bpe,
+    kneser_ney,
     packing,
     quality_classifier,
     quality_rules,
@@ -99,3 +100,13 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = packing.token_pieces(documents, _tokenizer_json("word_bpe_49k.json"), capacity=2048)
     return packing.pack(pieces.select("doc_id", "piece", "start", "length",
                                       F.crc32("ids").alias("ids_crc32")), capacity=2048)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability under a model of nine tenths of them."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    documents = documents.withColumn("held_out", crc_remainder("doc_id", 10) == 0)
+    model = kneser_ney.train(documents.where("not held_out"))
+    return kneser_ney.score(documents, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
