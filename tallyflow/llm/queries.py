@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyflow import session
 from tallyflow.llm import (
     bpe,
+    html_wrappers,
     kneser_ney,
     packing,
     quality_classifier,
@@ -110,3 +111,9 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kneser_ney.score(documents, model).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    found = html_wrappers.extract_text(read_table(spark, tables_dir, "pages"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
