@@ -30,10 +30,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
 
 from tallyflow import session
-from tallyflow.llm.subwords import PieceEncoder
+from tallyflow.llm.word_tokens import word_encoder
 from tallyflow.llm.words import slices
 
 #: Buckets that number the pieces of one length side by side.
@@ -55,20 +54,11 @@ def token_pieces(documents: DataFrame, tokenizer_json: str, capacity: int = 2048
     end, room = np.uint32(separator).tobytes(), 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(shared.value)
-
-        def encode(words: list[str]) -> list[bytes]:
-            found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-
-        encoder = PieceEncoder(encode)
+        encoder = word_encoder(shared.value)
         for batch in slices(batches):
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            # Letter case is dropped anyway, but special strings have theirs.
-            texts = [t.lower() if t.isascii() and "<" not in t else t for t in texts]
             row, piece, ids = [], [], []
-            for i, found in enumerate(encoder([t.split(" ") for t in texts])):
-                whole = b"".join([*found, end])
+            for i, text in enumerate(batch.column("text").to_pylist()):
+                whole = encoder.encode(text or "") + end
                 for k, at in enumerate(range(0, len(whole), room)):
                     row.append(i)
                     piece.append(k)
