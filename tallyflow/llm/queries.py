@@ -12,6 +12,7 @@ from tallyflow.llm import (
     bpe,
     html_wrappers,
     kneser_ney,
+    neighbours,
     packing,
     quality_classifier,
     quality_rules,
@@ -117,3 +118,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article of every web page, without what surrounds it."""
     found = html_wrappers.extract_text(read_table(spark, tables_dir, "pages"))
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest others of every hundredth vector."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest(vectors, F.col("vec_id") % 100 == 0, k=10)
