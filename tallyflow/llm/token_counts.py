@@ -17,15 +17,18 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 from tokenizers import Tokenizer
 
 from tallyflow import session
-from tallyflow.llm.subwords import PieceEncoder, piece_text, pieces
+from tallyflow.llm.bpe import WORDS, Vocabulary
+from tallyflow.llm.subwords import Remembered, is_latin, piece_text, pieces
 from tallyflow.llm.words import slices
 
 CACHE_SCHEMA = "content string, n_tokens long, tokenizer string"
@@ -44,26 +47,51 @@ def read_cache(documents: DataFrame, path: str, tokenizer: str) -> DataFrame:
             .agg(F.max("n_tokens").alias("n_tokens")))
 
 
+class TokenCounter:
+    """Counts a text's tokens under a byte-level tokenizer, by its space-separated pieces.
+
+    Latin pieces are encoded by the ``tiktoken`` library with the tokenizer's vocabulary, all
+    others and texts with special strings by the ``tokenizers`` library; both agree.
+    """
+
+    def __init__(self, tokenizer_json: str):
+        self._whole = Tokenizer.from_str(tokenizer_json)
+        vocabulary = Vocabulary.from_json(tokenizer_json)
+        self._specials = list(vocabulary.specials)
+        ranks = {b: i for i, b in enumerate(vocabulary.token_bytes) if i not in vocabulary.specials.values()}
+        self._encode = tiktoken.Encoding("pieces", pat_str=WORDS, mergeable_ranks=ranks,
+                                         special_tokens={}).encode_ordinary
+        self._known = Remembered(self._piece)
+
+    def _piece(self, piece: str) -> int:
+        text = piece_text(piece)
+        return len(self._encode(text)) if is_latin(text) else self._library(text)
+
+    def _library(self, text: str) -> int:
+        return len(self._whole.encode(text, add_special_tokens=False))
+
+    def count(self, text: str) -> int:
+        # Around a special string white space may split differently.
+        if any(s in text for s in self._specials):
+            return self._library(text)
+        self._known.tidy()
+        return sum(map(self._known.__getitem__, pieces(text)))
+
+
+@lru_cache(maxsize=2)
+def _counter(tokenizer_json: str) -> TokenCounter:
+    """One counter for all tasks of a worker."""
+    return TokenCounter(tokenizer_json)
+
+
 def encode_counts(texts: DataFrame, tokenizer_json: str) -> DataFrame:
     """``(content, n_tokens)`` of each row's text."""
     shared = texts.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(shared.value)
-        specials = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-
-        def lengths(texts: list[str]) -> list[int]:
-            return [len(e) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-        encoder = PieceEncoder(lambda new: lengths([piece_text(p) for p in new]))
+        counter = _counter(shared.value)
         for batch in slices(batches):
-            texts = batch.column("text").to_pylist()
-            # Around a special string white space may split differently.
-            special = {i for i, t in enumerate(texts) if any(s in t for s in specials)}
-            counts = [sum(v) for v in encoder([[] if i in special else pieces(t)
-                                               for i, t in enumerate(texts)])]
-            for i in special:
-                counts[i] = lengths([texts[i]])[0]
+            counts = [counter.count(t) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("content"), pa.array(counts, pa.int64())],
                                              ["content", "n_tokens"])
 
