@@ -110,9 +110,9 @@ def train(documents: DataFrame, labels: DataFrame, label: str = "quality",
     return Model(weights[:-1].astype(np.float32), float(weights[-1]))
 
 
-def score(documents: DataFrame, model: Model) -> DataFrame:
-    """The documents without their texts, with ``score``: the chance of label 1."""
-    kept = [f for f in documents.schema.fields if f.name not in ("text", "score")]
+def score(documents: DataFrame, model: Model, with_text: bool = False) -> DataFrame:
+    """The documents, with or without their texts, and ``score``: the chance of label 1."""
+    kept = [f for f in documents.schema.fields if f.name != "score" and (with_text or f.name != "text")]
     schema = T.StructType([*kept, T.StructField("score", T.DoubleType())])
     shared = documents.sparkSession.sparkContext.broadcast(model)
     bits = int(len(model.weights)).bit_length() - 1
@@ -130,4 +130,4 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(value)],
                                              [*names, "score"])
 
-    return documents.select(*names, "text").mapInArrow(scored, schema)
+    return documents.select(*dict.fromkeys([*names, "text"])).mapInArrow(scored, schema)

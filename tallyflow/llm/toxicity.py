@@ -230,14 +230,15 @@ def train(documents: DataFrame, labels: DataFrame, label: str = "toxic",
     return Model(weights[:size + 1].astype(np.float32), weights[size + 1:].reshape(2, 2))
 
 
-def score(documents: DataFrame, model: Model, threshold: float = 0.5) -> DataFrame:
-    """The documents without their texts, with ``score`` and ``spans``.
+def score(documents: DataFrame, model: Model, threshold: float = 0.5, with_text: bool = False) -> DataFrame:
+    """The documents, with or without their texts, and ``score`` and ``spans``.
 
     ``score`` is the chance that the text holds a toxic word, taken as its most suspect
     word's. ``spans`` lists ``(start, end)`` in bytes of UTF-8 of runs of words whose
     chance is at least ``threshold``.
     """
-    kept = [f for f in documents.schema.fields if f.name not in ("text", "score", "spans")]
+    kept = [f for f in documents.schema.fields
+            if f.name not in ("score", "spans") and (with_text or f.name != "text")]
     span = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
     schema = T.StructType([*kept, T.StructField("score", T.DoubleType()),
                            T.StructField("spans", T.ArrayType(span))])
@@ -257,7 +258,7 @@ def score(documents: DataFrame, model: Model, threshold: float = 0.5) -> DataFra
                 [*(batch.column(n) for n in names), pa.array(most), _spans(texts, chance >= threshold)],
                 [*names, "score", "spans"])
 
-    return documents.select(*names, "text").mapInArrow(scored, schema)
+    return documents.select(*dict.fromkeys([*names, "text"])).mapInArrow(scored, schema)
 
 
 def _spans(texts: Texts, toxic: np.ndarray) -> pa.Array:
