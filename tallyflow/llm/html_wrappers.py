@@ -325,44 +325,44 @@ def _bare(node: Node) -> Node:
 
 
 def infer_wrappers(pages: DataFrame, spread: int = 32) -> DataFrame:
-    """``(host, wrapper)`` from rows of ``(host, html)``."""
+    """``(_host, _wrapper)`` from rows of ``(_host, html)``."""
 
     def by_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, Node] = {}
         for batch in batches:
-            for host, html in zip(batch.column("host").to_pylist(), batch.column("html")):
+            for host, html in zip(batch.column("_host").to_pylist(), batch.column("html")):
                 page = _bare(page_tree(html.as_py()))
                 if host in found:
                     found[host].take(page)
                 else:
                     found[host] = page
             yield pa.RecordBatch.from_arrays([pa.array(list(found)), pa.array(
-                [_merged(iter([n])) for n in found.values()])], ["host", "wrapper"])
+                [_merged(iter([n])) for n in found.values()])], ["_host", "_wrapper"])
             found.clear()
 
     def joined(rows: pd.DataFrame) -> pd.DataFrame:
-        nodes = (Node.from_list(json.loads(w)) for w in sorted(rows["wrapper"]))
-        return pd.DataFrame({"host": rows["host"].iloc[:1], "wrapper": [_merged(nodes)]})
+        nodes = (Node.from_list(json.loads(w)) for w in sorted(rows["_wrapper"]))
+        return pd.DataFrame({"_host": rows["_host"].iloc[:1], "_wrapper": [_merged(nodes)]})
 
-    kind = "host string, wrapper string"
-    part = F.pmod(F.xxhash64("wrapper"), F.lit(spread))
-    return (pages.select("host", "html").mapInArrow(by_task, kind)
-            .groupBy("host", part).applyInPandas(joined, kind).groupBy("host").applyInPandas(joined, kind))
+    kind = "_host string, _wrapper string"
+    part = F.pmod(F.xxhash64("_wrapper"), F.lit(spread))
+    return (pages.select("_host", "html").mapInArrow(by_task, kind)
+            .groupBy("_host", part).applyInPandas(joined, kind).groupBy("_host").applyInPandas(joined, kind))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """The pages without their ``html``, with ``text``: the article."""
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    kept = [f for f in pages.schema.fields if f.name not in ("html", "text", "host", "wrapper")]
+    kept = [f for f in pages.schema.fields if f.name not in ("html", "text", "_host", "_wrapper")]
     names = [f.name for f in kept]
-    hosted = pages.select(*names, "html", host.alias("host"))
+    hosted = pages.select(*names, "html", host.alias("_host"))
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [extract(html.as_py(), wrapper.as_py()) for html, wrapper in
-                     zip(batch.column("html"), batch.column("wrapper"))]
+                     zip(batch.column("html"), batch.column("_wrapper"))]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(texts, pa.string())],
                                              [*names, "text"])
 
-    return (hosted.join(infer_wrappers(hosted), "host").select(*names, "html", "wrapper")
+    return (hosted.join(infer_wrappers(hosted), "_host").select(*names, "html", "_wrapper")
             .mapInArrow(extracted, T.StructType([*kept, T.StructField("text", T.StringType())])))
