@@ -19,7 +19,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -77,10 +77,6 @@ class Vocabulary:
         return cls(token_bytes, np.array([ids[c] for c in byte_characters()]), pairs[order], order,
                    np.array([ids["".join(m)] for m in merges], dtype=np.int64), left, right, specials)
 
-    @cached_property
-    def id_text(self) -> list[str]:
-        return [str(i) for i in range(len(self.token_bytes))]
-
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair, or -1 where it never merges."""
         if not len(self.pairs):
@@ -172,17 +168,17 @@ class Codec:
         specials = sorted(self.vocabulary.specials, key=len, reverse=True)
         self._special = re.compile("(" + "|".join(map(re.escape, specials)) + ")") if specials else None
 
-    def _encode_pieces(self, new: list[str]) -> list[tuple[int, ...]]:
+    def _encode_pieces(self, new: list[str]) -> list[bytes]:
         words = [self._words(piece_text(p)) for p in new]
         index = PairIndex([w.encode() for w in chain.from_iterable(words)], self.vocabulary)
         kept = index.merge_all()
         lengths = np.fromiter((len(piece_text(p).encode()) for p in new), np.int64, len(new))
-        ends = np.searchsorted(kept, np.cumsum(lengths)).tolist()
-        ids = index.symbol[kept].tolist()
-        return [tuple(ids[i:j]) for i, j in zip([0, *ends], ends)]
+        ends = (4 * np.searchsorted(kept, np.cumsum(lengths))).tolist()
+        ids = index.symbol[kept].astype(np.int32).tobytes()
+        return [ids[i:j] for i, j in zip([0, *ends], ends)]
 
-    def encode(self, texts: list[str]) -> Iterator[list[int]]:
-        """The token ids of each text."""
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The token ids of each text, as 32-bit numbers."""
         parts, owners = [], []
         for text in texts:
             own = self._special.split(text) if self._special else [text]
@@ -190,20 +186,21 @@ class Codec:
             parts += [pieces(p) if i % 2 == 0 and p else [] for i, p in enumerate(own)]
         encoded = self._pieces(parts)
         for own in owners:
-            ids: list[int] = []
-            for i, part in enumerate(own):
-                found = next(encoded)
-                if i % 2:
-                    ids.append(self.vocabulary.specials[part])
-                else:
-                    ids.extend(chain.from_iterable(found))
-            yield ids
+            ids = [np.int32(self.vocabulary.specials[part]).tobytes() if i % 2 else b"".join(found)
+                   for i, (part, found) in enumerate(zip(own, encoded))]
+            yield np.frombuffer(b"".join(ids), dtype=np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text of token ids; bytes that are no UTF-8 become replacement characters."""
         return b"".join(map(self.vocabulary.token_bytes.__getitem__, ids)).decode(errors="replace")
 
 
+@lru_cache(maxsize=2)
+def _codec(tokenizer_json: str) -> Codec:
+    """One codec for all tasks of a worker."""
+    return Codec(tokenizer_json)
+
+
 def encode(documents: DataFrame, tokenizer_json: str) -> DataFrame:
     """The documents without their texts, with ``ids``: the token ids of each text."""
     kept = [f for f in documents.schema.fields if f.name not in ("text", "ids")]
@@ -211,11 +208,12 @@ def encode(documents: DataFrame, tokenizer_json: str) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(shared.value)
+        codec = _codec(shared.value)
         for batch in slices(batches, max_bytes=SLICE_BYTES):
             ids = list(codec.encode([t or "" for t in batch.column("text").to_pylist()]))
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(n) for n in names), pa.array(ids, pa.list_(pa.int32()))], [*names, "ids"])
+            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), lists], [*names, "ids"])
 
     schema = T.StructType([*kept, T.StructField("ids", T.ArrayType(T.IntegerType()))])
     return documents.select(*names, "text").mapInArrow(encoded, schema)
@@ -228,7 +226,7 @@ def decode(tokens: DataFrame, tokenizer_json: str) -> DataFrame:
     shared = tokens.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(shared.value)
+        codec = _codec(shared.value)
         for batch in batches:
             ids = batch.column("ids").fill_null([])
             texts = [codec.decode(row.values.to_numpy().tolist()) for row in ids]
