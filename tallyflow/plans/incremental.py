@@ -9,12 +9,16 @@ key share its date, hence its month).
 State lives in a :class:`~tallyflow.streaming.state.BucketStore` with three
 tables bucketed by the month of the file's date key (``invalid`` for keys that
 are not dates): ``docs`` (the chosen document per manifest file), ``clean``
-and ``quarantine``.  Each batch commits once, after all its writes; a stopped
-batch is redone from scratch on restart and a committed one is skipped.
+and ``quarantine``.  A fourth, ``applied``, holds the ids of all applied fetches
+by fetch day.  Progress is kept by fetch and not by batch: whatever arrives later,
+in whichever batch and for whichever day, is applied once.  Each batch commits
+once, after all its writes; a stopped batch is redone from scratch on restart.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,7 +38,8 @@ DOC_SCHEMA = T.StructType([
     T.StructField("manifest_pos", T.IntegerType()), T.StructField("fetch_id", T.LongType()),
     T.StructField("fetched_at", T.TimestampType()), T.StructField("text", T.StringType()),
 ])
-INGEST_TABLES = {"docs": DOC_SCHEMA, "clean": schemas.CLEAN, "quarantine": QUARANTINE_SCHEMA}
+INGEST_TABLES = {"docs": DOC_SCHEMA, "clean": schemas.CLEAN, "quarantine": QUARANTINE_SCHEMA,
+                 "applied": T.StructType([T.StructField("fetch_id", T.LongType())])}
 
 
 def month_bucket(date_key: Column) -> Column:
@@ -49,14 +54,19 @@ def ingest_store(spark: SparkSession, root: str) -> BucketStore:
 def apply_envelope_batch(spark: SparkSession, store: BucketStore, files: DataFrame,
                          abbrevs: DataFrame, envelopes: DataFrame, batch: int,
                          rules: Rules = NATIONAL, commit: bool = True) -> bool:
-    """Apply one batch of envelopes; returns False when the batch was already applied.
+    """Apply the envelopes that no earlier batch applied; returns False if there are none.
 
     ``files`` is the resolved manifest.  With ``commit=False`` the batch is
     written but not committed, as if the job had stopped mid-write.
     """
-    if batch in store.committed_batches():
-        return False
     _session.checkpoint_dir(spark)
+    fresh = pending(store, envelopes).select("fetch_id", _day_bucket().alias("bucket")).checkpoint()
+    days = sorted(r[0] for r in fresh.select("bucket").distinct().collect())
+    if not days:
+        return False
+    envelopes = envelopes.join(fresh.select("fetch_id"), "fetch_id", "left_semi")
+    seen = [store.read("applied", [day]).withColumn("bucket", F.lit(day)) for day in days]
+    applied = store.stage("applied", reduce(DataFrame.unionByName, seen, fresh), days)
     good = decode.usable(envelopes)
     latest = decode.latest_fetch_per_path(good)
     texts = good.select("fetch_id", "fetched_at",
@@ -67,7 +77,7 @@ def apply_envelope_batch(spark: SparkSession, store: BucketStore, files: DataFra
     buckets = sorted(r[0] for r in cand.select("bucket").distinct().collect())
     if not buckets:
         if commit:
-            store.commit(batch, [])
+            store.commit(batch, applied)
         return True
 
     current = store.read("docs", buckets).withColumn("bucket", month_bucket(F.col("date_key")))
@@ -85,9 +95,9 @@ def apply_envelope_batch(spark: SparkSession, store: BucketStore, files: DataFra
     rejects = quarantine_rows(classified, formatted, abbrevs).select(
         *INGEST_QUARANTINE_COLUMNS).withColumn("bucket", month_bucket(F.col("date_key")))
 
-    entries = (store.stage(batch, "docs", docs, buckets)
-               + store.stage(batch, "clean", clean, buckets)
-               + store.stage(batch, "quarantine", rejects, buckets))
+    entries = (applied + store.stage("docs", docs, buckets)
+               + store.stage("clean", clean, buckets)
+               + store.stage("quarantine", rejects, buckets))
     if commit:
         store.commit(batch, entries)
     return True
@@ -98,31 +108,34 @@ def fetch_day(fetched_at: Column) -> Column:
     return F.unix_date(F.to_date(fetched_at)).cast("long")
 
 
+def _day_bucket() -> Column:
+    return F.date_format("fetched_at", "yyyy-MM-dd")
+
+
+def pending(store: BucketStore, envelopes: DataFrame) -> DataFrame:
+    """The envelopes that no committed batch has applied."""
+    return envelopes.join(store.read("applied"), "fetch_id", "left_anti")
+
+
 def run_batches(spark: SparkSession, listings: DataFrame, envelopes: DataFrame,
                 abbrevs: DataFrame, root: str, max_batches: int | None = None,
                 rules: Rules = NATIONAL) -> BucketStore:
-    """Apply envelopes day by day in fetch order, resuming after the last commit.
+    """Apply all envelopes not applied yet, day by day in fetch order.
 
-    The batch keys (fetch days) are collected - one small value per day - and
-    processed in ascending order; each batch is a distributed job.  With
-    ``max_batches`` at most that many new batches run before returning, which
-    stops the job part way; calling again continues from the saved progress.
+    The fetch days are collected - one small value per day - and processed in
+    ascending order; each batch is a distributed job.  With ``max_batches`` at
+    most that many run before returning, which stops the job part way; calling
+    again continues with what is left, including envelopes that arrived since for
+    a day already begun.
     """
     store = ingest_store(spark, root)
     _session.checkpoint_dir(spark)
     files = manifest.resolve(listings, rules).checkpoint(eager=True)
     keyed = envelopes.withColumn("_batch", fetch_day(F.col("fetched_at")))
-    days = sorted(r[0] for r in keyed.select("_batch").distinct().collect())
-    done = store.committed_batches()
-    ran = 0
-    for day in days:
-        if day in done:
-            continue
-        if max_batches is not None and ran >= max_batches:
-            break
+    days = sorted(r[0] for r in pending(store, keyed).select("_batch").distinct().collect())
+    for day in days[:max_batches]:
         apply_envelope_batch(spark, store, files, abbrevs,
                              keyed.where(F.col("_batch") == day).drop("_batch"), day, rules)
-        ran += 1
     return store
 
 

@@ -1,9 +1,9 @@
 """Streaming ingest of fetched documents.
 
 Envelopes arrive as files; each micro-batch is applied with
-:func:`tallyflow.plans.incremental.apply_envelope_batch` under Spark's own batch
-id.  Spark's checkpoint records which batches ran; the state's commit log
-makes a batch that Spark replays after a failure a no-op, so the clean table
+:func:`tallyflow.plans.incremental.apply_envelope_batch`.  The state knows which
+fetches it holds, so a batch that Spark replays after a failure, or a new
+checkpoint over old state, applies nothing twice and loses nothing: the clean table
 after the whole stream equals the full ingest on the same input, late files and
 revised refetches included (a newer fetch of a path replaces the older one
 whenever it arrives).

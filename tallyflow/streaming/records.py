@@ -44,9 +44,12 @@ def records_store(spark: SparkSession, root: str) -> BucketStore:
 
 def apply_records_batch(spark: SparkSession, store: BucketStore, batch: DataFrame,
                         batch_id: int, rules: Rules = NATIONAL, commit: bool = True,
-                        code_buckets: int = 1) -> bool:
-    """Add one batch of raw records and reclassify the buckets it touches."""
-    if batch_id in store.committed_batches():
+                        code_buckets: int = 1, source: str = "") -> bool:
+    """Add one batch of raw records and reclassify the buckets it touches.
+
+    A batch of the same ``source`` and id is applied once.
+    """
+    if batch_id in store.committed_batches(source):
         return False
     _session.checkpoint_dir(spark)
 
@@ -60,7 +63,7 @@ def apply_records_batch(spark: SparkSession, store: BucketStore, batch: DataFram
     buckets = sorted(r[0] for r in fresh.select("bucket").distinct().collect())
     if not buckets:
         if commit:
-            store.commit(batch_id, [])
+            store.commit(batch_id, [], source)
         return True
     current = store.read("records", buckets)
     current = current.withColumn("bucket", bucket_of_raw(current))
@@ -70,23 +73,26 @@ def apply_records_batch(spark: SparkSession, store: BucketStore, batch: DataFram
         "bucket", record_bucket(F.col("date_key"), F.col("fixed_code"), code_buckets))
     clean = quality.clean_rows(tagged, extra=("bucket",))
     rejects = quality.rejected_rows(tagged, columns=(*quality.QUARANTINE_COLUMNS, "bucket"))
-    entries = (store.stage(batch_id, "records", records, buckets)
-               + store.stage(batch_id, "clean", clean, buckets)
-               + store.stage(batch_id, "quarantine", rejects, buckets))
+    entries = (store.stage("records", records, buckets)
+               + store.stage("clean", clean, buckets)
+               + store.stage("quarantine", rejects, buckets))
     if commit:
-        store.commit(batch_id, entries)
+        store.commit(batch_id, entries, source)
     return True
 
 
 def run_records_stream(spark: SparkSession, records_dir: str, state_root: str, checkpoint: str,
                        files_per_batch: int = 1, rules: Rules = NATIONAL,
                        code_buckets: int = 1) -> BucketStore:
-    """Consume every raw-record file available now, then return the state."""
+    """Consume every raw-record file available now, then return the state.
+
+    A new ``checkpoint`` starts a new source: its files are added to what the state holds.
+    """
     store = records_store(spark, state_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         apply_records_batch(batch.sparkSession, store, batch, batch_id, rules,
-                            code_buckets=code_buckets)
+                            code_buckets=code_buckets, source=checkpoint)
 
     stream = (spark.readStream.schema(schemas.SNAPSHOT_RECORDS)
               .option("maxFilesPerTrigger", files_per_batch).parquet(records_dir))
@@ -102,5 +108,3 @@ def clean_table(store: BucketStore) -> DataFrame:
 
 def quarantine_table(store: BucketStore) -> DataFrame:
     return store.read("quarantine").select(*schemas.QUARANTINE.fieldNames())
-
-

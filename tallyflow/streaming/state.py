@@ -3,13 +3,15 @@
 Each table is split into buckets (for example the month of a record's date).
 A batch never edits files: it writes the new contents of the buckets it
 affects into a fresh folder of its own, then appends one small commit entry
-naming those folders.  Readers take, per table and bucket, the folder of the
-latest committed batch.  So:
+naming those folders.  Commits are numbered in the order they happen, whatever
+the batches' own ids; readers take, per table and bucket, the folder of the
+latest commit.  One job at a time may write.  So:
 
 * a batch stopped before its commit entry leaves only unreferenced folders;
   rerunning it writes new folders and commits them - nothing is half applied;
-* a batch whose commit entry exists is skipped when replayed, which makes
-  replays after a restart (or a streaming retry of the same batch id) no-ops;
+* a batch whose commit entry exists can be skipped when replayed; a batch is
+  known by its id and its source (a stream's checkpoint, say), so the ids of a
+  stream that starts afresh are not taken for those of an earlier one;
 * the commit log doubles as the job's saved progress.
 
 Folders of batches that never committed are not referenced and can be removed
@@ -28,6 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LOG_SCHEMA = T.StructType([
+    T.StructField("sequence", T.LongType()),
+    T.StructField("source", T.StringType()),
     T.StructField("batch", T.LongType()),
     T.StructField("table", T.StringType()),
     T.StructField("bucket", T.StringType()),
@@ -53,9 +57,10 @@ class BucketStore:
         except AnalysisException:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
-    def committed_batches(self) -> set[int]:
-        """Ids of committed batches (one small row per batch and bucket)."""
-        return {r[0] for r in self.log().select("batch").distinct().collect()}
+    def committed_batches(self, source: str = "") -> set[int]:
+        """Ids of one source's committed batches (one small row per batch and bucket)."""
+        own = self.log().where(F.col("source") == source)
+        return {r[0] for r in own.select("batch").distinct().collect()}
 
     def current_folders(self, table: str) -> dict[str, str | None]:
         """Bucket -> folder of the latest commit that wrote the bucket.
@@ -64,7 +69,7 @@ class BucketStore:
         stays small whatever the data volume.
         """
         latest = (self.log().where(F.col("table") == table)
-                  .groupBy("bucket").agg(F.max_by("folder", "batch").alias("folder")))
+                  .groupBy("bucket").agg(F.max_by("folder", "sequence").alias("folder")))
         return {r["bucket"]: r["folder"] for r in latest.collect()}
 
     # ------------------------------------------------------------ reads
@@ -79,24 +84,24 @@ class BucketStore:
         return self.spark.read.schema(schema).parquet(*paths)
 
     # ------------------------------------------------------------ writes
-    def stage(self, batch: int, table: str, rows: DataFrame,
+    def stage(self, table: str, rows: DataFrame,
               buckets: Iterable[str]) -> list[tuple[str, str, str | None]]:
-        """Write the new contents of ``buckets`` to a new folder of this batch.
+        """Write the new contents of ``buckets`` to a new folder.
 
         ``rows`` carries a ``bucket`` column.  Returns the commit entries: every
         listed bucket maps to the new folder, or to nothing when it is now empty.
         """
-        folder = os.path.join(self.root, table, f"batch={batch}-{uuid.uuid4().hex[:12]}")
+        folder = os.path.join(self.root, table, f"part-{uuid.uuid4().hex}")
         rows.write.mode("errorifexists").partitionBy("bucket").parquet(folder)
         present = {r[0] for r in self.spark.read.schema(
             T.StructType(list(self.schemas[table].fields) + [T.StructField("bucket", T.StringType())])
         ).parquet(folder).select("bucket").distinct().collect()}
         return [(table, b, folder if b in present else None) for b in buckets]
 
-    def commit(self, batch: int, entries: list[tuple[str, str, str | None]]) -> None:
+    def commit(self, batch: int, entries: list[tuple[str, str, str | None]],
+               source: str = "") -> None:
         """Record the ``(table, bucket, folder)`` entries of one batch in one append."""
-        rows = [(batch, t, b, f) for t, b, f in entries]
-        if not rows:
-            rows = [(batch, "_progress", "_", None)]
+        last = self.log().agg(F.max("sequence")).first()[0] or 0
+        rows = [(last + 1, source, batch, *e) for e in entries or [("_progress", "_", None)]]
         (self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.log_path))

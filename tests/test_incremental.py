@@ -2,11 +2,14 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyflow.operators import manifest, quality, series
 from tallyflow.plans import incremental, ingest, merge
 from tallyflow.sources import tables
 from tallyflow.streaming import counts, records
+from tallyflow.streaming import ingest as ingest_stream
+from tallyflow.streaming.state import BucketStore
 from tests.helpers import rows_of
 
 
@@ -38,6 +41,7 @@ def test_incremental_ingest_survives_stops(spark, sf, tmp_path):
                                      keyed.where(F.col("_b") == pending[0]).drop("_b"),
                                      pending[0], commit=False)
     assert pending[0] not in store.committed_batches()
+    assert incremental.pending(store, keyed.where(F.col("_b") == pending[0])).count() > 0
     # Restart: the half-written batch is redone, the committed one skipped.
     store = incremental.run_batches(spark, listings, envelopes, abbrevs, root)
     assert store.committed_batches() == set(days)
@@ -50,6 +54,39 @@ def test_incremental_ingest_survives_stops(spark, sf, tmp_path):
     assert rows_of(incremental.clean_table(again)) == rows_of(full.clean)
 
 
+def test_envelopes_of_a_day_already_applied_are_still_read(spark, sf, tmp_path):
+    listings, envelopes = tables.feed_listings(spark, sf), tables.snapshot_envelopes(spark, sf)
+    abbrevs, root = tables.region_abbrevs(spark, sf), str(tmp_path / "state")
+    days = sorted(r[0] for r in envelopes.select(incremental.fetch_day(F.col("fetched_at"))).distinct().collect())
+    newer = incremental.fetch_day(F.col("fetched_at")) >= days[len(days) // 2]
+    half = F.col("fetch_id") % 2 == 0
+    # Half of the later days first, then earlier days, then the rest of all days.
+    for part in (newer & half, ~newer & half, F.lit(True)):
+        store = incremental.run_batches(spark, listings, envelopes.where(part), abbrevs, root)
+    full = _full_ingest(spark, sf, tmp_path)
+    assert rows_of(incremental.clean_table(store)) == rows_of(full.clean)
+
+
+def test_new_stream_checkpoint_over_old_state_loses_nothing(spark, sf, tmp_path):
+    envelopes, landing = tables.snapshot_envelopes(spark, sf), str(tmp_path / "landing")
+    lookups = tables.feed_listings(spark, sf), tables.region_abbrevs(spark, sf)
+    for i in range(2):
+        envelopes.where(F.col("fetch_id") % 2 == i).write.mode("append").parquet(landing)
+        store = ingest_stream.run_snapshot_stream(spark, landing, *lookups, str(tmp_path / "state"),
+                                                  str(tmp_path / f"checkpoint-{i}"), files_per_batch=4)
+    full = _full_ingest(spark, sf, tmp_path)
+    assert rows_of(incremental.clean_table(store)) == rows_of(full.clean)
+
+
+def test_readers_take_the_latest_commit_whatever_its_batch(spark, tmp_path):
+    store = BucketStore(spark, str(tmp_path), {"t": T.StructType([T.StructField("v", T.LongType())])})
+    for batch, value in ((5, 1), (3, 2)):
+        rows = spark.createDataFrame([(value, "a")], "v long, bucket string")
+        store.commit(batch, store.stage("t", rows, ["a"]), "one")
+    assert [r["v"] for r in store.read("t").collect()] == [2]
+    assert store.committed_batches("one") == {3, 5} and store.committed_batches("two") == set()
+
+
 def _split_append(df, key, target, parts):
     keyed = df.withColumn("_p", F.pmod(F.xxhash64(key), F.lit(parts)))
     for i in range(parts):
