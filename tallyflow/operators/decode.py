@@ -71,18 +71,23 @@ def _is_single_array(body: Column) -> Column:
                       F.lit(False))
 
 
+def _objects(records: Column) -> Column:
+    """The array, or null if an element is no object."""
+    return F.when(~F.exists(records, lambda r: r.isNull()), records)
+
+
 def with_format(docs: DataFrame) -> DataFrame:
     """Add ``format`` and the decoded record array (``current`` or ``legacy``).
 
     ``format`` is ``current``, ``empty``, ``legacy`` or ``malformed``.
     """
-    text = F.col("text")
+    text, strict = F.col("text"), {"allowSingleQuotes": "false"}
     first = _first_char(text)
     legacy_body = F.concat(F.lit("["), F.regexp_replace(text, r",\s*$", ""), F.lit("]"))
     current = F.when((first == "[") & _is_single_array(text),
-                     F.from_json(text, T.ArrayType(CURRENT_RECORD)))
+                     _objects(F.from_json(text, T.ArrayType(CURRENT_RECORD), strict)))
     legacy = F.when((first == "{") & _is_single_array(legacy_body),
-                    F.from_json(legacy_body, T.ArrayType(LEGACY_RECORD)))
+                    _objects(F.from_json(legacy_body, T.ArrayType(LEGACY_RECORD), strict)))
     decoded = docs.withColumn("current", current).withColumn("legacy", legacy)
     fmt = (F.when(F.col("current").isNotNull() & (F.size("current") == 0), F.lit("empty"))
            .when(F.col("current").isNotNull(), F.lit("current"))

@@ -32,13 +32,13 @@ def cumulative_to_delta(df: DataFrame, key: str = "state_code", order: str = "da
 
     The previous row is the nearest earlier date of the same key, whatever the
     gap; a region's first row subtracts 0, so its change is the whole count.  A
-    null on either side gives a null change.  All measures share one window
+    null on either side, or a change beyond the counter's type, gives a null change.  All measures share one window
     specification, so the plan has a single sort and a single Window node.
     """
     w = by_region(key, order)
     out = [F.col(c) for c in df.columns]
     for source, target in measures:
-        out.append((F.col(source) - F.lag(source, 1, 0).over(w)).alias(target))
+        out.append(F.try_subtract(source, F.lag(source, 1, 0).over(w)).alias(target))
     return df.select(*out)
 
 

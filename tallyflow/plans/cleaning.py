@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyflow import schemas
 from tallyflow.operators import quality
 from tallyflow.presets import NATIONAL, Rules
-from tallyflow.sources.quarantine import append_rejects, read_run
+from tallyflow.sources.quarantine import append_rejects, next_run, read_run
 
 
 @dataclass
@@ -34,13 +34,15 @@ def classify_once(spark: SparkSession, records: DataFrame, rules: Rules = NATION
 
 
 def clean_and_quarantine(spark: SparkSession, records: DataFrame, clean_path: str,
-                         quarantine_path: str, run: int = 1,
+                         quarantine_path: str, run: int | None = None,
                          rules: Rules = NATIONAL) -> CleanResult:
     """Overwrite the clean table and append this run's rejects to the quarantine.
 
+    Without a number the run gets the next one that the quarantine lacks.
     The classification is kept only while the two sinks are written; the
     returned tables are read back from what was written.
     """
+    run = next_run(spark, quarantine_path) if run is None else run
     classified = classify_once(spark, records, rules)
     try:
         quality.clean_rows(classified).write.mode("overwrite").parquet(clean_path)

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from tallyflow import schemas
 from tallyflow.operators import decode, manifest, quality
 from tallyflow.presets import NATIONAL, Rules
-from tallyflow.sources.quarantine import append_rejects, read_run
+from tallyflow.sources.quarantine import append_rejects, next_run, read_run
 
 #: Order in which records compete for a key: listing, file rank, record position.
 INGEST_ORDER = ("listing_id", "manifest_pos", "record_pos")
@@ -76,13 +76,14 @@ def quarantine_rows(classified: DataFrame, formatted: DataFrame, abbrevs: DataFr
 
 
 def ingest(spark: SparkSession, listings: DataFrame, envelopes: DataFrame, abbrevs: DataFrame,
-           clean_path: str, quarantine_path: str, run: int = 1,
-           rules: Rules = NATIONAL) -> IngestResult:
+           clean_path: str, quarantine_path: str, run: int | None = None,
+           rules: Rules = NATIONAL, missing_path: str | None = None) -> IngestResult:
     """Replace the clean table and append the run's rejects to the quarantine.
 
     Fails with :class:`EmptyManifestError` before writing anything when no
     listing yields a file.  ``missing`` lists manifest files with no usable
-    fetch, for refetching.
+    fetch, for refetching; with ``missing_path`` the list is stored there.  Without
+    a number the run gets the next one that the quarantine lacks.
     """
     files, formatted = decode_documents(spark, listings, envelopes, rules)
     classified = None
@@ -90,6 +91,7 @@ def ingest(spark: SparkSession, listings: DataFrame, envelopes: DataFrame, abbre
         if files.isEmpty():
             raise EmptyManifestError(
                 "no listing named any file; refusing to replace the clean table")
+        run = next_run(spark, quarantine_path) if run is None else run
         records = decode.decoded_records(formatted, abbrevs)
         classified = classify_decoded(records, rules).persist(StorageLevel.MEMORY_AND_DISK)
         quality.clean_rows(classified).write.mode("overwrite").parquet(clean_path)
@@ -100,7 +102,11 @@ def ingest(spark: SparkSession, listings: DataFrame, envelopes: DataFrame, abbre
         formatted.unpersist()
     clean = spark.read.schema(schemas.CLEAN).parquet(clean_path)
     rejects = read_run(spark, quarantine_path, QUARANTINE_SCHEMA, run)
-    return IngestResult(clean=clean, rejects=rejects, missing=decode.missing_files(files, envelopes),
+    missing = decode.missing_files(files, envelopes)
+    if missing_path is not None:
+        missing.write.mode("overwrite").parquet(missing_path)
+        missing = spark.read.schema(missing.schema).parquet(missing_path)
+    return IngestResult(clean=clean, rejects=rejects, missing=missing,
                         manifest=files, formatted=formatted, classified=classified)
 
 

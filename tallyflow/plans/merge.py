@@ -12,7 +12,6 @@ from pyspark.sql import types as T
 from tallyflow import schemas
 from tallyflow import session as _session
 from tallyflow.operators import series
-from tallyflow.operators.joins import bounded_broadcast
 from tallyflow.sources.parquet_sink import layout_for_write, publish_partitioned
 
 KEY = ("state_code", "date")
@@ -35,26 +34,28 @@ class InsertResult:
 
 
 def insert_new_keys(spark: SparkSession, target_path: str, batch: DataFrame,
-                    schema: T.StructType = schemas.REGION_COUNTS, key=KEY) -> InsertResult:
+                    schema: T.StructType = schemas.REGION_COUNTS, key=KEY,
+                    skipped_path: str | None = None) -> InsertResult:
     """Insert the batch rows whose key is not in the target; keep the rest as is.
 
     Like a primary-key insert: an existing key keeps the target's values and
-    the batch row is reported as skipped.  New rows are appended to the target
+    the batch row is reported as skipped, in ``skipped_path`` if given.  New rows are appended to the target
     folder, so existing files are never rewritten and applying the same batch
     twice appends nothing the second time.
 
-    Only the batch's keys are broadcast (when their measured size allows) and
-    matched against the target's key columns, so the target is scanned once,
-    column-pruned, and never shuffled.
+    Only the target's key columns are read, and matched with the batch's keys.
     """
     batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     target = _read_or_empty(spark, target_path, schema)
     batch_keys = batch.select(*key).distinct()
-    existing = target.select(*key).join(bounded_broadcast(batch_keys), on=list(key), how="left_semi")
+    existing = target.select(*key).join(batch_keys, on=list(key), how="left_semi")
     _session.checkpoint_dir(spark)
     existing = existing.checkpoint(eager=True)
     new_rows = batch.join(existing, on=list(key), how="left_anti")
     skipped = batch.join(existing, on=list(key), how="left_semi")
+    if skipped_path is not None:
+        skipped.write.mode("overwrite").parquet(skipped_path)
+        skipped = spark.read.schema(schema).parquet(skipped_path)
     new_rows.write.mode("append").parquet(target_path)
     return InsertResult(table=spark.read.schema(schema).parquet(target_path), skipped=skipped)
 
@@ -81,16 +82,22 @@ def month_filter(months: DataFrame) -> F.Column:
 
 @dataclass
 class LateMergeResult:
+    """``affected_months`` are those whose totals the late rows can change.  They follow
+    from the late rows and the table alone, so they are the same when a merge is repeated;
+    ``rewritten_months`` are the ones among them that were not up to date yet."""
+
     table: DataFrame
     rewritten_months: DataFrame
+    affected_months: DataFrame
 
 
 def merge_late_rows(spark: SparkSession, location: str, late: DataFrame) -> LateMergeResult:
     """Bring a published enriched table up to date with late or corrected rows.
 
-    A late row replaces any row with its key.  Only regions with late rows are
-    recomputed: their published rows (found by a semi-join on the broadcast
-    region codes) and the late rows go through the same delta window as a full
+    A late row replaces any row with its key.  Of several late rows with one key the
+    one with the largest ``(positive, cured, death, state)`` counts, nulls smallest.  Only regions with late rows are
+    recomputed: their published rows (found by a semi-join on the region
+    codes) and the late rows go through the same delta window as a full
     rebuild.  Recomputed rows that differ from what is published determine the
     affected months - a late row changes its own delta and that of its region's
     next date, which may lie in another month.  Those month partitions are
@@ -101,8 +108,10 @@ def merge_late_rows(spark: SparkSession, location: str, late: DataFrame) -> Late
     """
     late = late.select(*[F.col(c) for c in COUNT_COLUMNS]).withColumn(
         "state_code", F.col("state_code").cast("long"))
+    late = late.groupBy(*KEY).agg(F.max(F.struct("positive", "cured", "death", "state")).alias("r")).select(
+        *KEY, "r.state", "r.cured", "r.death", "r.positive")
     published = _read_or_empty(spark, location, schemas.ENRICHED)
-    codes = bounded_broadcast(late.select("state_code").distinct())
+    codes = late.select("state_code").distinct()
     old = published.join(codes, on="state_code", how="left_semi")
     kept_old = old.select(*COUNT_COLUMNS).join(late.select(*KEY), on=list(KEY), how="left_anti")
     recomputed = series.enrich(kept_old.unionByName(late))
@@ -116,6 +125,11 @@ def merge_late_rows(spark: SparkSession, location: str, late: DataFrame) -> Late
         F.col("n.year").alias("year"), F.col("n.month").alias("month")).distinct()
     _session.checkpoint_dir(spark)
     changed_months = changed_months.checkpoint(eager=True)
+    # A late row sets its own change and that of its region's next row.
+    marked = recomputed.join(late.select(*KEY, F.lit(True).alias("_late")), on=list(KEY), how="left")
+    touched = F.col("_late") | F.lag("_late").over(series.by_region())
+    affected = (marked.select("year", "month", touched.alias("_touched")).where("_touched")
+                .select("year", "month").distinct().checkpoint(eager=True))
     in_months = month_filter(changed_months)
 
     untouched = published.where(in_months).join(codes, on="state_code", how="left_anti")
@@ -126,7 +140,7 @@ def merge_late_rows(spark: SparkSession, location: str, late: DataFrame) -> Late
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year", "month").parquet(location))
     return LateMergeResult(table=spark.read.schema(schemas.ENRICHED).parquet(location),
-                           rewritten_months=changed_months)
+                           rewritten_months=changed_months, affected_months=affected)
 
 
 def publish_initial(spark: SparkSession, counts: DataFrame, location: str) -> None:

@@ -29,13 +29,15 @@ def full_refresh(spark: SparkSession, listings: DataFrame, envelopes: DataFrame,
 
     ``base/clean`` is replaced, ``base/quarantine`` appended to,
     ``base/enriched`` overwritten (partitioned by year and month),
+    ``base/monthly`` and ``base/missing`` hold the monthly report and the files to refetch,
     ``base/exports`` holds the ranking exports, and ``database.table`` is
     registered over the enriched files before ranking.
     """
     ingested = ingest_plan.ingest(spark, listings, envelopes, abbrevs, f"{base}/clean",
-                                  f"{base}/quarantine", rules=rules)
+                                  f"{base}/quarantine", rules=rules, missing_path=f"{base}/missing")
     counts = ingested.clean.withColumn("state_code", F.col("state_code").cast("long"))
-    enriched = enrich_and_publish(spark, counts, f"{base}/enriched", rules)
+    enriched = enrich_and_publish(spark, counts, f"{base}/enriched", rules,
+                                  monthly_path=f"{base}/monthly")
     rankings = report_plan.ranking_reports(spark, f"{base}/enriched", database, table,
                                            export_dir=f"{base}/exports", rules=rules)
     return RefreshResult(clean=ingested.clean, enriched=enriched.enriched,

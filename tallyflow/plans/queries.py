@@ -25,7 +25,7 @@ from tallyflow.presets import NATIONAL
 from tallyflow.sources import catalog, jdbc, tables
 from tallyflow.sources.csv_export import export_csv, read_csv_text
 from tallyflow.sources.parquet_sink import publish_partitioned, read_partitioned
-from tallyflow.sources.quarantine import append_rejects, read_rejects
+from tallyflow.sources.quarantine import append_rejects, read_rejects, read_run
 
 
 def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,9 +35,11 @@ def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- enrich and reports
 
 def enrich_counts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the enriched table and return it as read back from the files."""
-    location = _session.fresh_location(spark, "enriched")
-    result = enrich_and_publish(spark, tables.region_counts(spark, tables_dir), location)
+    """Publish the enriched table and the monthly report, and return the table as read
+    back from its files."""
+    base = _session.fresh_location(spark, "enrich")
+    result = enrich_and_publish(spark, tables.region_counts(spark, tables_dir), f"{base}/enriched",
+                                monthly_path=f"{base}/monthly")
     return result.enriched
 
 
@@ -303,8 +305,9 @@ def malformed_document_quarantine(spark: SparkSession, tables_dir: str) -> DataF
     """Append unreadable manifest files to a quarantine and return them."""
     _, formatted = _formatted(spark, tables_dir)
     rows = decode.malformed(formatted)
-    append_rejects(rows, _session.fresh_location(spark, "document-quarantine"), run=1)
-    return rows
+    location = _session.fresh_location(spark, "document-quarantine")
+    append_rejects(rows, location, run=1)
+    return read_run(spark, location, rows.schema, run=1)
 
 
 def missing_snapshot_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,7 +332,7 @@ def ingest_snapshot_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = _session.fresh_location(spark, "ingest")
     result = ingest_plan.ingest(spark, _listings(spark, tables_dir), _envelopes(spark, tables_dir),
                                 tables.region_abbrevs(spark, tables_dir), f"{base}/clean",
-                                f"{base}/quarantine")
+                                f"{base}/quarantine", missing_path=f"{base}/missing")
     return result.clean
 
 
@@ -387,8 +390,7 @@ def jdbc_load_clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     url, props = _jdbc_target(spark)
     table = "CLEAN_COUNTS"
-    classified = cleaning.classify_once(spark, _records(spark, tables_dir))
-    clean = quality.clean_rows(classified)
+    clean = quality.clean_rows(quality.classify(_records(spark, tables_dir), NATIONAL))
     jdbc.overwrite_table(clean, url, table, props, column_types="state VARCHAR(255)")
     return jdbc.scan_table(spark, url, table, props, partition_column="state_code")
 
@@ -406,10 +408,15 @@ def _jdbc_target(spark: SparkSession):
 
 
 def clean_table_merge_into(spark: SparkSession, tables_dir: str, target_path: str) -> DataFrame:
-    """Insert the newly cleaned records into the history stored at ``target_path``."""
+    """Insert the newly cleaned records into the history stored at ``target_path``; those
+    whose key it has are listed beside it, in ``<target_path>-skipped``."""
     classified = cleaning.classify_once(spark, _records(spark, tables_dir))
-    batch = quality.clean_rows(classified)
-    return merge.insert_new_keys(spark, target_path, batch).table
+    try:
+        batch = quality.clean_rows(classified)
+        return merge.insert_new_keys(spark, target_path, batch,
+                                     skipped_path=f"{target_path.rstrip('/')}-skipped").table
+    finally:
+        classified.unpersist()
 
 
 # ---------------------------------------------------------------- analytics

@@ -25,6 +25,20 @@ def register_partitioned_table(spark: SparkSession, table: str, columns_ddl: str
         f"PARTITIONED BY ({parts}) LOCATION '{location_sql}'")
 
 
+class OtherLocationError(RuntimeError):
+    """The table exists already, over other files."""
+
+
+def _check_location(spark: SparkSession, table: str, location: str) -> None:
+    """Raise if the table lies elsewhere, so that other data is never read silently."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}")
+    found = described.where("col_name = 'Location'").first()["data_type"]
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    plain = [path(p).toUri().getPath().rstrip("/") for p in (found, location)]
+    if plain[0] != plain[1]:
+        raise OtherLocationError(f"{table} lies at {found}, not at {location}")
+
+
 def recover_partitions(spark: SparkSession, table: str) -> None:
     """Add every partition folder found under the table's location to the catalog,
     then drop cached file listings so the next read sees the current files."""
@@ -40,5 +54,6 @@ def register_and_recover(spark: SparkSession, database: str, table: str, columns
     ensure_database(spark, database)
     qualified = f"{database}.{table}"
     register_partitioned_table(spark, qualified, columns_ddl, location, partition_by)
+    _check_location(spark, qualified, location)
     recover_partitions(spark, qualified)
     return spark.table(qualified)

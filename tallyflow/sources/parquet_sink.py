@@ -25,6 +25,7 @@ def publish_partitioned(df: DataFrame, path: str, partition_by=("year", "month")
     """Replace everything at ``path`` with ``df``, partitioned into folders."""
     (layout_for_write(df, partition_by, cluster_by).write.mode("overwrite")
      .option("compression", compression)
+     .option("partitionOverwriteMode", "static")
      .option("maxRecordsPerFile", max_records_per_file)
      .partitionBy(*partition_by)
      .parquet(path))

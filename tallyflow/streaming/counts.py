@@ -5,8 +5,9 @@ Daily rows may arrive in any order.  Each micro-batch is merged with
 batch touches and rewrites only the month partitions whose rows changed - a row
 older than ones already seen changes its own delta and its successor's.  The
 merge is an upsert by key, so a batch replayed after a failure changes nothing
-the second time.  The monthly totals table is partitioned by month and only
-the rewritten months are re-summed, reading just those partitions.
+the second time.  The monthly totals table is partitioned by month and only the
+months that a batch's rows can affect are re-summed, reading just those partitions;
+a replay re-sums the same ones, even if the merge had finished before the stop.
 """
 
 from __future__ import annotations
@@ -55,7 +56,7 @@ def run_monthly_stream(spark: SparkSession, source_dir: str, enriched_location:
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         result = merge.merge_late_rows(session, enriched_location, batch)
-        refresh_monthly(session, enriched_location, monthly_location, result.rewritten_months,
+        refresh_monthly(session, enriched_location, monthly_location, result.affected_months,
                         rules)
 
     query = (_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(apply)

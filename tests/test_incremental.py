@@ -1,11 +1,13 @@
+import datetime
 import os
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyflow.operators import manifest, quality, series
-from tallyflow.plans import incremental, ingest, merge
+from tallyflow import schemas
+from tallyflow.operators import decode, manifest, quality, reports, series
+from tallyflow.plans import incremental, ingest, merge, pipeline
 from tallyflow.sources import tables
 from tallyflow.streaming import counts, records
 from tallyflow.streaming import ingest as ingest_stream
@@ -159,7 +161,6 @@ def test_ingest_quarantine_holds_documents_and_unknown_abbreviations(spark, tabl
     files, formatted = ingest.decode_documents(spark, tables.feed_listings(spark, odd),
                                                tables.snapshot_envelopes(spark, odd),
                                                materialize=False)
-    from tallyflow.operators import decode
     malformed = decode.malformed(formatted).count()
     unknown = decode.legacy_records(formatted, tables.region_abbrevs(spark, odd)).where(
         F.col("reason").isNotNull()).count()
@@ -173,7 +174,6 @@ def test_ingest_quarantine_holds_documents_and_unknown_abbreviations(spark, tabl
 
 
 def test_monthly_stream_restarts_and_matches_report(spark, sf, tmp_path):
-    from tallyflow.operators import reports
     rows = tables.region_counts(spark, sf)
     landing = str(tmp_path / "landing")
     late = (F.col("date") < F.lit("2021-01-01").cast("date")).cast("int")
@@ -184,3 +184,49 @@ def test_monthly_stream_restarts_and_matches_report(spark, sf, tmp_path):
     _split_append(keyed.where("_h = 1").drop("_h"), "state_code", landing, 2)
     out = counts.run_monthly_stream(spark, landing, *paths)
     assert rows_of(out) == rows_of(reports.monthly_report(series.enrich(rows)))
+
+
+def test_monthly_totals_survive_a_stop_between_merge_and_refresh(spark, sf, tmp_path):
+    rows = tables.region_counts(spark, sf)
+    enriched, monthly = str(tmp_path / "enriched"), str(tmp_path / "monthly")
+    late = F.col("date") >= F.lit("2022-01-01").cast("date")
+    merge.publish_initial(spark, rows.where(~late), enriched)
+    merge.merge_late_rows(spark, enriched, rows.where(late))  # the stop comes here
+    again = merge.merge_late_rows(spark, enriched, rows.where(late))
+    assert again.rewritten_months.count() == 0
+    counts.refresh_monthly(spark, enriched, monthly, again.affected_months)
+    want = reports.monthly_report(series.enrich(rows)).where("year = '2022'")
+    got = spark.read.schema(schemas.MONTHLY).parquet(monthly).where("year = '2022'")
+    assert rows_of(got.select(want.columns)) == rows_of(want)
+
+
+def test_two_versions_of_a_key_in_one_late_batch_leave_one_row(spark, tmp_path):
+    kind = "state_code long, date date, state string, cured int, death int, positive int"
+    day, location = datetime.date(2022, 1, 2), str(tmp_path / "enriched")
+    merge.publish_initial(spark, spark.createDataFrame([(1, day, "a", 0, 0, 5)], kind), location)
+    late = [(1, datetime.date(2022, 1, 3), "a", 0, 0, n) for n in (7, 9, 8)]
+    result = merge.merge_late_rows(spark, location, spark.createDataFrame(late, kind))
+    assert sorted((r["date"].day, r["positive"], r["newly_active"]) for r in result.table.collect()) == \
+        [(2, 5, 5), (3, 9, 4)]
+
+
+def test_each_refresh_keeps_its_rejects_and_writes_its_reports(spark, sf, tmp_path):
+    base = str(tmp_path / "base")
+    sources = (tables.feed_listings(spark, sf), tables.snapshot_envelopes(spark, sf), tables.region_abbrevs(spark, sf))
+    for _ in range(2):
+        result = pipeline.full_refresh(spark, *sources, base, "tallyflow_test", "refreshed")
+    runs = {r["run"]: r["count"] for r in spark.read.parquet(f"{base}/quarantine").groupBy("run").count().collect()}
+    assert set(runs) == {1, 2} and runs[1] == runs[2]
+    assert rows_of(result.monthly) == rows_of(reports.monthly_report(result.enriched))
+    stored = spark.read.parquet(f"{base}/missing")
+    assert rows_of(stored) == rows_of(decode.missing_files(manifest.resolve(sources[0]), sources[1]))
+
+
+def test_skipped_batch_rows_are_reported(spark, tmp_path):
+    kind = "state_code long, date date, state string, cured int, death int, positive int"
+    day, target = datetime.date(2022, 1, 2), str(tmp_path / "history")
+    spark.createDataFrame([(1, day, "old", 0, 0, 5)], kind).write.parquet(target)
+    batch = spark.createDataFrame([(1, day, "new", 0, 0, 6), (2, day, "new", 0, 0, 7)], kind)
+    result = merge.insert_new_keys(spark, target, batch, skipped_path=str(tmp_path / "skipped"))
+    assert sorted(r["state"] for r in result.table.collect()) == ["new", "old"]
+    assert [(r["state_code"], r["positive"]) for r in spark.read.parquet(str(tmp_path / "skipped")).collect()] == [(1, 6)]

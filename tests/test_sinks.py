@@ -1,4 +1,5 @@
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +7,8 @@ from pyspark.sql import functions as F
 from tallyflow import schemas
 from tallyflow.operators import series
 from tallyflow.plans import queries, queries_sql, records_sql
-from tallyflow.sources import jdbc, tables
+from tallyflow.sources import catalog, jdbc, tables
+from tallyflow.sources.csv_export import export_csv, read_csv_text
 from tallyflow.sources.parquet_sink import publish_partitioned, read_partitioned
 from tests.helpers import assert_same_rows, rows_of
 
@@ -92,7 +94,6 @@ def test_jdbc_load_refuses_empty_batch(spark, sf):
 
 def test_ranking_exports_read_back_as_the_same_rows(spark, sf, tmp_path):
     from tallyflow.plans import report
-    from tallyflow.sources.csv_export import read_csv_text
     location = str(tmp_path / "enriched")
     publish_partitioned(series.enrich(tables.region_counts(spark, sf)), location)
     exports = str(tmp_path / "exports")
@@ -104,3 +105,34 @@ def test_ranking_exports_read_back_as_the_same_rows(spark, sf, tmp_path):
                             F.col("total").cast("long"), F.col("rank").cast("int"))
         want = rankings.where(F.col("measure") == label).select(*cols)
         assert rows_of(typed) == rows_of(want)
+
+
+def test_csv_cells_read_back_exactly(spark, tmp_path):
+    cells = [" padded ", "", None, "two\nlines", 'a "quoted" word', "comma, here", "\\", "end\\"]
+    table = spark.createDataFrame(list(enumerate(cells)), "n int, cell string")
+    export_csv(table, str(tmp_path / "csv"))
+    back = read_csv_text(spark, str(tmp_path / "csv"), table.columns)
+    assert {int(r["n"]): r["cell"] for r in back.collect()} == dict(enumerate(cells))
+
+
+def test_publish_replaces_everything_in_sessions_set_to_dynamic_overwrite(spark, sf, tmp_path):
+    enriched = series.enrich(tables.region_counts(spark, sf))
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        publish_partitioned(enriched, str(tmp_path))
+        publish_partitioned(enriched.where("year = '2021'"), str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert {r["year"] for r in read_partitioned(spark, str(tmp_path), schemas.ENRICHED).select("year").distinct().collect()} == {"2021"}
+
+
+def test_a_table_over_other_files_is_not_read(spark, sf, tmp_path):
+    enriched = series.enrich(tables.region_counts(spark, sf))
+    table = f"moved_{uuid.uuid4().hex[:8]}"
+    for name in ("one", "two"):
+        publish_partitioned(enriched, str(tmp_path / name))
+    args = ("tallyflow_test", table, schemas.ENRICHED_DDL)
+    first = catalog.register_and_recover(spark, *args, str(tmp_path / "one"))
+    assert catalog.register_and_recover(spark, *args, str(tmp_path / "one")).count() == first.count()
+    with pytest.raises(catalog.OtherLocationError):
+        catalog.register_and_recover(spark, *args, str(tmp_path / "two"))

@@ -184,3 +184,16 @@ def test_empty_manifest_fails_before_overwriting(spark, tables_root, tmp_path):
         ingest.ingest(spark, empty, tables.snapshot_envelopes(spark, sf),
                       tables.region_abbrevs(spark, sf), clean, str(tmp_path / "q"))
     assert spark.read.parquet(clean).count() == 1
+
+
+def test_documents_must_be_arrays_of_objects(spark):
+    texts = {'[{"state_code": "1"}]': "current", "[]": "empty", '[{"state_code": "1"}, null]': "malformed",
+             "[null]": "malformed", "[{'state_code': '1'}]": "malformed", "[1]": "malformed"}
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r["text"]: r["format"] for r in decode.with_format(docs).collect()} == texts
+
+
+def test_a_change_beyond_the_counter_type_is_null(spark):
+    rows = [(1, datetime.date(2022, 1, d), "a", 0, 0, p) for d, p in ((1, -2_000_000_000), (2, 2_000_000_000))]
+    counts = spark.createDataFrame(rows, "state_code long, date date, state string, cured int, death int, positive int")
+    assert [r["newly_active"] for r in series.enrich(counts).orderBy("date").collect()] == [-2_000_000_000, None]
