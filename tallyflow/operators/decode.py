@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyflow.operators.joins import bounded_broadcast
 from tallyflow.operators.partitioning import spread_thin_input
 
 _S = T.StringType()
@@ -53,13 +52,13 @@ def manifest_documents(manifest: DataFrame, envelopes: DataFrame) -> DataFrame:
     """Manifest rows that have a usable fetch, with that fetch's document text.
 
     Adds ``fetch_id`` and ``text`` (the document's lines joined with no
-    separator).  The manifest-to-fetch map is small next to the payloads; it is
-    broadcast when its measured size allows, so payloads are not shuffled at all.
+    separator).  Adaptive execution broadcasts the manifest-to-fetch map where it
+    turns out small, so payloads are then not shuffled.
     """
     chosen = manifest.join(latest_fetch_per_path(envelopes), on=["listing_id", "path"])
     texts = spread_thin_input(usable(envelopes), "fetch_id").select(
         "fetch_id", F.array_join("payload.blob.rawLines", "").alias("text"))
-    return texts.join(bounded_broadcast(chosen), on="fetch_id")
+    return texts.join(chosen, on="fetch_id")
 
 
 def _first_char(text: Column) -> Column:
@@ -121,7 +120,7 @@ def legacy_records(formatted: DataFrame, abbrevs: DataFrame,
                        F.col("r.value.confirmed").alias("positive"))
     lookup = abbrevs.select("abbr", F.col("region_code").alias("state_code"),
                             F.col("region_name").alias("state_name"))
-    joined = flat.join(bounded_broadcast(lookup), on="abbr", how="left")
+    joined = flat.join(lookup, on="abbr", how="left")
     return joined.withColumn(
         "reason", F.when(F.col("state_code").isNull(), F.lit("unknown_abbreviation")))
 
@@ -187,7 +186,7 @@ def refetch_changes(envelopes: DataFrame) -> DataFrame:
         pairs.select("listing_id", "path", F.col("latest_id").alias("fetch_id"),
                      F.lit("latest").alias("side")))
     texts = good.select("fetch_id", F.array_join("payload.blob.rawLines", "").alias("text"))
-    docs = with_format(texts.join(bounded_broadcast(sides), on="fetch_id"))
+    docs = with_format(texts.join(sides, on="fetch_id"))
     valid = docs.where(F.col("format").isin("current", "empty"))
     both = valid.groupBy("listing_id", "path").agg(F.count(F.lit(1)).alias("_sides")).where(
         F.col("_sides") == 2).select("listing_id", "path")

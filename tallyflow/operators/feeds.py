@@ -8,23 +8,36 @@ from pyspark.sql import functions as F
 from tallyflow.functions.fixes import fixed_code, is_sentinel_code
 from tallyflow.functions.parsing import parse_date_key, strict_int
 from tallyflow.functions.text import feed_of_source, month_of_key
+from tallyflow.operators import quality
 from tallyflow.operators.quality import validate_types
 from tallyflow.presets import NATIONAL, Rules
 
 
-def outcome_summary(classified: DataFrame) -> DataFrame:
-    """Records per feed, month of the date key and outcome."""
-    month = F.when(F.col("outcome") != "invalid_date", month_of_key("date_key"))
-    keyed = classified.select(feed_of_source("source").alias("feed"), month.alias("month"), "outcome")
-    return keyed.groupBy("feed", "month", "outcome").agg(F.count(F.lit(1)).alias("records"))
+def outcome_summary(records: DataFrame, rules: Rules = NATIONAL) -> DataFrame:
+    """Records per feed, month of the date key and outcome.
+
+    Each key has one clean record, its first valid one; the feed's and month's other
+    valid records are duplicates, so counts suffice and no record meets its winner.
+    """
+    feed, month = feed_of_source("source").alias("feed"), month_of_key("date_key")
+    ruled = quality.apply_row_rules(records, rules)
+    month = F.when(F.coalesce("reason", F.lit("")) != "invalid_date", month).alias("month")
+    every = ruled.select(feed, month, F.coalesce("reason", F.lit("duplicate_key")).alias("outcome"), F.lit(1).alias("n"))
+    first = quality.winners(records, ("source", "date_key"), rules).select(feed, month_of_key("date_key").alias("month"))
+    moved = first.select("feed", "month", F.inline(F.array(
+        F.struct(F.lit("clean").alias("outcome"), F.lit(1).alias("n")),
+        F.struct(F.lit("duplicate_key").alias("outcome"), F.lit(-1).alias("n")))))
+    return (every.union(moved).groupBy("feed", "month", "outcome").agg(F.sum("n").alias("records"))
+            .where("records > 0"))
 
 
-def file_reject_rates(classified: DataFrame) -> DataFrame:
+def file_reject_rates(records: DataFrame, rules: Rules = NATIONAL) -> DataFrame:
     """Per landed file: records, clean records and rejected records."""
-    agg = classified.groupBy("source_seq").agg(
+    every = records.select("source_seq", "source", "date_key", F.lit(0).alias("clean"))
+    first = quality.winners(records, ("source_seq", "source", "date_key"), rules).withColumn("clean", F.lit(1))
+    agg = every.union(first).groupBy("source_seq").agg(
         F.first("source").alias("source"), F.first("date_key").alias("date_key"),
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("outcome") == "clean", 1)).alias("clean"))
+        F.count(F.when(F.col("clean") == 0, 1)).alias("records"), F.sum("clean").alias("clean"))
     return agg.select("source_seq", "source", "date_key", "records", "clean",
                       (F.col("records") - F.col("clean")).alias("rejected"))
 

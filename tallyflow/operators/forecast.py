@@ -8,7 +8,8 @@ aggregates, one pass, partial aggregation) fit rate against day number; the
 level is the fitted rate on the latest day.  The forecast for ``h`` days ahead
 is ``level + slope * (phi + phi^2 + ... + phi^h)``, floored at 0 - the damping
 keeps a recent trend from running away over the horizon.  With fewer than two
-points in the window the forecast is the window's mean rate.
+points in the window the forecast is the window's mean rate; a region without any
+rate, such as one with a single report, is expected to have no new cases.
 """
 
 from __future__ import annotations
@@ -39,6 +40,9 @@ def forecast_new_cases(enriched: DataFrame, horizon: int = 14, window_days: int
         F.regr_intercept("rate", "day").alias("intercept"),
         F.avg("rate").alias("mean_rate"),
         F.count(F.lit(1)).alias("points"))
+    regions = enriched.groupBy("state_code").agg(F.max(F.unix_date("date")).alias("_latest"))
+    fit = regions.join(fit, "state_code", "left").withColumns({
+        "last_day": F.coalesce("last_day", "_latest"), "mean_rate": F.coalesce("mean_rate", F.lit(0.0))})
     level = F.when(F.col("slope").isNotNull(),
                    F.col("intercept") + F.col("slope") * F.col("last_day")).otherwise(F.col("mean_rate"))
     slope = F.coalesce(F.col("slope"), F.lit(0.0))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.operators.joins import bounded_broadcast
 
 #: Most national names the suggestion lookup holds in each task.
 MAX_NATIONAL_NAMES = 100_000
@@ -29,7 +28,7 @@ def suggest_fixes(records: DataFrame, abbrevs: DataFrame, max_distance: int = 2)
     raw = (records.select(F.col("state_name").alias("raw_name"))
            .where(F.col("raw_name").isNotNull() & (F.col("raw_name") != ""))
            .distinct()
-           .join(bounded_broadcast(national), F.col("raw_name") == F.col("region_name"), "left_anti"))
+           .join(national, F.col("raw_name") == F.col("region_name"), "left_anti"))
     lookup = national.agg(F.sort_array(F.collect_list("region_name")).alias("names"))
     size = lookup.select(F.size("names")).first()[0]
     if size > MAX_NATIONAL_NAMES:

@@ -209,27 +209,37 @@ def duplicate_pairs(classified: DataFrame) -> DataFrame:
                        "kept_record_id", "kept_source_seq", "kept_record_pos")
 
 
-def competing(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("outcome").isin("clean", "duplicate_key"))
+def valid_rows(records: DataFrame, rules: Rules = NATIONAL,
+               order: Sequence[str] = ("source_seq", "record_pos")) -> DataFrame:
+    """Records that compete for their key, with ``place``: the smallest one of a key wins."""
+    hashed = records.withColumn("_row", F.xxhash64(*records.columns))
+    ruled = apply_row_rules(hashed, rules).where(F.col("reason").isNull())
+    return ruled.withColumn("place", F.struct(*order, "_row"))
 
 
-def key_conflicts(classified: DataFrame) -> DataFrame:
+def winners(records: DataFrame, columns: Sequence[str], rules: Rules = NATIONAL) -> DataFrame:
+    """These columns of the first valid record of each key."""
+    return valid_rows(records, rules).groupBy("fixed_code", "date").agg(
+        F.min_by(F.struct(*columns), "place").alias("r")).select("r.*")
+
+
+def key_conflicts(records: DataFrame, rules: Rules = NATIONAL) -> DataFrame:
     """Keys reported more than once with different counter values."""
-    rows = competing(classified)
+    rows = valid_rows(records, rules)
     triple = F.struct("cured_value", "death_value", "positive_value")
     agg = rows.groupBy(F.col("fixed_code").alias("state_code"), "date").agg(
         F.count(F.lit(1)).alias("records"),
         F.countDistinct(triple).alias("versions"),
         F.min("positive_value").alias("min_positive"),
         F.max("positive_value").alias("max_positive"),
-        F.max(F.when(F.col("outcome") == "clean", F.col("positive_value"))).alias("kept_positive"))
+        F.min_by("positive_value", "place").alias("kept_positive"))
     return agg.where(F.col("versions") > 1)
 
 
-def code_collisions(classified: DataFrame) -> DataFrame:
+def code_collisions(records: DataFrame, rules: Rules = NATIONAL) -> DataFrame:
     """Keys reached from two or more distinct raw code texts."""
-    rows = competing(classified).select(F.col("fixed_code").alias("code"), "date",
-                                        F.col("state_code").alias("raw_code"))
+    rows = valid_rows(records, rules).select(F.col("fixed_code").alias("code"), "date",
+                                             F.col("state_code").alias("raw_code"))
     agg = rows.groupBy(F.col("code").alias("state_code"), "date").agg(
         F.sort_array(F.collect_set("raw_code")).alias("raw_codes"),
         F.count(F.lit(1)).alias("records"))

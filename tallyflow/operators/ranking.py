@@ -14,45 +14,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyflow.operators.joins import bounded_broadcast
-
-
-#: Up to this many distinct values in all, each group is ranked by one task.
-SINGLE_TASK_VALUES = 1_000_000
 
 
 def dense_rank_desc(df: DataFrame, group: str, value: str, rank_col: str = "rank",
-                    buckets: int | None = None, accuracy: int = 10_000) -> DataFrame:
+                    buckets: int = 1, accuracy: int = 10_000) -> DataFrame:
     """Add the dense rank of ``value`` within ``group``, largest first.
 
-    Rows with a null value get a null rank.  ``buckets`` defaults to one when
-    there are at most :data:`SINGLE_TASK_VALUES` distinct values (a plain
-    window is cheapest then) and to the session's shuffle partition count
-    beyond.
+    Rows with a null value get a null rank.  One bucket is a plain window, which reads
+    its input once; ask for more when a group has too many rows for one task.
     """
+    if buckets <= 1:
+        order = Window.partitionBy(group).orderBy(F.col(value).desc_nulls_last())
+        return df.withColumn(rank_col, F.when(F.col(value).isNotNull(), F.dense_rank().over(order)).cast("int"))
     values = df.select(group, value).where(F.col(value).isNotNull()).distinct()
-    if buckets is None:
-        # Few distinct values fit one task per group; a bounded count decides.
-        small = values.limit(SINGLE_TASK_VALUES + 1).count() <= SINGLE_TASK_VALUES
-        buckets = 1 if small else int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    buckets = max(1, buckets)
-    if buckets > 1:
-        cuts = [i / buckets for i in range(1, buckets)]
-        bounds = values.groupBy(group).agg(
-            F.percentile_approx(value, cuts, accuracy).alias("_bounds"))
-        with_bounds = values.join(bounded_broadcast(bounds), on=group)
-        bucketed = with_bounds.select(
-            group, value,
-            F.size(F.filter("_bounds", lambda b: b > F.col(value))).alias("_bucket"))
-    else:
-        bucketed = values.withColumn("_bucket", F.lit(0))
+    cuts = [i / buckets for i in range(1, buckets)]
+    bounds = values.groupBy(group).agg(F.percentile_approx(value, cuts, accuracy).alias("_bounds"))
+    bucketed = values.join(bounds, on=group).select(
+        group, value, F.size(F.filter("_bounds", lambda b: b > F.col(value))).alias("_bucket"))
     local_w = Window.partitionBy(group, "_bucket").orderBy(F.col(value).desc())
     local = bucketed.withColumn("_local", F.row_number().over(local_w))
     sizes = bucketed.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = (Window.partitionBy(group).orderBy("_bucket")
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    ranked = local.join(bounded_broadcast(offsets.select(group, "_bucket", "_offset")),
+    ranked = local.join(offsets.select(group, "_bucket", "_offset"),
                         on=[group, "_bucket"]).select(
         group, value, (F.col("_offset") + F.col("_local")).cast("int").alias(rank_col))
     return df.join(ranked, on=[group, value], how="left")

@@ -142,16 +142,16 @@ def all_rankings(enriched: DataFrame, rules: Rules = NATIONAL) -> DataFrame:
     return ranked.where(F.col("rank") <= rules.top_n)
 
 
-def year_over_year_rank_change(enriched: DataFrame, rules: Rules = NATIONAL) -> DataFrame:
+def year_over_year_rank_change(enriched: DataFrame, rules: Rules = NATIONAL,
+                               buckets: int = 1) -> DataFrame:
     """Each group's dense case rank per year and its move since the previous year.
 
-    The full ranking (no top-N cut) uses the bucketed dense rank, so a year's
-    groups are ranked by many tasks; the previous year's rank is a ``lag`` over
-    the group's own few yearly rows, not a self-join.
+    With more than one of ``buckets`` a year's groups are ranked by so many tasks; the
+    previous year's rank is a ``lag`` over the group's own few yearly rows, not a self-join.
     """
     totals = yearly_state_totals(enriched, rules).where(F.col("total_positive").isNotNull())
     ranked = dense_rank_desc(totals.select("year", "state", "state_code", "total_positive"),
-                             "year", "total_positive")
+                             "year", "total_positive", buckets=buckets)
     w = Window.partitionBy("state", "state_code").orderBy("year")
     prev_year = F.lag("year").over(w)
     prev_rank = F.when(prev_year.cast("int") == F.col("year").cast("int") - 1,

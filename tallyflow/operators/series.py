@@ -10,7 +10,7 @@ several of them can share that partitioning when chained.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.text import month_text, year_text
@@ -168,13 +168,17 @@ def rises_after_first(enriched: DataFrame) -> DataFrame:
     return marked.where((F.col("_n") > 1) & F.col("newly_active").isNotNull()).drop("_n")
 
 
+def counter_issue() -> Column:
+    """The first reason why a row's counters cannot be right, or null."""
+    c, d, p = F.col("cured"), F.col("death"), F.col("positive")
+    return (F.when(c.isNull() | d.isNull() | p.isNull(), F.lit("null_counter"))
+            .when((c < 0) | (d < 0) | (p < 0), F.lit("negative_counter"))
+            .when(c.cast("long") + d.cast("long") > p.cast("long"), F.lit("exceeds_positive")))
+
+
 def counter_issues(counts: DataFrame) -> DataFrame:
     """Rows whose counters cannot be right, with the first issue found."""
-    c, d, p = F.col("cured"), F.col("death"), F.col("positive")
-    issue = (F.when(c.isNull() | d.isNull() | p.isNull(), F.lit("null_counter"))
-             .when((c < 0) | (d < 0) | (p < 0), F.lit("negative_counter"))
-             .when(c.cast("long") + d.cast("long") > p.cast("long"), F.lit("exceeds_positive")))
-    return (counts.select("state_code", "date", "cured", "death", "positive", issue.alias("issue"))
+    return (counts.select("state_code", "date", "cured", "death", "positive", counter_issue().alias("issue"))
             .where(F.col("issue").isNotNull()))
 
 

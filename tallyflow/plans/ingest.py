@@ -10,6 +10,7 @@ block recomputes to the same rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -21,6 +22,7 @@ from tallyflow import schemas
 from tallyflow.operators import decode, manifest, quality
 from tallyflow.presets import NATIONAL, Rules
 from tallyflow.sources.quarantine import append_rejects, next_run, read_run
+from tallyflow.sources.snapshot_files import read_snapshot_files
 
 #: Order in which records compete for a key: listing, file rank, record position.
 INGEST_ORDER = ("listing_id", "manifest_pos", "record_pos")
@@ -39,8 +41,6 @@ class IngestResult:
     rejects: DataFrame
     missing: DataFrame
     manifest: DataFrame
-    formatted: DataFrame
-    classified: DataFrame
 
 
 def decode_documents(spark: SparkSession, listings: DataFrame, envelopes: DataFrame,
@@ -86,11 +86,25 @@ def ingest(spark: SparkSession, listings: DataFrame, envelopes: DataFrame, abbre
     a number the run gets the next one that the quarantine lacks.
     """
     files, formatted = decode_documents(spark, listings, envelopes, rules)
+    clean, rejects = load_documents(spark, formatted, abbrevs, clean_path, quarantine_path, run, rules,
+                                    found=lambda: not files.isEmpty())
+    missing = decode.missing_files(files, envelopes)
+    if missing_path is not None:
+        missing.write.mode("overwrite").parquet(missing_path)
+        missing = spark.read.schema(missing.schema).parquet(missing_path)
+    return IngestResult(clean=clean, rejects=rejects, missing=missing,
+                        manifest=files)
+
+
+def load_documents(spark: SparkSession, formatted: DataFrame, abbrevs: DataFrame, clean_path: str,
+                   quarantine_path: str, run: int | None = None, rules: Rules = NATIONAL,
+                   found: Callable[[], bool] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Replace the clean table by the records of persisted, formatted documents and append
+    their rejects; returns both as read back.  ``found`` tells whether there is any file."""
     classified = None
     try:
-        if files.isEmpty():
-            raise EmptyManifestError(
-                "no listing named any file; refusing to replace the clean table")
+        if not (found() if found else not formatted.isEmpty()):
+            raise EmptyManifestError("there is no file to load; refusing to replace the clean table")
         run = next_run(spark, quarantine_path) if run is None else run
         records = decode.decoded_records(formatted, abbrevs)
         classified = classify_decoded(records, rules).persist(StorageLevel.MEMORY_AND_DISK)
@@ -100,14 +114,17 @@ def ingest(spark: SparkSession, listings: DataFrame, envelopes: DataFrame, abbre
         if classified is not None:
             classified.unpersist()
         formatted.unpersist()
-    clean = spark.read.schema(schemas.CLEAN).parquet(clean_path)
-    rejects = read_run(spark, quarantine_path, QUARANTINE_SCHEMA, run)
-    missing = decode.missing_files(files, envelopes)
-    if missing_path is not None:
-        missing.write.mode("overwrite").parquet(missing_path)
-        missing = spark.read.schema(missing.schema).parquet(missing_path)
-    return IngestResult(clean=clean, rejects=rejects, missing=missing,
-                        manifest=files, formatted=formatted, classified=classified)
+    return (spark.read.schema(schemas.CLEAN).parquet(clean_path),
+            read_run(spark, quarantine_path, QUARANTINE_SCHEMA, run))
+
+
+def ingest_folder(spark: SparkSession, folder: str, abbrevs: DataFrame, clean_path: str,
+                  quarantine_path: str, run: int | None = None, rules: Rules = NATIONAL) -> DataFrame:
+    """Load a folder tree of snapshot files (see :mod:`tallyflow.sources.snapshot_files`)
+    into the clean table, as :func:`ingest` does with a listing's files."""
+    files = read_snapshot_files(spark, folder, rules)
+    formatted = decode.with_format(files).drop("text").persist(StorageLevel.MEMORY_AND_DISK)
+    return load_documents(spark, formatted, abbrevs, clean_path, quarantine_path, run, rules)[0]
 
 
 _S = T.StringType()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyflow import schemas
 from tallyflow import session as _session
-from tallyflow.operators import (analytics, decode, feeds, forecast, graph, manifest, names,
+from tallyflow.operators import (analytics, decode, feeds, findings, forecast, graph, manifest, names,
                                  quality, reports, series)
 from tallyflow.plans import cleaning, incremental, merge, pipeline
 from tallyflow.plans import ingest as ingest_plan
@@ -227,22 +227,22 @@ def primary_key_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Region-days reported more than once with different counters."""
-    return quality.key_conflicts(_classified(spark, tables_dir))
+    return quality.key_conflicts(_records(spark, tables_dir), NATIONAL)
 
 
 def state_code_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Region-days reached from two or more different raw code texts."""
-    return quality.code_collisions(_classified(spark, tables_dir))
+    return quality.code_collisions(_records(spark, tables_dir), NATIONAL)
 
 
 def reject_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per feed, month and outcome, to watch data quality over time."""
-    return feeds.outcome_summary(_classified(spark, tables_dir))
+    return feeds.outcome_summary(_records(spark, tables_dir), NATIONAL)
 
 
 def reject_rate_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record, clean and reject counts per landed file."""
-    return feeds.file_reject_rates(_classified(spark, tables_dir))
+    return feeds.file_reject_rates(_records(spark, tables_dir), NATIONAL)
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -404,6 +404,8 @@ def _jdbc_target(spark: SparkSession):
         if driver:
             props["driver"] = driver
         return url, props
+    if not spark.sparkContext.master.startswith("local["):
+        raise RuntimeError("tallyflow.jdbc.url is not set; an embedded database is one process's own")
     return jdbc.embedded_derby_url(f"tallyflow_{uuid.uuid4().hex[:12]}"), dict(jdbc.DERBY_PROPERTIES)
 
 
@@ -468,3 +470,42 @@ def ingest_resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     incremental.run_batches(spark, listings, envelopes, abbrevs, root, max_batches=max(1, days // 3))
     store = incremental.run_batches(spark, listings, envelopes, abbrevs, root)
     return incremental.clean_table(store)
+
+
+# ---------------------------------------------------------------- comparisons
+
+def monthly_outcome_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly recovery and death rates per region and over all regions."""
+    return findings.outcome_rates(_enriched(spark, tables_dir), NATIONAL)
+
+
+def region_counts_quality_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each region's gap days, corrections, names and impossible counters side by side."""
+    return findings.region_dashboard(_enriched(spark, tables_dir))
+
+
+def epidemic_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each region's waves of new cases began, peaked and ended, and their cases."""
+    return findings.waves(_enriched(spark, tables_dir))
+
+
+def feed_revision_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the values of a region-day changed over the files a feed published for it."""
+    return findings.revision_timeline(_records(spark, tables_dir), NATIONAL)
+
+
+def listing_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that vanished from a feed's directory between two polls."""
+    return findings.listing_drift(tables.read_table(spark, tables_dir, "listing_polls"))
+
+
+def refresh_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What replacing the loaded table by the cleaned records would add, remove or change."""
+    fresh = quality.clean_rows(_classified(spark, tables_dir))
+    return findings.refresh_changes(tables.region_counts(spark, tables_dir), fresh)
+
+
+def snapshot_folder_ingest(spark: SparkSession, folder: str, abbrevs: DataFrame) -> DataFrame:
+    """Load a folder tree of snapshot files into a fresh clean table."""
+    base = _session.fresh_location(spark, "folder-ingest")
+    return ingest_plan.ingest_folder(spark, folder, abbrevs, f"{base}/clean", f"{base}/quarantine")

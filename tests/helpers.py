@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLE_NAMES = ("feed_listings", "snapshot_envelopes", "snapshot_records", "region_abbrevs",
+TABLE_NAMES = ("feed_listings", "listing_polls", "snapshot_envelopes", "snapshot_records", "region_abbrevs",
                "region_counts")
 
 

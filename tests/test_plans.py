@@ -65,20 +65,14 @@ def test_yearly_totals_sum_all_measures_in_one_aggregate(spark, sf):
     assert plan.count("HashAggregate") == 2  # partial and final
 
 
-def test_bounded_broadcast_respects_its_bound(spark):
-    from tallyflow.operators.joins import bounded_broadcast
-    big = spark.range(0, 1000).withColumnRenamed("id", "k")
-    small = spark.range(0, 10).withColumnRenamed("id", "k")
-    probe = spark.range(0, 5000).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        joined_small = probe.join(bounded_broadcast(small, max_rows=100), "k")
-        joined_big = probe.join(bounded_broadcast(big, max_rows=100), "k")
-        assert "BroadcastHashJoin" in plan_of(joined_small)
-        assert "BroadcastHashJoin" not in plan_of(joined_big)
-        assert joined_small.count() == 10 and joined_big.count() == 1000
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+@pytest.mark.parametrize("query", [queries.duplicate_key_conflicts, queries.state_code_collisions,
+                                   queries.reject_reason_summary, queries.reject_rate_by_source])
+def test_summaries_of_raw_records_need_no_join(spark, sf, query):
+    assert "Join" not in plan_of(query(spark, sf))
+
+
+def test_rank_moves_read_their_table_once(spark, sf):
+    assert plan_of(queries.year_over_year_rank_change(spark, sf)).count("Scan parquet") == 1
 
 
 def test_spread_touches_only_thin_inputs(spark):

@@ -77,12 +77,13 @@ def test_jdbc_scan_reads_every_row_once(spark, sf):
     url = jdbc.embedded_derby_url("scan_test")
     counts = tables.region_counts(spark, os.path.join(os.path.dirname(sf), "odd"))
     counts.write.jdbc(url, "COUNTS", mode="overwrite", properties=jdbc.DERBY_PROPERTIES)
-    for parts, lo, hi in [(1, None, None), (3, None, None), (7, 5, 9), (4, -100, 10**12)]:
+    for parts in (1, 3, 8):
         back = jdbc.scan_table(spark, url, "COUNTS", jdbc.DERBY_PROPERTIES,
-                               partition_column="state_code", num_partitions=parts,
-                               lower=lo, upper=hi)
+                               partition_column="state_code", num_partitions=parts)
         assert back.schema.simpleString() == counts.schema.simpleString()
         assert rows_of(back) == rows_of(counts)
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 3 * min(sizes)
 
 
 def test_jdbc_load_refuses_empty_batch(spark, sf):
