@@ -113,5 +113,7 @@ def token_counts(documents: DataFrame, tokenizer_path: str, cache_path: str) ->
     texts = named.join(missing.withColumnRenamed("content", "_content"), "doc_id").where("content = _content")
     (encode_counts(texts, tokenizer_json).withColumn("tokenizer", F.lit(version))
      .write.mode("append").partitionBy("tokenizer").parquet(cache_path))
-    return (keyed.join(read_cache(documents, cache_path, version), "content")
-            .select("doc_id", "n_bytes", "n_tokens"))
+    # Once the counts are stored by themselves, adaptive execution can split the join for a
+    # text with very many copies.
+    counts = read_cache(documents, cache_path, version).checkpoint()
+    return keyed.join(counts, "content").select("doc_id", "n_bytes", "n_tokens")
