@@ -34,7 +34,7 @@ from tallyflow.llm.words import slices
 #: How byte-level tokenizers cut a text into words before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-SLICE_BYTES = 6_000_000
+SLICE_BYTES = 4_000_000
 
 
 def byte_characters() -> list[str]:
