@@ -1,11 +1,12 @@
 import math
 import os
+import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyflow.operators import analytics, forecast, series
+from tallyflow.operators import analytics, forecast, graph, series
 from tallyflow.plans import analytics_sql, queries
 from tallyflow.sources import tables
 from tests.helpers import assert_same_rows, rows_of, sql_rows
@@ -134,12 +135,24 @@ def test_forecast_beats_zero_on_held_out_days(spark, tables_root, folder):
     assert err.e <= err.z
 
 
-def test_components_of_a_long_chain(spark):
-    from tallyflow.operators.graph import components
+def test_components_of_a_long_chain(spark, monkeypatch):
+    """A chain of codes in random order settles in few rounds, as one component."""
+    rounds, step = [], graph._large_star
+    monkeypatch.setattr(graph, "_large_star", lambda edges: rounds.append(1) or step(edges))
+    codes = list(range(30_000))
+    random.Random(1).shuffle(codes)
+    chain = spark.createDataFrame([*zip(codes, codes[1:]), (5, 5), (None, 7), (40_000, 40_001)], "a long, b long")
+    found = {r["node"]: r["component"] for r in graph.connected_components(chain, "a", "b").collect()}
+    assert found == {**dict.fromkeys(codes, 0), 40_000: 40_000, 40_001: 40_000}
+    assert len(rounds) < 30
+
+
+def test_codes_linked_through_a_chain_of_names_form_one_cluster(spark):
     # Made-up chain: code i shares a name with code i + 1, for 40 codes, plus a separate pair.
     edges = [(i, f"n{i}") for i in range(1, 41)] + [(i + 1, f"n{i}") for i in range(1, 40)]
-    edges += [(100, "solo"), (101, "solo")]
+    edges += [(100, "solo"), (101, "solo"), (200, None)]
     df = spark.createDataFrame(edges, "state_code long, state string")
-    got = {r.state_code: r.label for r in components(spark, df).collect()}
-    assert all(got[i] == 1 for i in range(1, 41))
-    assert got[100] == 100 and got[101] == 100
+    got = {r["state_code"]: (r["cluster_id"], r["cluster_size"], r["names"])
+           for r in graph.identity_clusters(spark, df).collect()}
+    assert all(got[i] == (1, 40, 40) for i in range(1, 41))
+    assert got[100] == got[101] == (100, 2, 1) and got[200] == (200, 1, 0)
