@@ -9,6 +9,7 @@ from tallyflow.functions.fixes import fixed_code, is_sentinel_code
 from tallyflow.functions.parsing import parse_date_key, strict_int
 from tallyflow.functions.text import feed_of_source, month_of_key
 from tallyflow.operators import quality
+from tallyflow.operators.partitioning import spread_thin_input
 from tallyflow.operators.quality import validate_types
 from tallyflow.presets import NATIONAL, Rules
 
@@ -20,7 +21,7 @@ def outcome_summary(records: DataFrame, rules: Rules = NATIONAL) -> DataFrame:
     valid records are duplicates, so counts suffice and no record meets its winner.
     """
     feed, month = feed_of_source("source").alias("feed"), month_of_key("date_key")
-    ruled = quality.apply_row_rules(records, rules)
+    ruled = quality.apply_row_rules(spread_thin_input(records, "record_id"), rules)
     month = F.when(F.coalesce("reason", F.lit("")) != "invalid_date", month).alias("month")
     every = ruled.select(feed, month, F.coalesce("reason", F.lit("duplicate_key")).alias("outcome"), F.lit(1).alias("n"))
     first = quality.winners(records, ("source", "date_key"), rules).select(feed, month_of_key("date_key").alias("month"))

@@ -213,7 +213,7 @@ def valid_rows(records: DataFrame, rules: Rules = NATIONAL,
                order: Sequence[str] = ("source_seq", "record_pos")) -> DataFrame:
     """Records that compete for their key, with ``place``: the smallest one of a key wins."""
     hashed = records.withColumn("_row", F.xxhash64(*records.columns))
-    ruled = apply_row_rules(hashed, rules).where(F.col("reason").isNull())
+    ruled = apply_row_rules(spread_thin_input(hashed, "_row"), rules).where(F.col("reason").isNull())
     return ruled.withColumn("place", F.struct(*order, "_row"))
 
 
