@@ -228,8 +228,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, settings: Setting
                             to_cell.append(names[c])
                             to_block.append(block)
             sent = batch.select(["vec_id", "vector", "point", "known"]).take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*sent.columns, pa.array(to_cell, pa.int32()), pa.array(to_block, pa.int32())],
-                                             ["vec_id", "vector", "point", "known", "cell", "block"])
+            yield pa.RecordBatch.from_arrays(
+                [*sent.columns, pa.array(to_cell, pa.int32()), pa.array(to_block, pa.int32())],
+                ["vec_id", "vector", "point", "known", "cell", "block"])
 
     def other_block(there: pa.Table, asked: pa.Table) -> pa.Table:
         if not there.num_rows or not asked.num_rows:
