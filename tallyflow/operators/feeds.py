@@ -23,8 +23,10 @@ def outcome_summary(records: DataFrame, rules: Rules = NATIONAL) -> DataFrame:
     feed, month = feed_of_source("source").alias("feed"), month_of_key("date_key")
     ruled = quality.apply_row_rules(spread_thin_input(records, "record_id"), rules)
     month = F.when(F.coalesce("reason", F.lit("")) != "invalid_date", month).alias("month")
-    every = ruled.select(feed, month, F.coalesce("reason", F.lit("duplicate_key")).alias("outcome"), F.lit(1).alias("n"))
-    first = quality.winners(records, ("source", "date_key"), rules).select(feed, month_of_key("date_key").alias("month"))
+    outcome = F.coalesce("reason", F.lit("duplicate_key")).alias("outcome")
+    every = ruled.select(feed, month, outcome, F.lit(1).alias("n"))
+    first = quality.winners(records, ("source", "date_key"), rules).select(
+        feed, month_of_key("date_key").alias("month"))
     moved = first.select("feed", "month", F.inline(F.array(
         F.struct(F.lit("clean").alias("outcome"), F.lit(1).alias("n")),
         F.struct(F.lit("duplicate_key").alias("outcome"), F.lit(-1).alias("n")))))

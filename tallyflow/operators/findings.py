@@ -101,6 +101,7 @@ def waves(enriched: DataFrame, share: float = 0.25) -> DataFrame:
     rows = rows.withColumn("begins", begins.cast("int")).select(
         "*", F.sum("begins").over(by_date).cast("int").alias("wave"), F.max("date").over(region).alias("last"))
     return (rows.where("high").groupBy("state_code", "wave")
-            .agg(F.min("date").alias("start_date"), F.max_by("date", F.struct("week", -F.unix_date("date"))).alias("peak_date"),
+            .agg(F.min("date").alias("start_date"),
+                 F.max_by("date", F.struct("week", -F.unix_date("date"))).alias("peak_date"),
                  F.when(F.max("date") < F.first("last"), F.max("date")).alias("end_date"),
                  F.sum(F.col("newly_active").cast("long")).alias("cases"), F.max("week").alias("peak_week_cases")))
