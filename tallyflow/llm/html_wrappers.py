@@ -60,6 +60,10 @@ NOT_ARTICLE_WORDS = frozenset(
     "newsletter notice notices pagination popup promo promoted related replies reply respond search share sharing "
     "sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split())
 MAIN = ("article", "main")
+#: Elements that hold the article whatever their names say, as in ``<body class="no-sidebar">``.
+PAGE_WIDE = frozenset(("html", "body", *MAIN))
+#: Names of blocks that may consist of ``article`` elements beside the page's own.
+BESIDE = frozenset("comment comments comments-area comment-list related related-posts replies".split())
 
 
 class Node:
@@ -166,7 +170,8 @@ def _key(name: str, attributes: str) -> str:
 
 def _is_article(key: str) -> bool:
     name, _, words = key.partition(".")
-    return name not in NOT_ARTICLE and not (words and NOT_ARTICLE_WORDS & set(re.split(r"[^a-z]+", words)))
+    return name in PAGE_WIDE or name not in NOT_ARTICLE and not (
+        words and NOT_ARTICLE_WORDS & set(re.split(r"[^a-z]+", words)))
 
 
 def page_tree(html: str | None) -> Node:
@@ -239,42 +244,73 @@ def page_tree(html: str | None) -> Node:
     return root
 
 
-def _amount(node: Node) -> tuple[int, int]:
+def _chars(node: Node) -> int:
+    return node.chars + sum(map(_chars, node.children))
+
+
+def surroundings(wrapper: Node) -> set[int]:
+    """``id`` of the elements that are not article with all in them.
+
+    Names like ``has-sidebar`` also stand on containers of the whole page. These are known
+    by an ``article`` or ``main`` inside, or else by most of the text and a menu or the like.
+    """
+    found: set[int] = set()
+    most = 0.7 * _chars(wrapper)
+
+    def visit(node: Node) -> tuple[int, bool, bool]:
+        """Characters, and whether the article's element or surroundings are inside."""
+        chars, holds, around = node.chars, False, False
+        for child in node.children:
+            c, h, a = visit(child)
+            chars, holds, around = chars + c, holds or h, around or a
+        name, _, words = node.key.partition(".")
+        if not _is_article(node.key) and (name in NOT_ARTICLE or not BESIDE.isdisjoint(words.split())
+                                          or not holds and not (around and chars > most)):
+            found.add(id(node))
+            return chars, False, True
+        return chars, holds or name in PAGE_WIDE, around
+
+    visit(wrapper)
+    return found
+
+
+def _amount(node: Node, outside: set[int]) -> tuple[int, int]:
     """Characters, and those in links, of an element and all in it that may be article."""
     chars, linked = node.chars, node.linked
     for child in node.children:
-        if _is_article(child.key):
-            c, n = _amount(child)
+        if id(child) not in outside:
+            c, n = _amount(child, outside)
             chars, linked = chars + c, linked + n
     return chars, linked
 
 
-def _named(node: Node, name: str) -> list[Node]:
-    if not _is_article(node.key):
+def _named(node: Node, name: str, outside: set[int]) -> list[Node]:
+    if id(node) in outside:
         return []
     if node.key.partition(".")[0] == name:
         return [node]
-    return [found for child in node.children for found in _named(child, name)]
+    return [found for child in node.children for found in _named(child, name, outside)]
 
 
 def article_slots(wrapper: Node) -> set[int]:
     """``id`` of the wrapper's elements whose own text is part of the article."""
-    regions = next(filter(None, (_named(wrapper, name) for name in MAIN)), None)
+    outside = surroundings(wrapper)
+    regions = next(filter(None, (_named(wrapper, name, outside) for name in MAIN)), None)
     if regions is None:
         region = wrapper
         while True:  # go on inside while one element holds most of the text
-            inner = [c for c in region.children if _is_article(c.key) and c.children]
-            best = max(inner, key=lambda c: _amount(c)[0], default=None)
-            if best is None or _amount(best)[0] < 0.7 * _amount(region)[0]:
+            inner = [c for c in region.children if id(c) not in outside and c.children]
+            best = max(inner, key=lambda c: _amount(c, outside)[0], default=None)
+            if best is None or _amount(best, outside)[0] < 0.7 * _amount(region, outside)[0]:
                 break
             region = best
         regions = [region]
     slots: set[int] = set()
 
     def keep(node: Node, top: bool = False) -> None:
-        chars, linked = _amount(node)
+        chars, linked = _amount(node, outside)
         name = node.key.partition(".")[0]
-        if not _is_article(node.key) or not top and name in ("ul", "ol", "div", "table") and 2 * linked > chars:
+        if id(node) in outside or not top and name in ("ul", "ol", "div", "table") and 2 * linked > chars:
             return
         slots.add(id(node))
         for child in node.children:

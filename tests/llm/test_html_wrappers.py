@@ -1,3 +1,5 @@
+import json
+
 from tallyflow.llm import html_wrappers
 from tallyflow.llm.html_wrappers import Node, extract_text, fold, page_tree
 
@@ -48,6 +50,26 @@ def test_articles_are_extracted_without_their_surroundings(spark):
     assert extract_text(pages.limit(0)).count() == 0
 
 
+def texts_of(*pages):
+    """Each page's article by the wrapper of them all."""
+    whole = page_tree(pages[0])
+    for html in pages[1:]:
+        whole.take(page_tree(html))
+    wrapper = json.dumps(whole.to_list())
+    return [html_wrappers.extract(html, wrapper).split("\n") for html in pages]
+
+
+def test_names_of_page_wide_elements_do_not_drop_the_article():
+    story = "<h1>A</h1><p>a story that is longer than all that stands around it"
+    want = story[4:].split("</h1><p>")
+    menu, comments = "<div class=menu>b</div>", "<div id=comments><article><p>First!</article></div>"
+    for html in (f"<body class='single no-sidebar'>{menu}<article>{story}</article>{comments}",
+                 f"<body class=header-fixed>{menu}<div>{story}</div>",
+                 f"<body><div class=has-sidebar>{menu}<main class=with-comments>{story}</main></div>",
+                 f"<body><div class=has-sidebar>{menu}<div>{story}</div></div>"):
+        assert texts_of(html) == [want]
+
+
 def test_broken_markup_ends():
     for html in ("<", "<p", "<!--" * 3000, "<a b='" * 3000, "<script>" * 3000, "<div>" * 900 + "x", "</p>" * 3000):
         assert isinstance(html_wrappers.page_tree(html), Node)
