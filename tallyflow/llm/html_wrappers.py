@@ -169,6 +169,9 @@ def _key(name: str, attributes: str) -> str:
 
 
 def _is_article(key: str) -> bool:
+    """Whether an element may be article by its names; of a folded group, each part is asked."""
+    if key.startswith("("):
+        return True
     name, _, words = key.partition(".")
     return name in PAGE_WIDE or name not in NOT_ARTICLE and not (
         words and NOT_ARTICLE_WORDS & set(re.split(r"[^a-z]+", words)))

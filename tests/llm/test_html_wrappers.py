@@ -70,6 +70,12 @@ def test_names_of_page_wide_elements_do_not_drop_the_article():
         assert texts_of(html) == [want]
 
 
+def test_paragraphs_that_alternate_with_adverts_are_kept():
+    parts = "".join(f"<p>part {i}</p><div class=ad>Buy!</div>" for i in range(4))
+    want = [f"part {i}" for i in range(4)]
+    assert texts_of(f"<article>{parts}</article>") == texts_of(f"<body>{parts}") == [want]
+
+
 def test_broken_markup_ends():
     for html in ("<", "<p", "<!--" * 3000, "<a b='" * 3000, "<script>" * 3000, "<div>" * 900 + "x", "</p>" * 3000):
         assert isinstance(html_wrappers.page_tree(html), Node)
