@@ -14,7 +14,7 @@ The host's wrapper, with the amounts of text and of link text in all its slots,
 which slots hold the article: those inside ``article`` or ``main`` elements, or else in
 the innermost element that holds most of the text; never those of menus, headers,
 footers, sidebars, notices, adverts, forms, comments or lists of links. Each page is
-aligned with its wrapper and gives the texts of these slots.
+matched as a whole with its wrapper and gives the texts of these slots.
 
 Null and empty pages give an empty text, a page without an article too. Pages whose URL
 has no host share one wrapper. Repeated rows are extracted each. Character references
@@ -324,8 +324,43 @@ def article_slots(wrapper: Node) -> set[int]:
     return slots
 
 
+def matched_texts(page: Node, wrapper: Node, slots: set[int]) -> list[tuple[int, str]] | None:
+    """Match all of a page's element with the wrapper's and return the blocks of these slots.
+
+    As in any regular expression, only optional elements of the wrapper may be passed over.
+    A wrapper matches every page that it was inferred from; ``None`` if it does not match.
+    """
+    inner, slotted = page.children, wrapper.children
+    needed = max((j for j, y in enumerate(slotted, start=1) if not y.optional), default=0)
+    chosen: list[tuple[int, list]] = []
+    tried: set[tuple[int, int]] = set()
+    i = j = 0
+    while i < len(inner) or j < needed:
+        texts = None
+        if i < len(inner):
+            if j == len(slotted) or (i, j) in tried:
+                j = len(slotted)  # no place is left for this element
+            else:
+                tried.add((i, j))
+                if inner[i].key == slotted[j].key:
+                    texts = matched_texts(inner[i], slotted[j], slots)
+        if texts is not None:
+            chosen.append((j, texts))
+            i, j = i + 1, j + 1
+            continue
+        while j == len(slotted) or not slotted[j].optional:  # take back the last choice
+            if not chosen:
+                return None
+            i, j = i - 1, chosen.pop()[0]
+        j += 1
+    found = list(page.blocks) if id(wrapper) in slots else []
+    for _, texts in chosen:
+        found += texts
+    return found
+
+
 def slot_texts(page: list[Node], wrapper: list[Node], slots: set[int]) -> list[tuple[int, str]]:
-    """Align a page with its wrapper and return the blocks of these slots."""
+    """Align a page that its wrapper does not match, and return the blocks of these slots."""
     found = []
     for at, to, size in matches(page, wrapper):
         for x, y in zip(page[at:at + size], wrapper[to:to + size]):
@@ -345,7 +380,10 @@ def extract(html: str | None, wrapper: str) -> str:
     """The article of a page by the wrapper of its host."""
     tree, slots = _wrapper(wrapper)
     page = page_tree(html)
-    return "\n".join(text for _, text in sorted(slot_texts([page], [tree], slots)))
+    texts = matched_texts(page, tree, slots)
+    if texts is None:  # a page that the wrapper was not inferred from
+        texts = slot_texts([page], [tree], slots)
+    return "\n".join(text for _, text in sorted(texts))
 
 
 def _merged(sources: Iterator[Node]) -> str:

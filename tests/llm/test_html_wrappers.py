@@ -1,4 +1,6 @@
+import itertools
 import json
+import random
 
 from tallyflow.llm import html_wrappers
 from tallyflow.llm.html_wrappers import Node, extract_text, fold, page_tree
@@ -76,6 +78,29 @@ def test_paragraphs_that_alternate_with_adverts_are_kept():
     assert texts_of(f"<article>{parts}</article>") == texts_of(f"<body>{parts}") == [want]
 
 
+def test_every_block_of_an_article_finds_its_slot():
+    def article(*names):
+        return "<article>" + "".join(f"<{n}>{n} {i}</{n}>" for i, n in enumerate(names)) + "</article>"
+
+    pages = [("p", "figure", "h2", "p"), ("p", "ul", "h2", "ul")]
+    assert texts_of(*(article(*p) for p in pages)) == [[f"{n} {i}" for i, n in enumerate(p)] for p in pages]
+
+    rng = random.Random(5)
+
+    def blocks(depth):
+        return "".join(f"<{n}>{blocks(depth - 1) if depth and n in ('section', 'div') else next(number)}</{n}>"
+                       for n in rng.choices(["p", "h2", "figure", "section", "div"], k=rng.randrange(1, 7)))
+
+    for _ in range(60):
+        number = itertools.count()
+        pages, wanted = [], []
+        for _ in range(12):
+            start = next(number) + 1
+            pages.append(f"<article>{blocks(2)}</article>")
+            wanted.append([str(n) for n in range(start, next(number))])
+        assert texts_of(*pages) == wanted
+
+
 def test_broken_markup_ends():
     for html in ("<", "<p", "<!--" * 3000, "<a b='" * 3000, "<script>" * 3000, "<div>" * 900 + "x", "</p>" * 3000):
         assert isinstance(html_wrappers.page_tree(html), Node)
