@@ -11,10 +11,10 @@ first; what meets per host is one wrapper a task, in two steps, so no task gathe
 pages of a large host.
 
 The host's wrapper, with the amounts of text and of link text in all its slots, tells
-which slots hold the article: those inside ``article`` or ``main`` elements, or else in
-the innermost element that holds most of the text; never those of menus, headers,
-footers, sidebars, notices, adverts, forms, comments or lists of links. Each page is
-matched as a whole with its wrapper and gives the texts of these slots.
+which slots hold the article: those inside ``article`` or ``main`` elements, or else all
+of the page; never those of menus, headers, footers, sidebars, notices, adverts, forms,
+comments or lists of links. Each page is matched as a whole with its wrapper and gives
+the texts of these slots.
 
 Null and empty pages give an empty text, a page without an article too. Pages whose URL
 has no host share one wrapper. Repeated rows are extracted each. Character references
@@ -299,28 +299,30 @@ def article_slots(wrapper: Node) -> set[int]:
     """``id`` of the wrapper's elements whose own text is part of the article."""
     outside = surroundings(wrapper)
     regions = next(filter(None, (_named(wrapper, name, outside) for name in MAIN)), None)
+    whole = set(map(id, regions or [wrapper]))  # may have any number of links
     if regions is None:
-        region = wrapper
+        regions, region = [wrapper], wrapper
         while True:  # go on inside while one element holds most of the text
             inner = [c for c in region.children if id(c) not in outside and c.children]
             best = max(inner, key=lambda c: _amount(c, outside)[0], default=None)
             if best is None or _amount(best, outside)[0] < 0.7 * _amount(region, outside)[0]:
                 break
             region = best
-        regions = [region]
+            whole.add(id(region))
     slots: set[int] = set()
 
-    def keep(node: Node, top: bool = False) -> None:
+    def keep(node: Node) -> None:
         chars, linked = _amount(node, outside)
         name = node.key.partition(".")[0]
-        if id(node) in outside or not top and name in ("ul", "ol", "div", "table") and 2 * linked > chars:
+        if id(node) in outside or (id(node) not in whole and name in ("ul", "ol", "div", "table")
+                                   and 2 * linked > chars):
             return
         slots.add(id(node))
         for child in node.children:
             keep(child)
 
     for region in regions:
-        keep(region, top=True)
+        keep(region)
     return slots
 
 

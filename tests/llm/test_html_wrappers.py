@@ -101,6 +101,17 @@ def test_every_block_of_an_article_finds_its_slot():
         assert texts_of(*pages) == wanted
 
 
+def test_without_an_article_element_all_but_the_surroundings_is_kept():
+    parts = [f"part {i}" for i in range(9)]
+    body = "".join(f"<{'h2' if i % 2 else 'p'}>{t}</{'h2' if i % 2 else 'p'}>" for i, t in enumerate(parts))
+    links = "<ul><li><a href=/>more</a><li><a href=/>stories</a></ul>"
+    assert texts_of(f"<body>{body}") == [parts]
+    assert texts_of(f"<body><nav>Home</nav><h1>Title</h1><p>Lead</p><div>{body}</div>{links}<div class=ad>Buy!</div>") \
+        == [["Title", "Lead", *parts]]
+    linked = "".join(f"<p><a href=/{i}>{t}</a></p>" for i, t in enumerate(parts))
+    assert texts_of(f"<body><h1>Title</h1><div>{linked}</div>") == [["Title", *parts]]
+
+
 def test_broken_markup_ends():
     for html in ("<", "<p", "<!--" * 3000, "<a b='" * 3000, "<script>" * 3000, "<div>" * 900 + "x", "</p>" * 3000):
         assert isinstance(html_wrappers.page_tree(html), Node)
