@@ -36,9 +36,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Comments, declarations, elements without readable text, and tags.
+#: Comments, declarations, elements without readable text, and tags. A head is known by what
+#: stands in it, as its own tags may be left out.
 _MARKUP = re.compile(
-    r"<!--(?:.*?-->|.*\Z)|<(script|style|noscript|template|svg|iframe|object|head)\b(?:.*?</\1\s*>|.*\Z)"
+    r"<!--(?:.*?-->|.*\Z)|<(script|style|noscript|template|svg|iframe|object|title)(?![^\s/>])(?:.*?</\1\s*>|.*\Z)"
     r"|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:[^>\"']+|\"[^\"]*\"|'[^']*')*+|[^>]*)>", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _NUMBER = re.compile(r"\d+")
@@ -214,6 +215,8 @@ def page_tree(html: str | None) -> Node:
         if name is None:
             continue
         name, ending = name.lower(), bool(found[2])
+        if name == "head":
+            continue
         if name in INLINE:
             if name == "a":
                 links = 0 if ending else 1

@@ -112,6 +112,13 @@ def test_without_an_article_element_all_but_the_surroundings_is_kept():
     assert texts_of(f"<body><h1>Title</h1><div>{linked}</div>") == [["Title", *parts]]
 
 
+def test_a_head_may_lack_its_tags():
+    inner = "<meta charset=utf-8><title>t</title><style>p{}</style><link rel=icon href=i>"
+    for head in (f"<head>{inner}</head><body>", f"<head>{inner}<body>", f"<head>{inner}", inner):
+        for body in ("<p>one<p>two", "<article><p>one<p>two</article>"):
+            assert texts_of(f"<!DOCTYPE html><html>{head}{body}") == [["one", "two"]]
+
+
 def test_broken_markup_ends():
     for html in ("<", "<p", "<!--" * 3000, "<a b='" * 3000, "<script>" * 3000, "<div>" * 900 + "x", "</p>" * 3000):
         assert isinstance(html_wrappers.page_tree(html), Node)
