@@ -146,7 +146,7 @@ def _store_cell(folder: str, bits: int):
         keys, before, after = keys[first], before[first], after[first]
         once = count == 1
         shared_arrays.write(folder, f"pairs-{cell}", {
-            "once": keys[once], "more": keys[~once], "counts": count[~once].astype(np.uint32)})
+            "once": keys[once], "more": keys[~once], "counts": count[~once].astype(np.uint64)})
         words = np.unique(np.concatenate([before, after]))
         a, b = np.searchsorted(words, after), np.searchsorted(words, before)
         total = {"count": np.bincount(a, count, len(words)), "followed": np.bincount(b, count, len(words)),
@@ -155,7 +155,7 @@ def _store_cell(folder: str, bits: int):
                  "more": np.bincount(b[count > 2], minlength=len(words)),
                  "preceded": np.bincount(a, minlength=len(words))}
         shard = (words >> np.uint64(_BITS - 2 * bits)).astype(np.int64)
-        rows = [(name, _pack(words[i:j]), *(total[n][i:j].astype("<u4").tobytes() for n in _NUMBERS),
+        rows = [(name, _pack(words[i:j]), *(total[n][i:j].astype("<u8").tobytes() for n in _NUMBERS),
                  np.bincount(np.minimum(count, 5), minlength=6)[1:5].tolist() if i == 0 else [0] * 4)
                 for name, i, j in _by_prefix(shard)]
         return pa.table([pa.array(x) for x in zip(*rows)], ["shard", "words", *_NUMBERS, "seen"])
@@ -170,10 +170,10 @@ def _store_words(folder: str):
         words = np.concatenate([_unpack(w) for w in group.column("words").to_pylist()])
         order = np.argsort(words)
         at = np.flatnonzero(np.append(True, words[order][1:] != words[order][:-1]))
-        total = {n: np.add.reduceat(np.frombuffer(b"".join(group.column(n).to_pylist()), "<u4")
+        total = {n: np.add.reduceat(np.frombuffer(b"".join(group.column(n).to_pylist()), "<u8")
                                     .astype(np.int64)[order], at) for n in _NUMBERS}
         shared_arrays.write(folder, f"words-{group.column('shard')[0].as_py()}",
-                            {"words": words[order][at], **{n: v.astype(np.uint32) for n, v in total.items()}})
+                            {"words": words[order][at], **{n: v.astype(np.uint64) for n, v in total.items()}})
         preceded = total["preceded"]
         seen = np.sum(group.column("seen").to_pylist(), axis=0)
         sums = [total["count"].sum(), (total["count"] > 0).sum(), preceded.sum(), (preceded > 2).sum(),

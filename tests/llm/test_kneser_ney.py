@@ -1,6 +1,8 @@
 from collections import Counter
 from math import isclose, log10
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tallyflow.llm import kneser_ney
@@ -53,3 +55,18 @@ def test_without_training_texts_every_token_has_probability_one(spark):
     model = kneser_ney.train(docs.limit(0))
     assert {r["score"] for r in kneser_ney.score(docs, model).collect()} == {0.0}
     assert kneser_ney.score(docs.limit(0), model).count() == 0
+
+
+def test_counts_beyond_32_bits_are_kept(tmp_path):
+    folder, bits, word, n = str(tmp_path), 1, np.array([5], dtype=np.uint64), 4_000_000_000
+    one = np.array([1], "<u4").tobytes()
+    packed = kneser_ney._pack(word)
+    part = {"cell": 0, "before": packed, "runs": one, "after": packed, "counts": np.array([n], "<u4").tobytes()}
+    numbers = kneser_ney._store_cell(folder, bits)(pa.Table.from_pylist([part] * 3))
+    # Another cell's numbers of the same word.
+    sums = kneser_ney._store_words(folder)(pa.concat_tables([numbers, numbers]))
+    assert sums.column("sums")[0].as_py()[0] == 6 * n
+    model = kneser_ney.Model(folder, bits, 6 * n, 1, 1, (0.5, 1, 1.5), (0.5, 1, 1.5), 0.5)
+    found = kneser_ney._word_numbers(model, word)
+    assert found["count"].tolist() == found["followed"].tolist() == [6 * n]
+    assert kneser_ney._pair_counts(model, kneser_ney._pair_keys(word, word, bits)).tolist() == [3 * n]
