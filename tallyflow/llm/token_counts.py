@@ -85,14 +85,15 @@ def _counter(tokenizer_json: str) -> TokenCounter:
 
 
 def encode_counts(texts: DataFrame, tokenizer_json: str) -> DataFrame:
-    """``(content, n_tokens)`` of each row's text."""
+    """``(content, n_tokens)`` of the texts; copies that come together are encoded once."""
     shared = texts.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(shared.value)
         for batch in slices(batches):
-            counts = [counter.count(t) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("content"), pa.array(counts, pa.int64())],
+            texts = dict(zip(batch.column("content").to_pylist(), batch.column("text").to_pylist()))
+            counts = [counter.count(t) for t in texts.values()]
+            yield pa.RecordBatch.from_arrays([pa.array(list(texts), pa.string()), pa.array(counts, pa.int64())],
                                              ["content", "n_tokens"])
 
     return texts.select("content", "text").mapInArrow(counted, "content string, n_tokens long")
@@ -110,8 +111,10 @@ def token_counts(documents: DataFrame, tokenizer_path: str, cache_path: str) ->
     # One document stands for each distinct text that the cache lacks.
     missing = (keyed.groupBy("content").agg(F.min("doc_id").alias("doc_id"))
                .join(read_cache(documents, cache_path, version), "content", "left_anti"))
-    texts = named.join(missing.withColumnRenamed("content", "_content"), "doc_id").where("content = _content")
-    (encode_counts(texts, tokenizer_json).withColumn("tokenizer", F.lit(version))
+    chosen = missing.select(F.col("doc_id").alias("_doc_id"), F.col("content").alias("_content"))
+    texts = named.join(chosen, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("content") == F.col("_content")))
+    # Copies that share an id, or have none, are all found; one count of them is kept.
+    (encode_counts(texts, tokenizer_json).dropDuplicates(["content"]).withColumn("tokenizer", F.lit(version))
      .write.mode("append").partitionBy("tokenizer").parquet(cache_path))
     # Once the counts are stored by themselves, adaptive execution can split the join for a
     # text with very many copies.

@@ -89,6 +89,17 @@ def test_only_texts_that_the_cache_lacks_are_encoded(spark):
     assert got(["twice"]) == {0: (5, 78)}
 
 
+def test_texts_without_an_id_are_counted(spark):
+    path, cache = tokenizer_path("byte_bpe_50k.json"), session.fresh_location(spark, "counts")
+    rows = [(None, "without"), (None, "without"), (None, "nor this"), (1, "twice"), (1, "twice"), (2, "without")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    library = Tokenizer.from_file(path)
+    want = [(i, len(t), len(library.encode(t, add_special_tokens=False).ids)) for i, t in rows]
+    got = map(tuple, token_counts.token_counts(docs, path, cache).collect())
+    assert sorted(got, key=str) == sorted(want, key=str)
+    assert spark.read.parquet(cache).count() == 3
+
+
 def fewest(lengths, capacity):
     """The fewest sequences that hold all lengths, by trying everything."""
     best = len(lengths)
