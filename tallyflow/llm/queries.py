@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tallyflow import session
 from tallyflow.llm import (
     bpe,
+    conversation_trie,
+    decontamination,
     html_wrappers,
     kneser_ney,
     neighbours,
@@ -124,3 +126,18 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest others of every hundredth vector."""
     vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
     return neighbours.nearest(vectors, F.col("vec_id") % 100 == 0, k=10)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each document's words stand in passages of ten words or more that it
+    shares with benchmark items, and which items those are."""
+    found = decontamination.find_leaks(read_table(spark, tables_dir, "documents"),
+                                       read_table(spark, tables_dir, "benchmark"), window=10)
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def conversation_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a cache of shared beginnings would save, for each beginning of a conversation."""
+    return conversation_trie.prefix_trie(read_table(spark, tables_dir, "conversations"))
