@@ -19,6 +19,7 @@ from tallyflow.llm import (
     quality_classifier,
     quality_rules,
     simhash,
+    token_alignment,
     token_counts,
     toxicity,
 )
@@ -141,3 +142,13 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conversation_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What a cache of shared beginnings would save, for each beginning of a conversation."""
     return conversation_trie.prefix_trie(read_table(spark, tables_dir, "conversations"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut each document, where their tokens meet, and
+    how common the pairs of tokens that this links are."""
+    with open(_tokenizer("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    found = token_alignment.align(read_table(spark, tables_dir, "documents"),
+                                  _tokenizer_json("byte_bpe_50k.json"), model)
+    return found.withColumnRenamed("groups", "groups_sha256")
