@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tallyflow import schemas
 from tallyflow import session as _session
-from tallyflow.operators import (analytics, decode, feeds, findings, forecast, graph, manifest, names,
+from tallyflow.operators import (analytics, decode, feeds, findings, forecast, graph, history, manifest, names,
                                  quality, reports, series)
-from tallyflow.plans import cleaning, incremental, merge, pipeline
+from tallyflow.plans import cleaning, incremental, merge, pipeline, replay
 from tallyflow.plans import ingest as ingest_plan
 from tallyflow.plans import report as report_plan
 from tallyflow.plans.enrich import enrich_and_publish
@@ -509,3 +509,26 @@ def snapshot_folder_ingest(spark: SparkSession, folder: str, abbrevs: DataFrame)
     """Load a folder tree of snapshot files into a fresh clean table."""
     base = _session.fresh_location(spark, "folder-ingest")
     return ingest_plan.ingest_folder(spark, folder, abbrevs, f"{base}/clean", f"{base}/quarantine")
+
+
+# ---------------------------------------------------------------- earlier states and recovery
+
+def clean_table_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which record held each region-day of the clean table, and from when to when."""
+    return history.clean_versions(_records(spark, tables_dir), NATIONAL)
+
+
+def monthly_report_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly report as it was known at the end of every month, and what late files moved."""
+    return history.report_restatements(_records(spark, tables_dir), NATIONAL)
+
+
+def late_file_nowcast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many region-days each month had and can be expected to have once late files landed."""
+    return history.late_file_nowcast(_records(spark, tables_dir), NATIONAL)
+
+
+def quarantine_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the raw records, then recover those rejects that lenient reading makes usable."""
+    store = replay.load(spark, _session.fresh_location(spark, "replay"), _records(spark, tables_dir))
+    return replay.replay(spark, store, run=1)
