@@ -66,3 +66,24 @@ SELECT strftime(DATE '2000-01-01' + to_months(CAST(r.k AS INTEGER)), '%Y-%m') AS
        r.n * COALESCE((SELECT product(g.g) FROM growth g
                        WHERE g.k = r.k AND g.age >= r.age AND g.age < o.oldest), 1) AS expected_days
 FROM reports r JOIN oldest o ON o.k = r.k"""
+
+# Rejected records that are valid once dates may be unpadded or day-first and counts may use
+# full-width or mathematical digits and single underscores; the first one of each region-day
+# that no strictly valid record has. Other scripts' digits are not restated here.
+_COUNT = """regexp_replace(trim(translate({0}, '０１２３４５６７８９𝟎𝟏𝟐𝟑𝟒𝟓𝟔𝟕𝟖𝟗', '01234567890123456789')), '([0-9])_', '\\1', 'g')"""
+_LENIENT = f"""(SELECT DISTINCT * REPLACE (
+  CASE WHEN regexp_full_match(date_key, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+       THEN concat_ws('-', split_part(date_key, '-', 1), lpad(split_part(date_key, '-', 2), 2, '0'),
+                      lpad(split_part(date_key, '-', 3), 2, '0'))
+       WHEN regexp_full_match(date_key, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}')
+       THEN concat_ws('-', split_part(date_key, '-', 3), split_part(date_key, '-', 2), split_part(date_key, '-', 1))
+       ELSE date_key END AS date_key,
+  {_COUNT.format('cured')} AS cured, {_COUNT.format('death')} AS death, {_COUNT.format('positive')} AS positive)
+  FROM snapshot_records)"""
+
+RECOVERED_RECORDS = f"""
+WITH {first_valid_cte('snapshot_records', 'source_seq, record_pos')},
+{first_valid_cte(_LENIENT, 'source_seq, record_pos, record_id').replace('rec_', 'lenient_')}
+SELECT record_id, fcode AS state_code, d AS date, fname AS state, cv AS cured, dv AS death, pv AS positive
+FROM lenient_ranked l
+WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM rec_ranked r WHERE r.fcode = l.fcode AND r.d = l.d)"""

@@ -30,7 +30,7 @@ from tallyflow.operators import decode, manifest, quality
 from tallyflow.plans.ingest import (INGEST_QUARANTINE_COLUMNS, QUARANTINE_SCHEMA, classify_decoded,
                                    quarantine_rows)
 from tallyflow.presets import NATIONAL, Rules
-from tallyflow.streaming.state import BucketStore
+from tallyflow.streaming.state import BucketStore, Entry
 
 DOC_SCHEMA = T.StructType([
     T.StructField("listing_id", T.LongType()), T.StructField("date_key", T.StringType()),
@@ -59,11 +59,21 @@ def apply_envelope_batch(spark: SparkSession, store: BucketStore, files: DataFra
     ``files`` is the resolved manifest.  With ``commit=False`` the batch is
     written but not committed, as if the job had stopped mid-write.
     """
+    entries = stage_envelope_batch(spark, store, files, abbrevs, envelopes, rules)
+    if entries and commit:
+        store.commit(batch, entries)
+    return bool(entries)
+
+
+def stage_envelope_batch(spark: SparkSession, store: BucketStore, files: DataFrame, abbrevs: DataFrame,
+                         envelopes: DataFrame, rules: Rules = NATIONAL) -> list[Entry]:
+    """Write what the envelopes change and return its commit entries, none if all of them
+    were applied before."""
     _session.checkpoint_dir(spark)
     fresh = pending(store, envelopes).select("fetch_id", _day_bucket().alias("bucket")).checkpoint()
     days = sorted(r[0] for r in fresh.select("bucket").distinct().collect())
     if not days:
-        return False
+        return []
     envelopes = envelopes.join(fresh.select("fetch_id"), "fetch_id", "left_semi")
     seen = [store.read("applied", [day]).withColumn("bucket", F.lit(day)) for day in days]
     applied = store.stage("applied", reduce(DataFrame.unionByName, seen, fresh), days)
@@ -76,9 +86,7 @@ def apply_envelope_batch(spark: SparkSession, store: BucketStore, files: DataFra
             .withColumn("bucket", month_bucket(F.col("date_key"))).checkpoint(eager=True))
     buckets = sorted(r[0] for r in cand.select("bucket").distinct().collect())
     if not buckets:
-        if commit:
-            store.commit(batch, applied)
-        return True
+        return applied
 
     current = store.read("docs", buckets).withColumn("bucket", month_bucket(F.col("date_key")))
     docs = (current.unionByName(cand)
@@ -95,12 +103,8 @@ def apply_envelope_batch(spark: SparkSession, store: BucketStore, files: DataFra
     rejects = quarantine_rows(classified, formatted, abbrevs).select(
         *INGEST_QUARANTINE_COLUMNS).withColumn("bucket", month_bucket(F.col("date_key")))
 
-    entries = (applied + store.stage("docs", docs, buckets)
-               + store.stage("clean", clean, buckets)
-               + store.stage("quarantine", rejects, buckets))
-    if commit:
-        store.commit(batch, entries)
-    return True
+    return (applied + store.stage("docs", docs, buckets) + store.stage("clean", clean, buckets)
+            + store.stage("quarantine", rejects, buckets))
 
 
 def fetch_day(fetched_at: Column) -> Column:

@@ -17,7 +17,7 @@ from tallyflow import schemas
 from tallyflow import session as _session
 from tallyflow.operators import (analytics, decode, feeds, findings, forecast, graph, history, manifest, names,
                                  quality, reports, series)
-from tallyflow.plans import cleaning, incremental, merge, pipeline, replay
+from tallyflow.plans import cleaning, daily, incremental, merge, pipeline, replay
 from tallyflow.plans import ingest as ingest_plan
 from tallyflow.plans import report as report_plan
 from tallyflow.plans.enrich import enrich_and_publish
@@ -388,25 +388,20 @@ def jdbc_load_clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     The database URL comes from the ``tallyflow.jdbc.url`` setting; a local
     session without one uses an in-memory embedded database of its own JVM.
     """
-    url, props = _jdbc_target(spark)
+    url, props = jdbc.configured_target(spark)
     table = "CLEAN_COUNTS"
     clean = quality.clean_rows(quality.classify(_records(spark, tables_dir), NATIONAL))
     jdbc.overwrite_table(clean, url, table, props, column_types="state VARCHAR(255)")
     return jdbc.scan_table(spark, url, table, props, partition_column="state_code")
 
 
-def _jdbc_target(spark: SparkSession):
-    url = spark.conf.get("tallyflow.jdbc.url", None)
-    if url:
-        props = {"user": spark.conf.get("tallyflow.jdbc.user", ""),
-                 "password": spark.conf.get("tallyflow.jdbc.password", "")}
-        driver = spark.conf.get("tallyflow.jdbc.driver", None)
-        if driver:
-            props["driver"] = driver
-        return url, props
-    if not spark.sparkContext.master.startswith("local["):
-        raise RuntimeError("tallyflow.jdbc.url is not set; an embedded database is one process's own")
-    return jdbc.embedded_derby_url(f"tallyflow_{uuid.uuid4().hex[:12]}"), dict(jdbc.DERBY_PROPERTIES)
+def jdbc_keyed_insert_into(spark: SparkSession, tables_dir: str, url: str, props: dict[str, str],
+                           table: str, load_id: str) -> DataFrame:
+    """Insert the cleaned records into a relational table with a primary key, and tell which
+    of them it took (Python only: it takes the table as further arguments)."""
+    clean = quality.clean_rows(_classified(spark, tables_dir))
+    batch = clean.withColumn("state_code", F.col("state_code").cast("long"))
+    return jdbc.insert_new_keys(batch, url, table, ["state_code", "date"], props, load_id)
 
 
 def clean_table_merge_into(spark: SparkSession, tables_dir: str, target_path: str) -> DataFrame:
@@ -472,6 +467,13 @@ def ingest_resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incremental.clean_table(store)
 
 
+def daily_update_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the daily job for every day that has fetched documents; returns the log of runs."""
+    store = daily.run_days(spark, _listings(spark, tables_dir), _envelopes(spark, tables_dir),
+                           tables.region_abbrevs(spark, tables_dir), _session.fresh_location(spark, "daily"))
+    return store.read("runs")
+
+
 # ---------------------------------------------------------------- comparisons
 
 def monthly_outcome_rates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,6 +38,9 @@ LOG_SCHEMA = T.StructType([
     T.StructField("folder", T.StringType()),
 ])
 
+#: What a commit records: a table, one of its buckets and the folder that now holds it, if any.
+Entry = tuple[str, str, str | None]
+
 
 class BucketStore:
     """Bucketed tables under ``root`` with a shared commit log."""
@@ -73,10 +76,12 @@ class BucketStore:
         return {r["bucket"]: r["folder"] for r in latest.collect()}
 
     # ------------------------------------------------------------ reads
-    def read(self, table: str, buckets: Iterable[str] | None = None) -> DataFrame:
-        """Current rows of ``table`` (optionally only of some buckets)."""
+    def read(self, table: str, buckets: Iterable[str] | None = None,
+             staged: Iterable[Entry] = ()) -> DataFrame:
+        """Current rows of ``table`` (optionally only of some buckets), as they will be once
+        the ``staged`` entries are committed."""
         schema = self.schemas[table]
-        folders = self.current_folders(table)
+        folders = self.current_folders(table) | {b: f for t, b, f in staged if t == table}
         wanted = folders if buckets is None else {b: folders.get(b) for b in buckets}
         paths = [os.path.join(f, f"bucket={b}") for b, f in wanted.items() if f]
         if not paths:
@@ -85,7 +90,7 @@ class BucketStore:
 
     # ------------------------------------------------------------ writes
     def stage(self, table: str, rows: DataFrame,
-              buckets: Iterable[str]) -> list[tuple[str, str, str | None]]:
+              buckets: Iterable[str]) -> list[Entry]:
         """Write the new contents of ``buckets`` to a new folder.
 
         ``rows`` carries a ``bucket`` column.  Returns the commit entries: every
@@ -98,8 +103,7 @@ class BucketStore:
         ).parquet(folder).select("bucket").distinct().collect()}
         return [(table, b, folder if b in present else None) for b in buckets]
 
-    def commit(self, batch: int, entries: list[tuple[str, str, str | None]],
-               source: str = "") -> None:
+    def commit(self, batch: int, entries: list[Entry], source: str = "") -> None:
         """Record the ``(table, bucket, folder)`` entries of one batch in one append."""
         last = self.log().agg(F.max("sequence")).first()[0] or 0
         rows = [(last + 1, source, batch, *e) for e in entries or [("_progress", "_", None)]]
