@@ -10,7 +10,8 @@ what it held plus the sum of its child, which went in the same or a later round;
 these links, twice as far each time, re-expands the forest.
 
 A node with very many children is no hot spot: their sums are added up before they meet it.
-Each round is checkpointed in the shared folder.
+Each round is written to the shared folder and read again. (A checkpointed frame would carry
+what the optimizer infers about its columns from round to round, twice as much each time.)
 """
 
 from __future__ import annotations
@@ -31,17 +32,16 @@ def subtree_sums(tree: DataFrame, values: Sequence[str]) -> DataFrame:
     node), their ``level`` (any number that grows by one from parent to child) and the
     values, whole numbers that are not null. An empty tree has no sums.
     """
-    session.checkpoint_dir(tree.sparkSession)
-    values = list(values)
+    folder, values = session.fresh_location(tree.sparkSession, "subtree-sums"), list(values)
     kids = tree.where("parent is not null").groupBy(F.col("parent").alias("of")).agg(
         F.count(F.lit(1)).alias("kids"))
-    live = tree.join(kids, F.col("node") == F.col("of"), "left").select(
+    live = _stored(tree.join(kids, F.col("node") == F.col("of"), "left").select(
         "node", "parent", "level", (F.col("level") - 1).alias("parent_level"), *values,
-        F.coalesce("kids", F.lit(0)).cast("long").alias("kids")).checkpoint()
+        F.coalesce("kids", F.lit(0)).cast("long").alias("kids")), f"{folder}/tree")
     bits = int(live.agg(F.max(F.abs("level"))).first()[0] or 0).bit_length()
     rounds = []
     while not live.isEmpty():
-        step = _contracted(live, values, len(rounds), bits).checkpoint()
+        step = _stored(_contracted(live, values, len(rounds), bits), f"{folder}/round-{len(rounds)}")
         rounds.append(step)
         live = step.where("not raked").select(live.columns)
     if not rounds:
@@ -49,7 +49,12 @@ def subtree_sums(tree: DataFrame, values: Sequence[str]) -> DataFrame:
     raked = reduce(DataFrame.unionByName, [r.where("raked").select("node", *values) for r in rounds])
     links = reduce(DataFrame.unionByName, [r.where("taken is not null").select("taken.*", F.col("node").alias("next"))
                                            for r in rounds])
-    return _expanded(raked.checkpoint(), links.checkpoint(), values, len(rounds))
+    return _expanded(raked, links, values, len(rounds), folder)
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _coin(node: str, level: str, number: int, bits: int) -> Column:
@@ -84,15 +89,16 @@ def _contracted(live: DataFrame, values: list[str], number: int, bits: int) -> D
         (F.col("kids") == 0).alias("raked"), "taken")
 
 
-def _expanded(known: DataFrame, links: DataFrame, values: list[str], rounds: int) -> DataFrame:
+def _expanded(known: DataFrame, links: DataFrame, values: list[str], rounds: int,
+              folder: str) -> DataFrame:
     """Sums of all nodes: a link's is what it holds plus that of ``next``. A chain of links
     is shorter than the number of rounds, since each next node went later."""
-    for _ in range(rounds.bit_length()):
+    for step in range(rounds.bit_length()):
         onward = links.select(F.col("node").alias("at"), F.col("next").alias("then"),
                               *[F.col(v).alias(f"more_{v}") for v in values])
-        links = links.join(onward, F.col("next") == F.col("at"), "left").select(
+        links = _stored(links.join(onward, F.col("next") == F.col("at"), "left").select(
             "node", *[(F.col(v) + F.coalesce(f"more_{v}", F.lit(0))).alias(v) for v in values],
-            F.coalesce("then", "next").alias("next")).checkpoint()
+            F.coalesce("then", "next").alias("next")), f"{folder}/links-{step}")
     ends = known.select(F.col("node").alias("at"), *[F.col(v).alias(f"more_{v}") for v in values])
     return known.unionByName(links.join(ends, F.col("next") == F.col("at")).select(
         "node", *[(F.col(v) + F.col(f"more_{v}")).alias(v) for v in values]))
