@@ -86,6 +86,7 @@ def _by_prefix(prefix: np.ndarray) -> Iterator[tuple[int, int, int]]:
 @dataclass(frozen=True)
 class Model:
     folder: str
+    files: frozenset          #: names of the parts; cells and shards without words have none
     bits: int                 #: leading bits of a word that set its row of cells
     tokens: int               #: training tokens, ends included
     vocabulary: int           #: distinct training tokens
@@ -156,7 +157,7 @@ def _store_cell(folder: str, bits: int):
                  "preceded": np.bincount(a, minlength=len(words))}
         shard = (words >> np.uint64(_BITS - 2 * bits)).astype(np.int64)
         rows = [(name, _pack(words[i:j]), *(total[n][i:j].astype("<u8").tobytes() for n in _NUMBERS),
-                 np.bincount(np.minimum(count, 5), minlength=6)[1:5].tolist() if i == 0 else [0] * 4)
+                 [*np.bincount(np.minimum(count, 5), minlength=6)[1:5].tolist(), 1] if i == 0 else [0] * 5)
                 for name, i, j in _by_prefix(shard)]
         return pa.table([pa.array(x) for x in zip(*rows)], ["shard", "words", *_NUMBERS, "seen"])
 
@@ -178,16 +179,19 @@ def _store_words(folder: str):
         seen = np.sum(group.column("seen").to_pylist(), axis=0)
         sums = [total["count"].sum(), (total["count"] > 0).sum(), preceded.sum(), (preceded > 2).sum(),
                 *np.bincount(np.minimum(preceded, 5), minlength=6)[1:5], *seen]
-        return pa.table([pa.array([[int(x) for x in sums]])], ["sums"])
+        return pa.table([pa.array([[int(x) for x in (*sums, 1)]])], ["sums"])
 
     return stored
 
 
 def train(texts: DataFrame, folder: str | None = None) -> Model:
     """Count the texts' word pairs and store the model in a new folder, by default under
-    the session's shared one. The number of files follows ``spark.sql.shuffle.partitions``."""
+    the session's shared one. The number of files follows ``spark.sql.shuffle.partitions``.
+
+    Fails if the folder does not hold every file that the tasks wrote, for example because it
+    is not shared."""
     spark = texts.sparkSession
-    folder = folder or session.fresh_location(spark, "kneser-ney")
+    folder = shared_arrays.address(spark, folder or session.fresh_location(spark, "kneser-ney"))
     bits = max(1, round(np.log2(int(spark.conf.get("spark.sql.shuffle.partitions"))) / 2))
     pairs = texts.select("text").mapInArrow(
         _count_pairs(bits), "cell long, before binary, runs binary, after binary, counts binary")
@@ -196,16 +200,19 @@ def train(texts: DataFrame, folder: str | None = None) -> Model:
         f"shard long, words binary, {', '.join(f'{n} binary' for n in _NUMBERS)}, seen array<long>")
     rows = numbers.groupBy("shard").applyInArrow(_store_words(folder), "sums array<long>")
     totals = rows.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("n")).collect()
-    n = [0] * 12
+    n = [0] * 14
     for row in totals:
         n[row["pos"]] = row["n"]
+    files = shared_arrays.names(folder)
+    if len(files) != n[12] + n[13]:
+        raise FileNotFoundError(f"{folder} holds {len(files)} of {n[12] + n[13]} parts; do all workers share it?")
     by_word, by_pair = discounts(n[4:8]), discounts(n[8:12])
     spare = (by_word[0] * n[4] + by_word[1] * n[5] + by_word[2] * n[3]) / max(n[2], 1)
-    return Model(folder, bits, n[0], n[1], n[2], by_pair, by_word, spare if n[2] else 1.0)
+    return Model(folder, files, bits, n[0], n[1], n[2], by_pair, by_word, spare if n[2] else 1.0)
 
 
 @lru_cache(maxsize=1 << 17)
-def _mapped(folder: str, name: str) -> dict[str, np.ndarray] | None:
+def _mapped(folder: str, name: str) -> dict[str, np.ndarray]:
     return shared_arrays.read(folder, name)
 
 
@@ -222,7 +229,8 @@ def _word_numbers(model: Model, words: np.ndarray) -> dict[str, np.ndarray]:
     found = {n: np.zeros(len(words)) for n in _NUMBERS}
     shard = words >> np.uint64(_BITS - 2 * model.bits)
     for name, i, j in _by_prefix(shard):
-        if stored := _mapped(model.folder, f"words-{name}"):
+        if f"words-{name}" in model.files:
+            stored = _mapped(model.folder, f"words-{name}")
             there, at = _find(stored["words"], words[i:j])
             for n in _NUMBERS:
                 found[n][i:j][there] = stored[n][at]
@@ -232,7 +240,8 @@ def _word_numbers(model: Model, words: np.ndarray) -> dict[str, np.ndarray]:
 def _pair_counts(model: Model, keys: np.ndarray) -> np.ndarray:
     found = np.zeros(len(keys))
     for name, i, j in _by_prefix(keys >> np.uint64(64 - 2 * model.bits)):
-        if stored := _mapped(model.folder, f"pairs-{name}"):
+        if f"pairs-{name}" in model.files:
+            stored = _mapped(model.folder, f"pairs-{name}")
             found[i:j][_find(stored["once"], keys[i:j])[0]] = 1
             there, at = _find(stored["more"], keys[i:j])
             found[i:j][there] = stored["counts"][at]

@@ -8,6 +8,7 @@ import uuid
 
 import numpy as np
 from pyarrow import fs
+from pyspark.sql import SparkSession
 
 
 def _filesystem(folder: str) -> tuple[fs.FileSystem, str]:
@@ -15,6 +16,21 @@ def _filesystem(folder: str) -> tuple[fs.FileSystem, str]:
         (fs.LocalFileSystem(), folder)
 
 
+def address(spark: SparkSession, folder: str) -> str:
+    """The folder's full address. A path without a scheme lies in the cluster's default store,
+    as it does for Spark, and not on each worker's own disk."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.makeQualified(path).toString()
+
+
+def names(folder: str) -> frozenset[str]:
+    """The files of a folder that were written to the end."""
+    store, path = _filesystem(folder)
+    found = store.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    return frozenset(f.base_name for f in found if not f.base_name.startswith("."))
+
+
 def write(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
     """Write arrays into one file. It appears complete or not at all, so a task that is
     tried again, or twice at once, does no harm."""
@@ -31,13 +47,13 @@ def write(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
     store.move(part, f"{path}/{name}")
 
 
-def read(folder: str, name: str) -> dict[str, np.ndarray] | None:
-    """Map the arrays of a file; ``None`` if there is none. From a store that cannot be
-    mapped, the file is copied into an unnamed temporary one first."""
+def read(folder: str, name: str) -> dict[str, np.ndarray]:
+    """Map the arrays of a file, which must be there. From a store that cannot be mapped, the
+    file is copied into an unnamed temporary one first."""
     store, path = _filesystem(folder)
     path = f"{path}/{name}"
     if store.get_file_info(path).type == fs.FileType.NotFound:
-        return None
+        raise FileNotFoundError(f"{name} is missing in {folder}")
     if isinstance(store, fs.LocalFileSystem):
         data = np.memmap(path, dtype=np.uint8, mode="r")
     else:

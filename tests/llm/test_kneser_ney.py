@@ -1,8 +1,10 @@
 from collections import Counter
+from dataclasses import replace
 from math import isclose, log10
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tallyflow.llm import kneser_ney
@@ -70,3 +72,12 @@ def test_counts_beyond_32_bits_are_kept(tmp_path):
     found = kneser_ney._word_numbers(model, word)
     assert found["count"].tolist() == found["followed"].tolist() == [6 * n]
     assert kneser_ney._pair_counts(model, kneser_ney._pair_keys(word, word, bits)).tolist() == [3 * n]
+
+
+def test_a_missing_part_is_an_error(spark):
+    docs = documents(spark, [sentence(i) for i in range(5)])
+    model = kneser_ney.train(docs)
+    assert "://" in model.folder or model.folder.startswith("file:")
+    elsewhere = replace(model, folder=model.folder + "-of-another-machine")
+    with pytest.raises(Exception, match="is missing in"):
+        kneser_ney.score(docs, elsewhere).collect()
