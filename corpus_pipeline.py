@@ -8,6 +8,7 @@ folder of input tables; all but the last return documents with the columns they
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,18 +18,24 @@ from tallyflow.llm import packing, quality_classifier, simhash, toxicity
 from tallyflow.sources.tables import read_table
 
 
+def _scored_rows(docs: DataFrame, score: Callable[[DataFrame], DataFrame], condition: str) -> DataFrame:
+    """The documents whose score meets a condition. Columns of their own that are named like
+    a score's are put aside meanwhile."""
+    aside = {c: f"_own_{c}" for c in docs.columns if c.lower() in ("score", "spans")}
+    kept = score(docs.withColumnsRenamed(aside)).where(condition)
+    return kept.select([F.col(aside.get(c, c)).alias(c) for c in docs.columns])
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier finds more likely bad than good."""
     model = quality_classifier.train(docs, read_table(spark, sf_dir, "labels"), "quality")
-    scored = quality_classifier.score(docs, model, with_text=True)
-    return scored.where("score >= 0.5").select(docs.columns)
+    return _scored_rows(docs, lambda d: quality_classifier.score(d, model, with_text=True), "score >= 0.5")
 
 
 def drop_toxic_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with a span that is more likely toxic than not."""
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels"), "toxic")
-    scored = toxicity.score(docs, model, with_text=True)
-    return scored.where("score < 0.5").select(docs.columns)
+    return _scored_rows(docs, lambda d: toxicity.score(d, model, with_text=True), "score < 0.5")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
