@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyflow.llm import kneser_ney
+from tallyflow.llm import kneser_ney, shared_arrays
 from tests.llm.rows import ODD_TEXTS, documents, sentence
 
 
@@ -68,7 +68,7 @@ def test_counts_beyond_32_bits_are_kept(tmp_path):
     # Another cell's numbers of the same word.
     sums = kneser_ney._store_words(folder)(pa.concat_tables([numbers, numbers]))
     assert sums.column("sums")[0].as_py()[0] == 6 * n
-    model = kneser_ney.Model(folder, bits, 6 * n, 1, 1, (0.5, 1, 1.5), (0.5, 1, 1.5), 0.5)
+    model = kneser_ney.Model(folder, shared_arrays.names(folder), bits, 6 * n, 1, 1, (0.5, 1, 1.5), (0.5, 1, 1.5), 0.5)
     found = kneser_ney._word_numbers(model, word)
     assert found["count"].tolist() == found["followed"].tolist() == [6 * n]
     assert kneser_ney._pair_counts(model, kneser_ney._pair_keys(word, word, bits)).tolist() == [3 * n]
