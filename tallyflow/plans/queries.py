@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tallyflow import schemas
 from tallyflow import session as _session
-from tallyflow.operators import (analytics, decode, feeds, findings, forecast, graph, history, manifest, names,
-                                 quality, reports, series)
+from tallyflow.operators import (analytics, decode, delays, feeds, findings, forecast, graph, history, lineage,
+                                 manifest, names, quality, reports, series)
 from tallyflow.plans import cleaning, daily, incremental, merge, pipeline, replay
 from tallyflow.plans import ingest as ingest_plan
 from tallyflow.plans import report as report_plan
@@ -534,3 +534,28 @@ def quarantine_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the raw records, then recover those rejects that lenient reading makes usable."""
     store = replay.load(spark, _session.fresh_location(spark, "replay"), _records(spark, tables_dir))
     return replay.replay(spark, store, run=1)
+
+
+# ---------------------------------------------------------------- regions over time
+
+def region_merge_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When regions were merged, split, redrawn, renamed or recoded, and by how many areas."""
+    return lineage.merge_history(tables.read_table(spark, tables_dir, "district_areas"))
+
+
+def comparable_region_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily counters of units that stay comparable while their regions change."""
+    return lineage.comparable_series(tables.read_table(spark, tables_dir, "district_areas"),
+                                     tables.read_table(spark, tables_dir, "district_counts"))
+
+
+def recovery_delay_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many days recoveries lag behind cases in each region."""
+    return delays.recovery_delays(tables.region_counts(spark, tables_dir))
+
+
+def bucketed_history_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the history grouped by region and compute the daily changes without a shuffle."""
+    table = catalog.store_by_region(spark, tables.region_counts(spark, tables_dir), "tallyflow_reports",
+                                    f"history_{uuid.uuid4().hex[:12]}")
+    return series.enrich(table)

@@ -57,3 +57,17 @@ def register_and_recover(spark: SparkSession, database: str, table: str, columns
     _check_location(spark, qualified, location)
     recover_partitions(spark, qualified)
     return spark.table(qualified)
+
+
+def store_by_region(spark: SparkSession, counts: DataFrame, database: str, table: str, groups: int = 64) -> DataFrame:
+    """Store the history as a catalog table that is grouped by region code and sorted by code
+    and date, replacing its earlier contents, and return the table.
+
+    Spark knows the grouping from the catalog, so windows and sums per region need no shuffle.
+    Each group is written by one task as one file; choose ``groups`` so that a file has a few
+    hundred megabytes.
+    """
+    ensure_database(spark, database)
+    (counts.repartition(groups, "state_code").write.mode("overwrite").format("parquet")
+     .bucketBy(groups, "state_code").sortBy("state_code", "date").saveAsTable(f"{database}.{table}"))
+    return spark.table(f"{database}.{table}")
