@@ -33,6 +33,9 @@ CURRENT_RECORD = T.StructType([T.StructField(c, _S) for c in
 LEGACY_RECORD = T.StructType([T.StructField("value", T.StructType(
     [T.StructField(c, _S) for c in ("state", "cured", "death", "confirmed")]))])
 
+# A number outside strings, after everything before it that is none.
+_NUMBER = r'''\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'''
+
 FORMATS = ("current", "legacy", "empty", "malformed", "not_fetched")
 
 
@@ -75,6 +78,11 @@ def _objects(records: Column) -> Column:
     return F.when(~F.exists(records, lambda r: r.isNull()), records)
 
 
+def _numbers_as_text(body: Column) -> Column:
+    """JSON with its numbers put in quotes, since a parser would rewrite ``1.50`` and ``1e3``."""
+    return F.regexp_replace(body, F.lit(_NUMBER), F.lit('$1"$2"'))
+
+
 def with_format(docs: DataFrame) -> DataFrame:
     """Add ``format`` and the decoded record array (``current`` or ``legacy``).
 
@@ -84,9 +92,9 @@ def with_format(docs: DataFrame) -> DataFrame:
     first = _first_char(text)
     legacy_body = F.concat(F.lit("["), F.regexp_replace(text, r",\s*$", ""), F.lit("]"))
     current = F.when((first == "[") & _is_single_array(text),
-                     _objects(F.from_json(text, T.ArrayType(CURRENT_RECORD), strict)))
+                     _objects(F.from_json(_numbers_as_text(text), T.ArrayType(CURRENT_RECORD), strict)))
     legacy = F.when((first == "{") & _is_single_array(legacy_body),
-                    _objects(F.from_json(legacy_body, T.ArrayType(LEGACY_RECORD), strict)))
+                    _objects(F.from_json(_numbers_as_text(legacy_body), T.ArrayType(LEGACY_RECORD), strict)))
     decoded = docs.withColumn("current", current).withColumn("legacy", legacy)
     fmt = (F.when(F.col("current").isNotNull() & (F.size("current") == 0), F.lit("empty"))
            .when(F.col("current").isNotNull(), F.lit("current"))
