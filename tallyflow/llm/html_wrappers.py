@@ -8,13 +8,18 @@ level by level: what both have is matched and compared further inside, what only
 becomes optional, and texts become slots. A wrapper aligns with a further page in the
 same way, so pages are folded in one after another. Tasks do so for their own pages
 first; what meets per host is one wrapper a task, in two steps, so no task gathers the
-pages of a large host.
+pages of a large host. Elements are told apart by their tags and by those class names, ids
+and roles that most pages of the host use, so names that differ from page to page, such as
+tags of a story, don't make the wrapper grow.
 
 The host's wrapper, with the amounts of text and of link text in all its slots, tells
 which slots hold the article: those inside ``article`` or ``main`` elements, or else all
-of the page; never those of menus, headers, footers, sidebars, notices, adverts, forms,
-comments or lists of links. Each page is matched as a whole with its wrapper and gives
-the texts of these slots.
+of the page but lists of links; never those of menus, headers, footers, sidebars, notices,
+adverts, forms or comments. A header inside the article that holds a heading is its title.
+Each page is matched as a whole with its wrapper and gives the texts of these slots.
+
+Names and wrappers are stored once they are found. While they are small all tasks get them
+and no page is moved; beyond that pages meet them in a join whose large hosts Spark splits.
 
 Null and empty pages give an empty text, a page without an article too. Pages whose URL
 has no host share one wrapper. Repeated rows are extracted each. Character references
@@ -25,6 +30,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -36,6 +42,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyflow import session
+
 #: Comments, declarations, elements without readable text, and tags. A head is known by what
 #: stands in it, as its own tags may be left out.
 _MARKUP = re.compile(
@@ -54,12 +62,20 @@ _ENDED_BY_SAME = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"
 _SCOPES = frozenset("ul ol dl table article section div main body".split())
 
 NOT_ARTICLE = frozenset("nav header footer aside form button select textarea menu dialog fieldset".split())
-#: Words of class names, ids and roles that mark what is not the article.
+#: Words that mark what is not the article, as what a class name, id or role names: ``site-sidebar``
+#: and ``share-buttons`` do, ``share-price`` and ``search-tips`` don't.
 NOT_ARTICLE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disqus footer form gdpr header masthead menu modal nav navbar navigation "
     "newsletter notice notices pagination popup promo promoted related replies reply respond search share sharing "
     "sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split())
+#: Words for the build or place of an element. What it is stands before them.
+LAYOUT_WORDS = frozenset(
+    "area bar block bottom box button buttons center col column container content desktop fixed group icon icons inner "
+    "item items label left link links list main media mobile outer panel post posts right row section slot sticky text "
+    "top unit wrap wrapper zone".split())
+HEADERS = frozenset(("header", "masthead"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 MAIN = ("article", "main")
 #: Elements that hold the article whatever their names say, as in ``<body class="no-sidebar">``.
 PAGE_WIDE = frozenset(("html", "body", *MAIN))
@@ -164,22 +180,39 @@ def fold(nodes: list[Node], longest: int = 4) -> list[Node]:
     return nodes
 
 
-def _key(name: str, attributes: str) -> str:
-    names = " ".join(filter(None, (g for m in _NAMES.findall(attributes) for g in m))) if "=" in attributes else ""
-    return f"{name}.{_NUMBER.sub('0', names.lower())}" if names else name
+def _names(markup: str) -> list[str]:
+    """Class names, ids and roles, with any number as zero."""
+    return _NUMBER.sub("0", " ".join(filter(None, (g for m in _NAMES.findall(markup) for g in m))).lower()).split()
+
+
+@lru_cache(maxsize=1 << 14)
+def _mark(name: str) -> str:
+    """The word by which a name marks what is not the article, after a hyphen if the name says more; or nothing."""
+    words = [w for w in re.split(r"[^a-z]+", name) if w]
+    while words and words[-1] in LAYOUT_WORDS:
+        words.pop()
+    return "-" * (len(words) > 1) + words[-1] if words and words[-1] in NOT_ARTICLE_WORDS else ""
+
+
+def _key(name: str, attributes: str, shared: frozenset[str] | None = None) -> str:
+    """What tells elements apart: the tag, names that are ``shared`` (by default all), and marks of others."""
+    names = _names(attributes) if "=" in attributes else []
+    if shared is not None:
+        names = [n if n in shared else _mark(n) for n in names]
+    names = " ".join(dict.fromkeys(filter(None, names)))
+    return f"{name}.{names}" if names else name
 
 
 def _is_article(key: str) -> bool:
     """Whether an element may be article by its names; of a folded group, each part is asked."""
     if key.startswith("("):
         return True
-    name, _, words = key.partition(".")
-    return name in PAGE_WIDE or name not in NOT_ARTICLE and not (
-        words and NOT_ARTICLE_WORDS & set(re.split(r"[^a-z]+", words)))
+    name, _, names = key.partition(".")
+    return name in PAGE_WIDE or name not in NOT_ARTICLE and not any(map(_mark, names.split()))
 
 
-def page_tree(html: str | None) -> Node:
-    """A page's elements with their blocks of text, repeated ones folded."""
+def page_tree(html: str | None, shared: frozenset[str] | None = None) -> Node:
+    """A page's elements with their blocks of text, repeated ones folded. They are told apart by ``shared`` names."""
     root = Node("page")
     stack: list[tuple[str, Node]] = [("page", root)]
     text: list[str] = []
@@ -222,7 +255,7 @@ def page_tree(html: str | None) -> Node:
                 links = 0 if ending else 1
             elif name == "br":
                 text.append(" ")
-            key = name if ending or not found[4] else _key(name, found[4])
+            key = name if ending or not found[4] else _key(name, found[4], shared)
             if name in VOID or (_is_article(key) and not any(n == name for n, _ in stack)):
                 continue
         if ending:
@@ -241,7 +274,7 @@ def page_tree(html: str | None) -> Node:
             if stack[depth][0] in _SCOPES:
                 break
         end_block()
-        node = Node(_key(name, found[4]))
+        node = Node(_key(name, found[4], shared))
         stack[-1][1].children.append(node)
         stack.append((name, node))
     text.append(html[at:])
@@ -263,23 +296,30 @@ def surroundings(wrapper: Node) -> set[int]:
     found: set[int] = set()
     most = 0.7 * _chars(wrapper)
 
-    def visit(node: Node) -> tuple[int, bool, bool]:
-        """Characters, and whether the article's element or surroundings are inside."""
-        chars, holds, around = node.chars, False, False
-        for child in node.children:
-            c, h, a = visit(child)
-            chars, holds, around = chars + c, holds or h, around or a
+    def visit(node: Node, inside: bool) -> tuple[int, bool, bool, bool]:
+        """Characters, and whether the article's element, surroundings or a heading are inside."""
         name, _, words = node.key.partition(".")
-        if not _is_article(node.key) and (name in NOT_ARTICLE or not BESIDE.isdisjoint(words.split())
-                                          or not holds and not (around and chars > most)):
+        chars, holds, around, titled = node.chars, False, False, name in HEADINGS
+        for child in node.children:
+            c, h, a, t = visit(child, inside or name in MAIN)
+            chars, holds, around, titled = chars + c, holds or h, around or a, titled or t
+        if not _is_article(node.key) and not (inside and titled and _is_header(name, words)) and (
+                name in NOT_ARTICLE or not BESIDE.isdisjoint(words.split())
+                or not holds and not (around and chars > most)):
             found.add(id(node))
-            return chars, False, True
-        return chars, holds or name in PAGE_WIDE, around
+            return chars, False, True, False
+        return chars, holds or name in PAGE_WIDE, around, titled
 
-    visit(wrapper)
+    visit(wrapper, False)
     return found
 
 
+def _is_header(name: str, names: str) -> bool:
+    """Whether an element is a header, and nothing else that is not article."""
+    marks = {m.lstrip("-") for m in map(_mark, names.split()) if m}
+    return (name == "header" or name not in NOT_ARTICLE and bool(marks)) and marks <= HEADERS
+
+
 def _amount(node: Node, outside: set[int]) -> tuple[int, int]:
     """Characters, and those in links, of an element and all in it that may be article."""
     chars, linked = node.chars, node.linked
@@ -302,8 +342,9 @@ def article_slots(wrapper: Node) -> set[int]:
     """``id`` of the wrapper's elements whose own text is part of the article."""
     outside = surroundings(wrapper)
     regions = next(filter(None, (_named(wrapper, name, outside) for name in MAIN)), None)
-    whole = set(map(id, regions or [wrapper]))  # may have any number of links
-    if regions is None:
+    marked = regions is not None
+    whole = {id(wrapper)}  # may have any number of links
+    if not marked:
         regions, region = [wrapper], wrapper
         while True:  # go on inside while one element holds most of the text
             inner = [c for c in region.children if id(c) not in outside and c.children]
@@ -317,7 +358,7 @@ def article_slots(wrapper: Node) -> set[int]:
     def keep(node: Node) -> None:
         chars, linked = _amount(node, outside)
         name = node.key.partition(".")[0]
-        if id(node) in outside or (id(node) not in whole and name in ("ul", "ol", "div", "table")
+        if id(node) in outside or (not marked and id(node) not in whole and name in ("ul", "ol", "div", "table")
                                    and 2 * linked > chars):
             return
         slots.add(id(node))
@@ -381,10 +422,10 @@ def _wrapper(source: str) -> tuple[Node, set[int]]:
     return wrapper, article_slots(wrapper)
 
 
-def extract(html: str | None, wrapper: str) -> str:
-    """The article of a page by the wrapper of its host."""
+def extract(html: str | None, wrapper: str, shared: frozenset[str] | None = None) -> str:
+    """The article of a page by the wrapper of its host and the names that the wrapper was made with."""
     tree, slots = _wrapper(wrapper)
-    page = page_tree(html)
+    page = page_tree(html, shared)
     texts = matched_texts(page, tree, slots)
     if texts is None:  # a page that the wrapper was not inferred from
         texts = slot_texts([page], [tree], slots)
@@ -406,21 +447,44 @@ def _bare(node: Node) -> Node:
     return node
 
 
+def shared_names(pages: DataFrame, folder: str) -> DataFrame:
+    """``(_host, _names)``: names of elements that more than half of a host's pages use, and an empty one.
+
+    ``pages`` has rows of ``(_host, html)``. Counts are stored in the folder.
+    """
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: Counter[tuple[str, str]] = Counter()
+            for host, html in zip(batch.column("_host").to_pylist(), batch.column("html")):
+                found.update((host, name) for name in {"", *_names(html.as_py() or "")})
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([h for h, _ in found], pa.string()), pa.array([n for _, n in found], pa.string()),
+                 pa.array(found.values(), pa.int64())], ["_host", "_name", "_pages"])
+
+    counts = _stored(pages.select("_host", "html").mapInArrow(counted, "_host string, _name string, _pages long")
+                     .groupBy("_host", "_name").agg(F.sum("_pages").alias("_pages")), f"{folder}/counts")
+    every = counts.where("_name = ''").select("_host", F.col("_pages").alias("_all"))
+    return counts.join(every, "_host").where("2 * _pages > _all").groupBy("_host").agg(
+        F.sort_array(F.collect_list("_name")).alias("_names"))
+
+
 def infer_wrappers(pages: DataFrame, spread: int = 32) -> DataFrame:
-    """``(_host, _wrapper)`` from rows of ``(_host, html)``."""
+    """``(_host, _wrapper)`` from rows of ``(_host, html, _names)``."""
 
     def by_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[str, Node] = {}
         for batch in batches:
+            found: dict[str, Node] = {}
+            shared = _names_by_host(batch)
             for host, html in zip(batch.column("_host").to_pylist(), batch.column("html")):
-                page = _bare(page_tree(html.as_py()))
+                page = _bare(page_tree(html.as_py(), shared[host]))
                 if host in found:
                     found[host].take(page)
                 else:
                     found[host] = page
-            yield pa.RecordBatch.from_arrays([pa.array(list(found)), pa.array(
-                [_merged(iter([n])) for n in found.values()])], ["_host", "_wrapper"])
-            found.clear()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(found), pa.string()), pa.array([_merged(iter([n])) for n in found.values()], pa.string())],
+                ["_host", "_wrapper"])
 
     def joined(rows: pd.DataFrame) -> pd.DataFrame:
         nodes = (Node.from_list(json.loads(w)) for w in sorted(rows["_wrapper"]))
@@ -428,23 +492,49 @@ def infer_wrappers(pages: DataFrame, spread: int = 32) -> DataFrame:
 
     kind = "_host string, _wrapper string"
     part = F.pmod(F.xxhash64("_wrapper"), F.lit(spread))
-    return (pages.select("_host", "html").mapInArrow(by_task, kind)
+    return (pages.select("_host", "html", "_names").mapInArrow(by_task, kind)
             .groupBy("_host", part).applyInPandas(joined, kind).groupBy("_host").applyInPandas(joined, kind))
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
-    """The pages without their ``html``, with ``text``: the article."""
+def _names_by_host(batch: pa.RecordBatch) -> dict[str, frozenset[str]]:
+    found: dict[str, frozenset[str]] = {}
+    for host, names in zip(batch.column("_host").to_pylist(), batch.column("_names")):
+        if host not in found:
+            found[host] = frozenset(names.as_py())
+    return found
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _with_host(pages: DataFrame, hosts: DataFrame, small: int) -> DataFrame:
+    """Pages with their host's row of a stored table, which all tasks get if it has up to ``small`` bytes."""
+    size = hosts.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return pages.join(F.broadcast(hosts) if size <= small else hosts, "_host")
+
+
+def extract_text(pages: DataFrame, small: int = 64 << 20) -> DataFrame:
+    """The pages without their ``html``, with ``text``: the article.
+
+    Wrappers of up to ``small`` bytes in all are handed to all tasks.
+    """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    kept = [f for f in pages.schema.fields if f.name not in ("html", "text", "_host", "_wrapper")]
+    kept = [f for f in pages.schema.fields if f.name not in ("html", "text", "_host", "_names", "_wrapper")]
     names = [f.name for f in kept]
     hosted = pages.select(*names, "html", host.alias("_host"))
+    folder = session.fresh_location(pages.sparkSession, "wrappers")
+    shared = _stored(shared_names(hosted, folder), f"{folder}/names")
+    wrappers = _stored(infer_wrappers(_with_host(hosted, shared, small)).join(shared, "_host"), f"{folder}/wrappers")
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [extract(html.as_py(), wrapper.as_py()) for html, wrapper in
-                     zip(batch.column("html"), batch.column("_wrapper"))]
+            shared = _names_by_host(batch)
+            texts = [extract(html.as_py(), wrapper.as_py(), shared[host]) for html, wrapper, host in
+                     zip(batch.column("html"), batch.column("_wrapper"), batch.column("_host").to_pylist())]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(texts, pa.string())],
                                              [*names, "text"])
 
-    return (hosted.join(infer_wrappers(hosted), "_host").select(*names, "html", "_wrapper")
+    return (_with_host(hosted, wrappers, small).select(*names, "html", "_host", "_names", "_wrapper")
             .mapInArrow(extracted, T.StructType([*kept, T.StructField("text", T.StringType())])))

@@ -122,3 +122,36 @@ def test_a_head_may_lack_its_tags():
 def test_broken_markup_ends():
     for html in ("<", "<p", "<!--" * 3000, "<a b='" * 3000, "<script>" * 3000, "<div>" * 900 + "x", "</p>" * 3000):
         assert isinstance(html_wrappers.page_tree(html), Node)
+
+
+def test_article_text_is_kept_whatever_it_looks_like():
+    links = "<ul><li><a href=/1>first source</a><li><a href=/2>second source</a></ul>"
+    assert texts_of(f"<article><p>a</p>{links}<p>b</article>") == [["a", "first source", "second source", "b"]]
+    for inner in ("<p class=share-price>12 up</p>", "<div class=search-tips><p>12 up</p></div>",
+                  "<header><h2>12 up</h2></header>", "<div class=entry-header><h2>12 up</h2></div>"):
+        assert texts_of(f"<article><p>a</p>{inner}<p>b</article>") == [["a", "12 up", "b"]]
+    for inner in ("<div class=share-buttons>Tell!</div>", "<div id=site-search-box>Find</div>",
+                  "<header>Home</header>", "<div class=related-posts><h2>More</h2></div>"):
+        assert texts_of(f"<article><p>a</p>{inner}<p>b</article>") == [["a", "b"]]
+
+
+def test_names_that_differ_by_page_do_not_grow_the_wrapper(spark, tmp_path):
+    def wrapper_of(number):
+        rows = [("h", page(f"<article class='story tag-{'abcdefgh'[i % 8]}{chr(97 + i // 8 % 26)}{chr(97 + i // 208)}'>"
+                           f"<p>{i}</p></article><div class='ad x{chr(97 + i % 26)}'>Buy!</div>")) for i in range(number)]
+        pages = spark.createDataFrame(rows, "_host string, html string")
+        names = html_wrappers.shared_names(pages, str(tmp_path / str(number)))
+        assert names.first()["_names"] == ["", "ad", "story"]
+        return html_wrappers.infer_wrappers(pages.join(names, "_host")).first()["_wrapper"]
+
+    small, large = wrapper_of(50), wrapper_of(800)
+    assert len(large) < len(small) + 50  # the numbers of characters have more digits
+    assert "tag" not in large
+
+
+def test_large_tables_of_wrappers_are_joined(spark):
+    rows = [(i, f"http://{i % 3}.test/", page(f"<article><p>{i}</article>")) for i in range(9)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for small in (0, 1 << 20):
+        found = extract_text(pages, small)
+        assert {r["page_id"]: r["text"] for r in found.collect()} == {i: str(i) for i in range(9)}
