@@ -2,8 +2,8 @@
 
 Everything here is keyed by region code.  Per-region groups hold at most one
 row per calendar day, so exact per-group statistics (medians, isotonic fits)
-are cheap; cross-region counts use mergeable sketches so no exact distinct set
-is ever gathered in one task.
+are cheap; cross-region counts reduce their rows to distinct ones before the
+shuffle, so no distinct set is ever gathered in one task.
 """
 
 from __future__ import annotations
@@ -18,16 +18,14 @@ from tallyflow.functions.text import month_text, year_text
 from tallyflow.operators import series
 
 
-def approx_regions_per_month(counts: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct regions reporting in each month (HyperLogLog++).
+def approx_regions_per_month(counts: DataFrame) -> DataFrame:
+    """Number of distinct regions reporting in each month.
 
-    The sketch is built per partition and merged, so the cost does not depend
-    on how many regions a month has.
+    Exact: a sketch may be off by a whole region, which is much in a month with few. Each
+    task reduces its rows to distinct regions first, so little is shuffled.
     """
-    keyed = counts.select(year_text("date").alias("year"), month_text("date").alias("month"),
-                          "state_code")
-    return keyed.groupBy("year", "month").agg(
-        F.approx_count_distinct("state_code", rsd=relative_sd).cast("double").alias("approx_regions"))
+    seen = counts.select(year_text("date").alias("year"), month_text("date").alias("month"), "state_code").distinct()
+    return seen.groupBy("year", "month").agg(F.count("state_code").cast("double").alias("approx_regions"))
 
 
 def approx_rise_quantiles(enriched: DataFrame, accuracy: int = 10_000) -> DataFrame:

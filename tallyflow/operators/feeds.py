@@ -82,8 +82,11 @@ def intraday_revisions(records: DataFrame, rules: Rules = NATIONAL) -> DataFrame
     return agg.where(F.col("files") >= 2)
 
 
-def approx_distinct_names(records: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct raw names per feed (HyperLogLog++)."""
-    keyed = records.select(feed_of_source("source").alias("feed"), "state_name")
-    return keyed.groupBy("feed").agg(
-        F.approx_count_distinct("state_name", rsd=relative_sd).cast("double").alias("approx_names"))
+def approx_distinct_names(records: DataFrame) -> DataFrame:
+    """Number of distinct raw names per feed.
+
+    Exact: a sketch is off by more than it should be for some of many small feeds. Each
+    task reduces its rows to distinct names first, so little is shuffled.
+    """
+    named = records.select(feed_of_source("source").alias("feed"), "state_name").distinct()
+    return named.groupBy("feed").agg(F.count("state_name").cast("double").alias("approx_names"))

@@ -65,3 +65,19 @@ SELECT COALESCE(o.state_code, n.state_code) AS state_code, COALESCE(o.date, n.da
 FROM region_counts o FULL JOIN ({CLEAN_TABLE}) n ON o.state_code = n.state_code AND o.date = n.date
 WHERE o.date IS NULL OR n.date IS NULL OR o.state IS DISTINCT FROM n.state OR o.cured IS DISTINCT FROM n.cured
    OR o.death IS DISTINCT FROM n.death OR o.positive IS DISTINCT FROM n.positive"""
+
+#: Runs of each feed's landings at most 48 hours apart.
+FEED_SESSIONS = """
+WITH landed AS (
+  SELECT DISTINCT regexp_extract(source, '^[A-Za-z][A-Za-z0-9+.-]*://[^/]*/([^/]*)', 1) AS feed, landed_at, source_seq
+  FROM snapshot_records),
+opened AS (
+  SELECT *, landed_at - lag(landed_at) OVER (PARTITION BY feed ORDER BY landed_at, source_seq) > INTERVAL 48 HOURS AS opens
+  FROM landed),
+numbered AS (
+  SELECT *, count(*) FILTER (opens) OVER (PARTITION BY feed ORDER BY landed_at, source_seq) AS session FROM opened),
+sessions AS (
+  SELECT feed, min(landed_at) AS session_start, max(landed_at) AS session_end, count(DISTINCT source_seq) AS files
+  FROM numbered GROUP BY feed, session)
+SELECT *, lead(session_start) OVER (PARTITION BY feed ORDER BY session_start) AS resumed_at FROM sessions
+"""

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tallyflow import schemas
 from tallyflow import session as _session
-from tallyflow.operators import (analytics, decode, delays, feeds, findings, forecast, graph, history, lineage,
-                                 manifest, names, quality, reports, series)
+from tallyflow.operators import (analytics, day_summaries, decode, delays, feeds, findings, forecast, graph, history,
+                                 lineage, manifest, names, quality, reports, series)
 from tallyflow.plans import cleaning, daily, incremental, merge, pipeline, replay
 from tallyflow.plans import ingest as ingest_plan
 from tallyflow.plans import report as report_plan
@@ -559,3 +559,14 @@ def bucketed_history_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = catalog.store_by_region(spark, tables.region_counts(spark, tables_dir), "tallyflow_reports",
                                     f"history_{uuid.uuid4().hex[:12]}")
     return series.enrich(table)
+
+
+def region_sketches_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a summary per day, then answer from the summaries alone how many regions reported
+    and how cases rose in every span of months."""
+    stored = _session.fresh_location(spark, "day-summaries")
+    day_summaries.summarize_days(_enriched(spark, tables_dir)).write.parquet(stored)
+    summaries = spark.read.parquet(stored)
+    found = day_summaries.answer(day_summaries.by_month(summaries), day_summaries.month_spans(summaries), months=True)
+    return found.select(F.date_format("first", "yyyy-MM").alias("from_month"),
+                        F.date_format("last", "yyyy-MM").alias("to_month"), "approx_regions", "n", "p50", "p90")
