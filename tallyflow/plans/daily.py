@@ -24,7 +24,7 @@ from tallyflow import session as _session
 from tallyflow.operators import manifest, reports, series
 from tallyflow.plans import incremental
 from tallyflow.presets import NATIONAL, Rules
-from tallyflow.streaming.state import BucketStore
+from tallyflow.streaming.state import BucketStore, Entry
 
 _L, _S = T.LongType(), T.StringType()
 RUNS = T.StructType([T.StructField("run_date", T.DateType()), *[T.StructField(c, _L) for c in (
@@ -56,6 +56,24 @@ def _month_bucket() -> F.Column:
     return F.date_format("date", "yyyy-MM")
 
 
+def restated_months(store: BucketStore, changes: DataFrame, entries: list[Entry]) -> tuple[list[Entry], list[str]]:
+    """Commit entries that bring the enriched table up to date with a changed clean table, and their months.
+
+    ``changes`` holds the ``state_code`` of each changed row, ``entries`` the staged clean table.
+    """
+    regions = changes.select(F.col("state_code").cast("long").alias("state_code")).distinct()
+    counts = store.read("clean", staged=entries).select(*schemas.CLEAN.fieldNames()).withColumn(
+        "state_code", F.col("state_code").cast("long"))
+    fresh = series.enrich(counts.join(regions, "state_code", "left_semi")).checkpoint()
+    published = store.read("enriched").join(regions, "state_code", "left_semi")
+    months = sorted(r[0] for r in row_changes(published, fresh).select(_month_bucket()).distinct().collect())
+    if not months:
+        return [], []
+    others = store.read("enriched", months).join(regions, "state_code", "left_anti")
+    content = others.unionByName(fresh.where(_month_bucket().isin(months)))
+    return store.stage("enriched", content.withColumn("bucket", _month_bucket()), months), months
+
+
 def run_day(spark: SparkSession, store: BucketStore, files: DataFrame, abbrevs: DataFrame,
             envelopes: DataFrame, day: datetime.date, rules: Rules = NATIONAL, commit: bool = True) -> None:
     """Bring one day's envelopes into all tables. ``files`` is the resolved manifest."""
@@ -63,17 +81,9 @@ def run_day(spark: SparkSession, store: BucketStore, files: DataFrame, abbrevs:
     touched = [bucket for table, bucket, _ in entries if table == "clean"]
     changes = row_changes(store.read("clean", touched), store.read("clean", touched, entries)).checkpoint()
     kinds = {r["kind"]: r["count"] for r in changes.groupBy("kind").count().collect()}
-    months: list[str] = []
-    if kinds:
-        regions = changes.select(F.col("state_code").cast("long").alias("state_code")).distinct()
-        counts = store.read("clean", staged=entries).withColumn("state_code", F.col("state_code").cast("long"))
-        fresh = series.enrich(counts.join(regions, "state_code", "left_semi")).checkpoint()
-        published = store.read("enriched").join(regions, "state_code", "left_semi")
-        months = sorted(r[0] for r in row_changes(published, fresh).select(_month_bucket()).distinct().collect())
+    enriched, months = restated_months(store, changes, entries) if kinds else ([], [])
     if months:
-        others = store.read("enriched", months).join(regions, "state_code", "left_anti")
-        content = others.unionByName(fresh.where(_month_bucket().isin(months)))
-        entries += store.stage("enriched", content.withColumn("bucket", _month_bucket()), months)
+        entries += enriched
         entries += _updated_reports(store, entries, months, rules)
     line = (day, envelopes.count(), *[kinds.get(k, 0) for k in ("added", "changed", "removed")], len(months))
     log = spark.createDataFrame([line], RUNS).withColumn("bucket", F.lit(day.isoformat()))

@@ -87,3 +87,25 @@ WITH {first_valid_cte('snapshot_records', 'source_seq, record_pos')},
 SELECT record_id, fcode AS state_code, d AS date, fname AS state, cv AS cured, dv AS death, pv AS positive
 FROM lenient_ranked l
 WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM rec_ranked r WHERE r.fcode = l.fcode AND r.d = l.d)"""
+
+_BAD_FILES = f"""
+SELECT source_seq FROM (
+  WITH {first_valid_cte('snapshot_records', 'record_id')} SELECT DISTINCT source_seq, record_id, reason FROM rec_ruled)
+GROUP BY source_seq HAVING 5 * count(reason) >= count(*)"""
+
+
+def _first_valid(files: str) -> str:
+    order = 'source_seq, record_pos, record_id'
+    return f"""WITH {first_valid_cte(f'(SELECT * FROM snapshot_records {files})', order)}
+  SELECT fcode AS state_code, d AS date, record_id, fname AS state, cv AS cured, dv AS death, pv AS positive
+  FROM rec_ranked WHERE rn = 1"""
+
+
+#: Region-days whose record changes when files with a fifth of bad records are left out.
+CHANGES_WITHOUT_BAD_FILES = f"""
+WITH bad AS MATERIALIZED ({_BAD_FILES}),
+before AS ({_first_valid('')}),
+after AS ({_first_valid('WHERE source_seq NOT IN (SELECT source_seq FROM bad)')})
+SELECT state_code, date, b.record_id AS old_record_id, a.record_id AS new_record_id, a.state, a.cured, a.death, a.positive
+FROM before b LEFT JOIN after a USING (state_code, date) WHERE a.record_id IS DISTINCT FROM b.record_id
+"""

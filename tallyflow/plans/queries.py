@@ -17,7 +17,7 @@ from tallyflow import schemas
 from tallyflow import session as _session
 from tallyflow.operators import (analytics, day_summaries, decode, delays, feeds, findings, forecast, graph, history,
                                  lineage, manifest, names, quality, reports, series)
-from tallyflow.plans import cleaning, daily, incremental, merge, pipeline, replay
+from tallyflow.plans import backout, cleaning, daily, incremental, merge, pipeline, replay
 from tallyflow.plans import ingest as ingest_plan
 from tallyflow.plans import report as report_plan
 from tallyflow.plans.enrich import enrich_and_publish
@@ -536,6 +536,13 @@ def quarantine_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay.replay(spark, store, run=1)
 
 
+def bad_file_backout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all files, then take those back of whose records a fifth or more breaks a rule."""
+    records = _records(spark, tables_dir)
+    store = backout.load(spark, _session.fresh_location(spark, "backout"), records)
+    return backout.take_back(spark, store, records, backout.bad_files(records), run=1)
+
+
 # ---------------------------------------------------------------- regions over time
 
 def region_merge_history(spark: SparkSession, tables_dir: str) -> DataFrame:
