@@ -23,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow import session as _session
 from tallyflow.functions.fixes import code_rule_applies, fixed_code, fixed_name, is_sentinel_code
 from tallyflow.functions.parsing import parse_date_key, strict_int
 from tallyflow.operators.partitioning import spread_thin_input
@@ -109,12 +110,13 @@ def classify(records: DataFrame, rules: Rules = NATIONAL,
     columns = list(records.columns)
     hashed = records.withColumn("_row", F.xxhash64(*[F.col(c) for c in columns]))
     # The row rules run before the copies are collapsed and their results ride
-    # along as grouping columns (they are functions of the row), so the one
-    # shuffle that collapses copies carries them and both sides of the winner
-    # join reuse it instead of evaluating the rules again.  Grouping by the
-    # content hash as well lets a thin input be spread on the hash first.
+    # along as grouping columns (they are functions of the row).  The collapsed
+    # rows are checkpointed, so both sides of the winner join read them and the
+    # input is read and parsed once.  Grouping by the content hash as well lets a
+    # thin input be spread on the hash first.
     ruled_rows = apply_row_rules(spread_thin_input(hashed, "_row"), rules, date_key)
-    ruled = ruled_rows.groupBy(*ruled_rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    _session.checkpoint_dir(records.sparkSession)
+    ruled = ruled_rows.groupBy(*ruled_rows.columns).agg(F.count(F.lit(1)).alias("_copies")).checkpoint()
     ranking = [*order, "_row"]
     winner_fields = [*ranking, *[c for c in carry if c not in ranking]]
     valid = F.col("reason").isNull()
@@ -123,8 +125,7 @@ def classify(records: DataFrame, rules: Rules = NATIONAL,
     keyed = ruled.select("*", F.when(valid, F.col("fixed_code")).otherwise(spread).alias("_k1"),
                          F.col("date").alias("_k2"), valid.alias("_k3"))
     # Winners are aggregated over all keyed rows: invalid rows only add a few
-    # salted groups.  The null-safe join condition lets the optimizer infer no
-    # filters, so the row rules are evaluated once, where the rows are spread.
+    # salted groups.
     winners = (keyed.groupBy("_k1", "_k2", "_k3")
                .agg(F.min(F.struct(*[F.col(c) for c in winner_fields])).alias("_win"))
                .withColumnsRenamed({"_k1": "_w1", "_k2": "_w2", "_k3": "_w3"}))

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def dense_rank_desc(df: DataFrame, group: str, value: str, rank_col: str = "rank",
                     buckets: int = 1, accuracy: int = 10_000) -> DataFrame:
     """Add the dense rank of ``value`` within ``group``, largest first.

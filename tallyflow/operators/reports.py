@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyflow import session as _session
 from tallyflow.functions.text import week_start
 from tallyflow.operators import series
 from tallyflow.operators.ranking import dense_rank_desc
@@ -143,15 +144,18 @@ def all_rankings(enriched: DataFrame, rules: Rules = NATIONAL) -> DataFrame:
 
 
 def year_over_year_rank_change(enriched: DataFrame, rules: Rules = NATIONAL,
-                               buckets: int = 1) -> DataFrame:
+                               rows_per_task: int = 1_000_000) -> DataFrame:
     """Each group's dense case rank per year and its move since the previous year.
 
-    With more than one of ``buckets`` a year's groups are ranked by so many tasks; the
-    previous year's rank is a ``lag`` over the group's own few yearly rows, not a self-join.
+    The yearly totals are checkpointed, so the table is read once however they are ranked: by as
+    many tasks a year as their number asks for.  The previous year's rank is a ``lag`` over the
+    group's own few yearly rows, not a self-join.
     """
-    totals = yearly_state_totals(enriched, rules).where(F.col("total_positive").isNotNull())
-    ranked = dense_rank_desc(totals.select("year", "state", "state_code", "total_positive"),
-                             "year", "total_positive", buckets=buckets)
+    _session.checkpoint_dir(enriched.sparkSession)
+    totals = yearly_state_totals(enriched, rules).where(F.col("total_positive").isNotNull()).select(
+        "year", "state", "state_code", "total_positive").checkpoint()
+    largest = totals.groupBy("year").count().agg(F.max("count")).first()[0] or 0
+    ranked = dense_rank_desc(totals, "year", "total_positive", buckets=-(-largest // rows_per_task))
     w = Window.partitionBy("state", "state_code").orderBy("year")
     prev_year = F.lag("year").over(w)
     prev_rank = F.when(prev_year.cast("int") == F.col("year").cast("int") - 1,

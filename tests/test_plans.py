@@ -7,6 +7,7 @@ import pytest
 from tallyflow.operators import decode, quality, reports, series
 from tallyflow.plans import queries
 from tallyflow.sources import tables
+from tests.helpers import rows_of
 
 
 @pytest.fixture
@@ -49,9 +50,11 @@ def test_as_of_filter_reaches_the_scan(spark, sf):
 
 
 def test_no_python_in_the_cleaning_plan(spark, sf):
-    plan = plan_of(quality.classify(tables.snapshot_records(spark, sf)))
-    for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF"):
-        assert marker not in plan
+    records = tables.snapshot_records(spark, sf)
+    for df in (quality.apply_row_rules(records), quality.classify(records)):
+        plan = plan_of(df)
+        for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF"):
+            assert marker not in plan
 
 
 def test_legacy_lookup_is_broadcast(spark, sf):
@@ -71,8 +74,36 @@ def test_summaries_of_raw_records_need_no_join(spark, sf, query):
     assert "Join" not in plan_of(query(spark, sf))
 
 
-def test_rank_moves_read_their_table_once(spark, sf):
-    assert plan_of(queries.year_over_year_rank_change(spark, sf)).count("Scan parquet") == 1
+def rows_read(spark, table, job) -> int:
+    """How many rows of the table a job reads, each as often as it reads it."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    job(table.mapInPandas(counted, table.schema)).collect()
+    return read.value
+
+
+@pytest.mark.parametrize("rows_per_task", [7, 1_000_000])
+def test_rank_moves_read_their_table_once(spark, sf, rows_per_task):
+    counts = tables.region_counts(spark, sf)
+    read = rows_read(spark, counts, lambda df: reports.year_over_year_rank_change(
+        series.enrich(df), rows_per_task=rows_per_task))
+    assert read == counts.count()
+
+
+def test_a_year_is_ranked_alike_by_any_number_of_tasks(spark, sf):
+    enriched = series.enrich(tables.region_counts(spark, sf))
+    one, many = (rows_of(reports.year_over_year_rank_change(enriched, rows_per_task=n)) for n in (1_000_000, 7))
+    assert one == many
+
+
+def test_classification_reads_its_input_once(spark, sf):
+    records = tables.snapshot_records(spark, sf)
+    assert rows_read(spark, records, quality.classify) == records.count()
 
 
 def test_spread_touches_only_thin_inputs(spark):
