@@ -137,3 +137,14 @@ def test_a_table_over_other_files_is_not_read(spark, sf, tmp_path):
     assert catalog.register_and_recover(spark, *args, str(tmp_path / "one")).count() == first.count()
     with pytest.raises(catalog.OtherLocationError):
         catalog.register_and_recover(spark, *args, str(tmp_path / "two"))
+
+
+def test_readers_of_a_table_share_it_evenly(spark):
+    url = jdbc.embedded_derby_url("readers_share_it")
+    # Nearly all rows have small keys; some have none.
+    rows = [(i % 500,) for i in range(4000)] + [(10 ** 6 + i,) for i in range(20)] + [(None,)] * 5 + [(-7,)]
+    spark.createDataFrame(rows, "k long").write.jdbc(url, "SHARED", mode="overwrite", properties=jdbc.DERBY_PROPERTIES)
+    back = jdbc.scan_table(spark, url, "SHARED", jdbc.DERBY_PROPERTIES, partition_column="k", num_partitions=4)
+    assert sorted(str(r[0]) for r in back.collect()) == sorted(str(r[0]) for r in rows)
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 1400
