@@ -27,10 +27,11 @@ def classify_once(spark: SparkSession, records: DataFrame, rules: Rules = NATION
     The classification is deterministic (it does not depend on row order), so
     both sinks see the same rows even if a lost block is recomputed; it is
     persisted to memory and local disk rather than checkpointed to shared
-    storage, which would write the whole classification once more.
+    storage, which would write the whole classification once more.  Only what the clean
+    table and the quarantine hold is kept, so that nothing else is shuffled for them.
     """
-    return quality.classify(records, rules, order=order, carry=carry).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    classified = quality.classify(records, rules, order=order, carry=carry)
+    return classified.select(*quality.SINK_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def clean_and_quarantine(spark: SparkSession, records: DataFrame, clean_path: str,

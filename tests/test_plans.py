@@ -118,3 +118,9 @@ def test_spread_touches_only_thin_inputs(spark):
     placed = spread.withColumn("p", F.spark_partition_id())
     first = sorted(map(tuple, placed.collect()))
     assert first == sorted(map(tuple, placed.collect()))  # same placement when recomputed
+
+
+def test_classified_records_are_read_by_column(spark, sf):
+    clean = quality.clean_rows(quality.classify(tables.snapshot_records(spark, sf)))
+    scans = [line for line in plan_of(clean).splitlines() if "FileScan parquet" in line]
+    assert scans and not any("source#" in line or "landed_at#" in line for line in scans)
