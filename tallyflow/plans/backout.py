@@ -44,7 +44,7 @@ def load(spark: SparkSession, root: str, records: DataFrame, rules: Rules = NATI
     """A new store with the tables built from all records."""
     _session.checkpoint_dir(spark)
     store = BucketStore(spark, root, TABLES)
-    classified = quality.classify(records, rules, order=ORDER).checkpoint()
+    classified = _session.stored(quality.classify(records, rules, order=ORDER), "classified-records")
     month = F.date_format("date", "yyyy-MM")
     clean = quality.clean_rows(classified, extra=("record_id", "source_seq")).withColumn("bucket", month)
     rejects = quality.rejected_rows(classified).withColumn("bucket", month_bucket(F.col("date_key")))
@@ -71,9 +71,10 @@ def take_back(spark: SparkSession, store: BucketStore, records: DataFrame, files
     """
     _session.checkpoint_dir(spark)
     month, key = F.date_format("date", "yyyy-MM"), ["state_code", "date"]
-    gone = files.select("source_seq").unionByName(store.read("files_taken_back")).distinct().checkpoint()
-    taken = store.read("clean").join(gone, "source_seq", "left_semi").select(
-        *key, F.col("record_id").alias("old_record_id")).checkpoint()
+    # Kept as files, since their size tells Spark when to send them to the records instead of moving those.
+    gone = _session.stored(files.select("source_seq").unionByName(store.read("files_taken_back")).distinct(), "bad-files")
+    taken = _session.stored(store.read("clean").join(gone, "source_seq", "left_semi").select(
+        *key, F.col("record_id").alias("old_record_id")), "taken-back")
     if taken.isEmpty():
         return spark.createDataFrame([], CHANGES)
     held = quality.valid_rows(records.join(gone, "source_seq", "left_anti"), rules, ORDER)
@@ -81,8 +82,8 @@ def take_back(spark: SparkSession, store: BucketStore, records: DataFrame, files
                       F.col("death_value").alias("death"), F.col("positive_value").alias("positive"))
     heirs = (held.withColumn("state_code", F.col("fixed_code")).join(taken.select(*key), key, "left_semi")
              .groupBy(*key).agg(F.min_by(values, "place").alias("r")).select(*key, "r.*"))
-    changes = taken.join(heirs.withColumnRenamed("record_id", "new_record_id"), key, "left").withColumn(
-        "bucket", month).checkpoint()
+    changes = _session.stored(taken.join(heirs.withColumnRenamed("record_id", "new_record_id"), key, "left").withColumn(
+        "bucket", month), "changed-days")
 
     months = _buckets(changes)
     added = changes.where("new_record_id is not null").withColumnRenamed("new_record_id", "record_id")
