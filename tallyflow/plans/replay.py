@@ -36,7 +36,7 @@ def load(spark: SparkSession, root: str, records: DataFrame, rules: Rules = NATI
     """Clean raw records into a new store: the clean table and the quarantine of the rest."""
     _session.checkpoint_dir(spark)
     store = BucketStore(spark, root, TABLES)
-    classified = quality.classify(records, rules).checkpoint()
+    classified = _session.stored(quality.classify(records, rules), "classified-records")
     clean = quality.clean_rows(classified).withColumn("bucket", F.date_format("date", "yyyy-MM"))
     rejects = quality.rejected_rows(classified, QUARANTINE.fieldNames()).withColumn(
         "bucket", month_bucket(F.col("date_key")))
@@ -64,7 +64,7 @@ def replay(spark: SparkSession, store: BucketStore, run: int, rules: Rules = NAT
     """Recover what can be recovered; returns the records that this run added."""
     _session.checkpoint_dir(spark)
     quarantine, clean = store.read("quarantine"), store.read("clean")
-    found = recoverable(quarantine, clean, rules).withColumn("bucket", F.date_format("date", "yyyy-MM")).checkpoint()
+    found = _session.stored(recoverable(quarantine, clean, rules).withColumn("bucket", F.date_format("date", "yyyy-MM")), "recovered")
     months = _buckets(found)
     if not months:
         return spark.createDataFrame([], RECOVERED)
