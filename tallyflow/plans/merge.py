@@ -49,8 +49,7 @@ def insert_new_keys(spark: SparkSession, target_path: str, batch: DataFrame,
     target = _read_or_empty(spark, target_path, schema)
     batch_keys = batch.select(*key).distinct()
     existing = target.select(*key).join(batch_keys, on=list(key), how="left_semi")
-    _session.checkpoint_dir(spark)
-    existing = existing.checkpoint(eager=True)
+    existing = _session.stored(existing, "existing-keys")
     new_rows = batch.join(existing, on=list(key), how="left_anti")
     skipped = batch.join(existing, on=list(key), how="left_semi")
     if skipped_path is not None:
@@ -134,7 +133,7 @@ def merge_late_rows(spark: SparkSession, location: str, late: DataFrame) -> Late
 
     untouched = published.where(in_months).join(codes, on="state_code", how="left_anti")
     content = untouched.unionByName(recomputed.where(in_months))
-    content = content.select(*cols).checkpoint(eager=True)
+    content = _session.stored(content.select(*cols), "rewritten-months")
     if not content.isEmpty():
         (layout_for_write(content)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
