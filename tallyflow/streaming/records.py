@@ -59,7 +59,7 @@ def apply_records_batch(spark: SparkSession, store: BucketStore, batch: DataFram
                              code_buckets)
 
     fresh = batch.select(*schemas.SNAPSHOT_RECORDS.fieldNames())
-    fresh = fresh.withColumn("bucket", bucket_of_raw(fresh)).checkpoint(eager=True)
+    fresh = _session.stored(fresh.withColumn("bucket", bucket_of_raw(fresh)), "landed-records")
     buckets = sorted(r[0] for r in fresh.select("bucket").distinct().collect())
     if not buckets:
         if commit:
@@ -67,8 +67,8 @@ def apply_records_batch(spark: SparkSession, store: BucketStore, batch: DataFram
         return True
     current = store.read("records", buckets)
     current = current.withColumn("bucket", bucket_of_raw(current))
-    records = current.unionByName(fresh).checkpoint(eager=True)
-    classified = quality.classify(records, rules).checkpoint(eager=True)
+    records = current.unionByName(fresh)
+    classified = _session.stored(quality.classify(records, rules), "classified-records")
     tagged = classified.withColumn(
         "bucket", record_bucket(F.col("date_key"), F.col("fixed_code"), code_buckets))
     clean = quality.clean_rows(tagged, extra=("bucket",))
