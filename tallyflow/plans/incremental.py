@@ -70,7 +70,7 @@ def stage_envelope_batch(spark: SparkSession, store: BucketStore, files: DataFra
     """Write what the envelopes change and return its commit entries, none if all of them
     were applied before."""
     _session.checkpoint_dir(spark)
-    fresh = pending(store, envelopes).select("fetch_id", _day_bucket().alias("bucket")).checkpoint()
+    fresh = _session.stored(pending(store, envelopes).select("fetch_id", _day_bucket().alias("bucket")), "new-fetches")
     days = sorted(r[0] for r in fresh.select("bucket").distinct().collect())
     if not days:
         return []
@@ -81,23 +81,24 @@ def stage_envelope_batch(spark: SparkSession, store: BucketStore, files: DataFra
     latest = decode.latest_fetch_per_path(good)
     texts = good.select("fetch_id", "fetched_at",
                         F.array_join("payload.blob.rawLines", "").alias("text"))
-    cand = (files.join(latest, on=["listing_id", "path"]).join(texts, on="fetch_id")
-            .select(*DOC_SCHEMA.fieldNames())
-            .withColumn("bucket", month_bucket(F.col("date_key"))).checkpoint(eager=True))
+    cand = _session.stored(
+        files.join(latest, on=["listing_id", "path"]).join(texts, on="fetch_id")
+        .select(*DOC_SCHEMA.fieldNames()).withColumn("bucket", month_bucket(F.col("date_key"))), "fetched-documents")
     buckets = sorted(r[0] for r in cand.select("bucket").distinct().collect())
     if not buckets:
         return applied
 
     current = store.read("docs", buckets).withColumn("bucket", month_bucket(F.col("date_key")))
-    docs = (current.unionByName(cand)
-            .groupBy("listing_id", "date_key")
-            .agg(F.max_by(F.struct(*DOC_SCHEMA.fieldNames(), "bucket"),
-                          F.struct("fetched_at", "fetch_id")).alias("d"))
-            .select("d.*").checkpoint(eager=True))
-
-    formatted = decode.with_format(docs).drop("text")
+    docs = _session.stored(
+        current.unionByName(cand)
+        .groupBy("listing_id", "date_key")
+        .agg(F.max_by(F.struct(*DOC_SCHEMA.fieldNames(), "bucket"), F.struct("fetched_at", "fetch_id")).alias("d"))
+        .select("d.*"), "current-documents")
+
+    # Documents are decoded once for all that reads their records.
+    formatted = _session.stored(decode.with_format(docs).drop("text"), "decoded-documents")
     records = decode.decoded_records(formatted, abbrevs)
-    classified = classify_decoded(records, rules).checkpoint(eager=True)
+    classified = _session.stored(classify_decoded(records, rules), "classified-records")
     clean = quality.clean_rows(classified).withColumn(
         "bucket", F.date_format("date", "yyyy-MM"))
     rejects = quarantine_rows(classified, formatted, abbrevs).select(
@@ -134,7 +135,7 @@ def run_batches(spark: SparkSession, listings: DataFrame, envelopes: DataFrame,
     """
     store = ingest_store(spark, root)
     _session.checkpoint_dir(spark)
-    files = manifest.resolve(listings, rules).checkpoint(eager=True)
+    files = _session.stored(manifest.resolve(listings, rules), "manifest")
     keyed = envelopes.withColumn("_batch", fetch_day(F.col("fetched_at")))
     days = sorted(r[0] for r in pending(store, keyed).select("_batch").distinct().collect())
     for day in days[:max_batches]:

@@ -33,7 +33,7 @@ def run_snapshot_stream(spark: SparkSession, envelope_dir: str, listings: DataFr
     """
     _session.checkpoint_dir(spark)
     store = incremental.ingest_store(spark, state_root)
-    files = manifest.resolve(listings, rules).checkpoint(eager=True)
+    files = _session.stored(manifest.resolve(listings, rules), "manifest")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         incremental.apply_envelope_batch(batch.sparkSession, store, files, abbrevs, batch,
