@@ -64,7 +64,7 @@ def restated_months(store: BucketStore, changes: DataFrame, entries: list[Entry]
     regions = changes.select(F.col("state_code").cast("long").alias("state_code")).distinct()
     counts = store.read("clean", staged=entries).select(*schemas.CLEAN.fieldNames()).withColumn(
         "state_code", F.col("state_code").cast("long"))
-    fresh = series.enrich(counts.join(regions, "state_code", "left_semi")).checkpoint()
+    fresh = _session.stored(series.enrich(counts.join(regions, "state_code", "left_semi")), "daily-changes")
     published = store.read("enriched").join(regions, "state_code", "left_semi")
     months = sorted(r[0] for r in row_changes(published, fresh).select(_month_bucket()).distinct().collect())
     if not months:
@@ -79,7 +79,7 @@ def run_day(spark: SparkSession, store: BucketStore, files: DataFrame, abbrevs:
     """Bring one day's envelopes into all tables. ``files`` is the resolved manifest."""
     entries = incremental.stage_envelope_batch(spark, store, files, abbrevs, envelopes, rules)
     touched = [bucket for table, bucket, _ in entries if table == "clean"]
-    changes = row_changes(store.read("clean", touched), store.read("clean", touched, entries)).checkpoint()
+    changes = _session.stored(row_changes(store.read("clean", touched), store.read("clean", touched, entries)), "row-changes")
     kinds = {r["kind"]: r["count"] for r in changes.groupBy("kind").count().collect()}
     enriched, months = restated_months(store, changes, entries) if kinds else ([], [])
     if months:
@@ -111,7 +111,7 @@ def run_days(spark: SparkSession, listings: DataFrame, envelopes: DataFrame, abb
     """Run every day that has envelopes and has not run yet, in order; at most ``max_days``."""
     _session.checkpoint_dir(spark)
     store = BucketStore(spark, root, TABLES)
-    files = manifest.resolve(listings, rules).checkpoint()
+    files = _session.stored(manifest.resolve(listings, rules), "manifest")
     dated = envelopes.withColumn("_day", F.to_date("fetched_at"))
     done = store.read("runs").select(F.col("run_date").alias("_day"))
     days = dated.select("_day").distinct().join(done, "_day", "left_anti").collect()
