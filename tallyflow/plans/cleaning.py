@@ -17,7 +17,6 @@ from tallyflow.sources.quarantine import append_rejects, next_run, read_run
 class CleanResult:
     clean: DataFrame
     rejects: DataFrame
-    classified: DataFrame
 
 
 def classify_once(spark: SparkSession, records: DataFrame, rules: Rules = NATIONAL,
@@ -40,16 +39,12 @@ def clean_and_quarantine(spark: SparkSession, records: DataFrame, clean_path: st
     """Overwrite the clean table and append this run's rejects to the quarantine.
 
     Without a number the run gets the next one that the quarantine lacks.
-    The classification is kept only while the two sinks are written; the
-    returned tables are read back from what was written.
+    The returned tables are read back from what was written.
     """
     run = next_run(spark, quarantine_path) if run is None else run
-    classified = classify_once(spark, records, rules)
-    try:
-        quality.clean_rows(classified).write.mode("overwrite").parquet(clean_path)
-        append_rejects(quality.rejected_rows(classified), quarantine_path, run)
-    finally:
-        classified.unpersist()
+    clean, rejects = quality.clean_and_rejected(records, rules)
+    clean.write.mode("overwrite").parquet(clean_path)
+    append_rejects(rejects, quarantine_path, run)
     clean = spark.read.schema(schemas.CLEAN).parquet(clean_path)
     rejects = read_run(spark, quarantine_path, schemas.QUARANTINE, run)
-    return CleanResult(clean=clean, rejects=rejects, classified=classified)
+    return CleanResult(clean=clean, rejects=rejects)

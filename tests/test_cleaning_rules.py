@@ -51,13 +51,16 @@ ROWS = [
 ]
 
 
-@pytest.fixture
-def classified(spark):
+def _records(spark):
     data = [(i, c, n, cu, de, po, dk, "https://feeds.example.test/f/x.json", seq, pos,
              datetime.datetime(2021, 3, 2))
             for i, (c, n, cu, de, po, dk, seq, pos, _) in enumerate(ROWS)]
-    df = spark.createDataFrame(data, schemas.SNAPSHOT_RECORDS)
-    return {r.record_id: r for r in quality.classify(df.repartition(3)).collect()}
+    return spark.createDataFrame(data, schemas.SNAPSHOT_RECORDS)
+
+
+@pytest.fixture
+def classified(spark):
+    return {r.record_id: r for r in quality.classify(_records(spark).repartition(3)).collect()}
 
 
 def test_each_record_gets_its_outcome(classified):
@@ -97,3 +100,18 @@ def test_clean_plus_rejects_is_the_input(spark, tables_root):
     again = quality.clean_rows(quality.classify(recs.repartition(7, "source"))).exceptAll(clean)
     assert again.count() == 0
     assert rejects.where(F.col("reason").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("marked", [quality.MARKED_RECORDS, 0])
+def test_sinks_get_what_classify_decides_without_shuffling_records(spark, monkeypatch, marked):
+    monkeypatch.setattr(quality, "MARKED_RECORDS", marked)
+    given = _records(spark)
+    records = given.union(given.where("record_id < 5"))  # some exact copies
+    classified = quality.classify(records).cache()
+    clean, rejected = quality.clean_and_rejected(records)
+    assert sorted(clean.collect()) == sorted(
+        quality.clean_rows(classified).select(*clean.columns).collect())
+    order = ["record_pos", "reason"]
+    assert rejected.orderBy(order).collect() == quality.rejected_rows(classified).orderBy(order).collect()
+    plan = rejected._jdf.queryExecution().executedPlan().toString()
+    assert ("SortMergeJoin" not in plan) or marked == 0
