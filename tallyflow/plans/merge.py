@@ -102,37 +102,38 @@ def merge_late_rows(spark: SparkSession, location: str, late: DataFrame) -> Late
     next date, which may lie in another month.  Those month partitions are
     rewritten whole (dynamic partition overwrite) and only they are read, through
     a literal partition filter; no other file is touched.
-    The new partition contents are checkpointed before the write, so the write
-    never reads the files it replaces.
+    The late and the recomputed rows are stored once for all that reads them, and so are
+    the new partition contents, so the write never reads the files it replaces.
     """
     late = late.select(*[F.col(c) for c in COUNT_COLUMNS]).withColumn(
         "state_code", F.col("state_code").cast("long"))
     late = late.groupBy(*KEY).agg(F.max(F.struct("positive", "cured", "death", "state")).alias("r")).select(
         *KEY, "r.state", "r.cured", "r.death", "r.positive")
+    late = _session.stored(late, "late-rows")
     published = _read_or_empty(spark, location, schemas.ENRICHED)
     codes = late.select("state_code").distinct()
     old = published.join(codes, on="state_code", how="left_semi")
     kept_old = old.select(*COUNT_COLUMNS).join(late.select(*KEY), on=list(KEY), how="left_anti")
-    recomputed = series.enrich(kept_old.unionByName(late))
-
+    # A late row sets its own change and that of its region's next row.
+    both = kept_old.withColumn("_late", F.lit(False)).unionByName(late.withColumn("_late", F.lit(True)))
+    touched = F.col("_late") | F.lag("_late", 1, False).over(series.by_region())
+    deltas = series.cumulative_to_delta(both.withColumn("_touched", touched))
     cols = list(series.ENRICHED_COLUMNS)
+    recomputed = _session.stored(series.with_calendar(deltas).select(*cols, "_touched"), "recomputed-rows")
+
     same = F.lit(True)
     for c in cols:
         same = same & F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}"))
     compared = recomputed.alias("n").join(old.alias("o"), on=list(KEY), how="left")
-    changed_months = compared.where(~same).select(
-        F.col("n.year").alias("year"), F.col("n.month").alias("month")).distinct()
     _session.checkpoint_dir(spark)
-    changed_months = changed_months.checkpoint(eager=True)
-    # A late row sets its own change and that of its region's next row.
-    marked = recomputed.join(late.select(*KEY, F.lit(True).alias("_late")), on=list(KEY), how="left")
-    touched = F.col("_late") | F.lag("_late").over(series.by_region())
-    affected = (marked.select("year", "month", touched.alias("_touched")).where("_touched")
-                .select("year", "month").distinct().checkpoint(eager=True))
+    months = compared.groupBy(F.col("n.year").alias("year"), F.col("n.month").alias("month")).agg(
+        F.max(~same).alias("changed"), F.max("_touched").alias("touched")).checkpoint(eager=True)
+    changed_months = months.where("changed").select("year", "month")
+    affected = months.where("touched").select("year", "month")
     in_months = month_filter(changed_months)
 
     untouched = published.where(in_months).join(codes, on="state_code", how="left_anti")
-    content = untouched.unionByName(recomputed.where(in_months))
+    content = untouched.unionByName(recomputed.drop("_touched").where(in_months))
     content = _session.stored(content.select(*cols), "rewritten-months")
     if not content.isEmpty():
         (layout_for_write(content)

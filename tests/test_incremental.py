@@ -210,6 +210,21 @@ def test_two_versions_of_a_key_in_one_late_batch_leave_one_row(spark, tmp_path):
         [(2, 5, 5), (3, 9, 4)]
 
 
+def test_a_merge_reads_its_late_rows_once(spark, tmp_path):
+    kind = "state_code long, date date, state string, cured int, death int, positive int"
+    location, read = str(tmp_path / "enriched"), spark.sparkContext.accumulator(0)
+
+    def noted(row):
+        read.add(1)
+        return row
+
+    rows = [(1, datetime.date(2022, 1, day), "a", 0, 0, day) for day in (1, 2, 3)]
+    merge.publish_initial(spark, spark.createDataFrame(rows[:1], kind), location)
+    late = spark.createDataFrame(spark.sparkContext.parallelize(rows[1:], 1).map(noted), kind)
+    assert merge.merge_late_rows(spark, location, late).table.count() == 3
+    assert read.value == 2
+
+
 def test_each_refresh_keeps_its_rejects_and_writes_its_reports(spark, sf, tmp_path):
     base = str(tmp_path / "base")
     sources = (tables.feed_listings(spark, sf), tables.snapshot_envelopes(spark, sf), tables.region_abbrevs(spark, sf))
