@@ -106,15 +106,23 @@ def discounts(counts_of_counts: list[int]) -> tuple[float, float, float]:
 
 def _count_pairs(bits: int):
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _mapped.cache_clear()  # models that this worker has read for earlier jobs
         for batch in slices(batches, max_bytes=_COUNT_BYTES):
             parts = [_tokens(Texts(b.column("text"), lower=True))[:2] for b in slices([batch])]
             before, after = (np.concatenate(x) for x in zip(*parts))
-            words, number = np.unique(np.concatenate([before, after]), return_inverse=True)
-            number = number.astype(np.uint64)
-            pair = np.sort(number[:len(before)] << np.uint64(32) | number[len(before):])
+            del parts
+            # Words are looked up rather than numbered by unique(), which takes several times the memory.
+            words = np.unique(np.concatenate([before, after]))
+            pair = np.searchsorted(words, before).astype(np.uint64)
+            pair <<= np.uint64(32)
+            pair |= np.searchsorted(words, after).astype(np.uint64)
+            pair.sort()
             at = np.flatnonzero(np.append(True, pair[1:] != pair[:-1]))
-            count = np.diff(np.append(at, len(pair)))
-            before, after = words[pair[at] >> np.uint64(32)], words[pair[at] & np.uint64(0xFFFFFFFF)]
+            count = np.diff(np.append(at, len(pair))).astype("<u4")
+            pair = pair[at]
+            del at
+            before, after = words[pair >> np.uint64(32)], words[pair & np.uint64(0xFFFFFFFF)]
+            del pair
             shift = np.uint64(_BITS - bits)
             cell = ((before >> shift) << np.uint64(bits) | after >> shift).astype(np.int64)
             order = np.argsort(cell, kind="stable")
@@ -123,7 +131,7 @@ def _count_pairs(bits: int):
                 own = order[i:j]
                 new = np.flatnonzero(np.append(True, before[own][1:] != before[own][:-1]))
                 rows.append((name, _pack(before[own][new]), np.diff(np.append(new, j - i)).astype("<u4").tobytes(),
-                             _pack(after[own]), count[own].astype("<u4").tobytes()))
+                             _pack(after[own]), count[own].tobytes()))
             names = ["cell", "before", "runs", "after", "counts"]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names)
 

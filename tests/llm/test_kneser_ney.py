@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 from math import isclose, log10
@@ -81,3 +82,15 @@ def test_a_missing_part_is_an_error(spark):
     elsewhere = replace(model, folder=model.folder + "-of-another-machine")
     with pytest.raises(Exception, match="is missing in"):
         kneser_ney.score(docs, elsewhere).collect()
+
+
+def test_counting_pairs_takes_few_times_the_memory_of_the_texts():
+    words = np.random.default_rng(1).integers(0, 20_000, (9_000, 300)).astype(str)
+    batch = pa.RecordBatch.from_arrays([pa.array([" ".join(w) for w in words])], ["text"])
+    tracemalloc.start()
+    try:
+        for _ in kneser_ney._count_pairs(4)(iter([batch])):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 18 * batch.nbytes
+    finally:
+        tracemalloc.stop()
