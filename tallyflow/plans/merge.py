@@ -103,7 +103,7 @@ def merge_late_rows(spark: SparkSession, location: str, late: DataFrame) -> Late
     rewritten whole (dynamic partition overwrite) and only they are read, through
     a literal partition filter; no other file is touched.
     The late and the recomputed rows are stored once for all that reads them, and so are
-    the new partition contents, so the write never reads the files it replaces.
+    the other regions' rows of those months, so the write never reads the files it replaces.
     """
     late = late.select(*[F.col(c) for c in COUNT_COLUMNS]).withColumn(
         "state_code", F.col("state_code").cast("long"))
@@ -133,8 +133,8 @@ def merge_late_rows(spark: SparkSession, location: str, late: DataFrame) -> Late
     in_months = month_filter(changed_months)
 
     untouched = published.where(in_months).join(codes, on="state_code", how="left_anti")
-    content = untouched.unionByName(recomputed.drop("_touched").where(in_months))
-    content = _session.stored(content.select(*cols), "rewritten-months")
+    untouched = _session.stored(untouched.select(*cols), "untouched-rows")
+    content = untouched.unionByName(recomputed.drop("_touched").where(in_months)).select(*cols)
     if not content.isEmpty():
         (layout_for_write(content)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -225,6 +225,22 @@ def test_a_merge_reads_its_late_rows_once(spark, tmp_path):
     assert read.value == 2
 
 
+def test_a_merge_stores_the_rows_of_its_regions_once(spark, tmp_path, monkeypatch):
+    kind = "state_code long, date date, state string, cured int, death int, positive int"
+    rows = [(code, datetime.date(2022, 1, day), "a", 0, 0, day) for code in (1, 2) for day in (1, 2, 3)]
+    location, kept, stored = str(tmp_path / "enriched"), {}, merge._session.stored
+
+    def counted(df, name):
+        kept[name] = (found := stored(df, name)).count()
+        return found
+
+    merge.publish_initial(spark, spark.createDataFrame(rows[:1] + rows[3:], kind), location)
+    monkeypatch.setattr(merge._session, "stored", counted)
+    result = merge.merge_late_rows(spark, location, spark.createDataFrame(rows[1:3], kind))
+    assert rows_of(result.table) == rows_of(series.enrich(spark.createDataFrame(rows, kind)))
+    assert sum(kept.values()) == 2 + 3 + 3  # late rows, their region's rows and the other region's
+
+
 def test_each_refresh_keeps_its_rejects_and_writes_its_reports(spark, sf, tmp_path):
     base = str(tmp_path / "base")
     sources = (tables.feed_listings(spark, sf), tables.snapshot_envelopes(spark, sf), tables.region_abbrevs(spark, sf))
