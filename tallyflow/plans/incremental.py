@@ -8,7 +8,7 @@ key share its date, hence its month).
 
 State lives in a :class:`~tallyflow.streaming.state.BucketStore` with three
 tables bucketed by the month of the file's date key (``invalid`` for keys that
-are not dates): ``docs`` (the chosen document per manifest file), ``clean``
+are not dates): ``documents`` (the chosen document per manifest file, decoded), ``clean``
 and ``quarantine``.  A fourth, ``applied``, holds the ids of all applied fetches
 by fetch day.  Progress is kept by fetch and not by batch: whatever arrives later,
 in whichever batch and for whichever day, is applied once.  Each batch commits
@@ -36,9 +36,11 @@ DOC_SCHEMA = T.StructType([
     T.StructField("listing_id", T.LongType()), T.StructField("date_key", T.StringType()),
     T.StructField("path", T.StringType()), T.StructField("source", T.StringType()),
     T.StructField("manifest_pos", T.IntegerType()), T.StructField("fetch_id", T.LongType()),
-    T.StructField("fetched_at", T.TimestampType()), T.StructField("text", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()), T.StructField("format", T.StringType()),
+    T.StructField("current", T.ArrayType(decode.CURRENT_RECORD)),
+    T.StructField("legacy", T.ArrayType(decode.LEGACY_RECORD)),
 ])
-INGEST_TABLES = {"docs": DOC_SCHEMA, "clean": schemas.CLEAN, "quarantine": QUARANTINE_SCHEMA,
+INGEST_TABLES = {"documents": DOC_SCHEMA, "clean": schemas.CLEAN, "quarantine": QUARANTINE_SCHEMA,
                  "applied": T.StructType([T.StructField("fetch_id", T.LongType())])}
 
 
@@ -48,7 +50,11 @@ def month_bucket(date_key: Column) -> Column:
 
 
 def ingest_store(spark: SparkSession, root: str) -> BucketStore:
-    return BucketStore(spark, root, INGEST_TABLES)
+    """The state at ``root``. Earlier versions kept documents as texts (``docs``), which must be ingested anew."""
+    store = BucketStore(spark, root, INGEST_TABLES)
+    if store.current_folders("docs"):
+        raise ValueError(f"{root} holds undecoded documents of an earlier version; ingest into a new folder")
+    return store
 
 
 def apply_envelope_batch(spark: SparkSession, store: BucketStore, files: DataFrame,
@@ -81,22 +87,22 @@ def stage_envelope_batch(spark: SparkSession, store: BucketStore, files: DataFra
     latest = decode.latest_fetch_per_path(good)
     texts = good.select("fetch_id", "fetched_at",
                         F.array_join("payload.blob.rawLines", "").alias("text"))
-    cand = _session.stored(
-        files.join(latest, on=["listing_id", "path"]).join(texts, on="fetch_id")
-        .select(*DOC_SCHEMA.fieldNames()).withColumn("bucket", month_bucket(F.col("date_key"))), "fetched-documents")
+    # A document is decoded when it arrives; later batches read its records from the state.
+    cand = files.join(latest, on=["listing_id", "path"]).join(texts, on="fetch_id")
+    cand = _session.stored(decode.with_format(cand).select(*DOC_SCHEMA.fieldNames()).withColumn(
+        "bucket", month_bucket(F.col("date_key"))), "fetched-documents")
     buckets = sorted(r[0] for r in cand.select("bucket").distinct().collect())
     if not buckets:
         return applied
 
-    current = store.read("docs", buckets).withColumn("bucket", month_bucket(F.col("date_key")))
-    docs = _session.stored(
-        current.unionByName(cand)
-        .groupBy("listing_id", "date_key")
-        .agg(F.max_by(F.struct(*DOC_SCHEMA.fieldNames(), "bucket"), F.struct("fetched_at", "fetch_id")).alias("d"))
-        .select("d.*"), "current-documents")
+    current = store.read("documents", buckets).withColumn("bucket", month_bucket(F.col("date_key")))
+    docs = (current.unionByName(cand)
+            .groupBy("listing_id", "date_key")
+            .agg(F.max_by(F.struct(*DOC_SCHEMA.fieldNames(), "bucket"), F.struct("fetched_at", "fetch_id")).alias("d"))
+            .select("d.*"))
+    kept = store.stage("documents", docs, buckets)
 
-    # Documents are decoded once for all that reads their records.
-    formatted = _session.stored(decode.with_format(docs).drop("text"), "decoded-documents")
+    formatted = store.read("documents", buckets, kept)
     records = decode.decoded_records(formatted, abbrevs)
     classified = _session.stored(classify_decoded(records, rules), "classified-records")
     clean = quality.clean_rows(classified).withColumn(
@@ -104,7 +110,7 @@ def stage_envelope_batch(spark: SparkSession, store: BucketStore, files: DataFra
     rejects = quarantine_rows(classified, formatted, abbrevs).select(
         *INGEST_QUARANTINE_COLUMNS).withColumn("bucket", month_bucket(F.col("date_key")))
 
-    return (applied + store.stage("docs", docs, buckets) + store.stage("clean", clean, buckets)
+    return (applied + kept + store.stage("clean", clean, buckets)
             + store.stage("quarantine", rejects, buckets))
 
 

@@ -241,6 +241,30 @@ def test_a_merge_stores_the_rows_of_its_regions_once(spark, tmp_path, monkeypatc
     assert sum(kept.values()) == 2 + 3 + 3  # late rows, their region's rows and the other region's
 
 
+def test_documents_of_earlier_batches_are_not_decoded_again(spark, sf, tmp_path, monkeypatch):
+    envelopes, decoded, with_format = tables.snapshot_envelopes(spark, sf), [], decode.with_format
+
+    def counted(docs):
+        decoded.append(docs.count())
+        return with_format(docs)
+
+    monkeypatch.setattr(decode, "with_format", counted)
+    files = manifest.resolve(tables.feed_listings(spark, sf))
+    store = incremental.ingest_store(spark, str(tmp_path / "state"))
+    for batch in (0, 1):
+        part = envelopes.where(F.col("fetch_id") % 2 == batch)
+        incremental.apply_envelope_batch(spark, store, files, tables.region_abbrevs(spark, sf), part, batch)
+        latest = decode.latest_fetch_per_path(part)
+        assert decoded.pop() == files.join(latest, ["listing_id", "path"]).count() > 0 and not decoded
+
+
+def test_state_with_undecoded_documents_is_refused(spark, tmp_path):
+    root = str(tmp_path / "state")
+    incremental.ingest_store(spark, root).commit(0, [("docs", "2022-01", f"{root}/docs/part-0")])
+    with pytest.raises(ValueError, match="undecoded"):
+        incremental.ingest_store(spark, root)
+
+
 def test_each_refresh_keeps_its_rejects_and_writes_its_reports(spark, sf, tmp_path):
     base = str(tmp_path / "base")
     sources = (tables.feed_listings(spark, sf), tables.snapshot_envelopes(spark, sf), tables.region_abbrevs(spark, sf))
