@@ -1,6 +1,7 @@
 """Cleaning rules on small hand-made records (all rows are made up for the test)."""
 
 import datetime
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,3 +116,10 @@ def test_sinks_get_what_classify_decides_without_shuffling_records(spark, monkey
     assert rejected.orderBy(order).collect() == quality.rejected_rows(classified).orderBy(order).collect()
     plan = rejected._jdf.queryExecution().executedPlan().toString()
     assert ("SortMergeJoin" not in plan) or marked == 0
+
+
+def test_sinks_store_only_columns_that_they_hold(spark):
+    _, rejected = quality.clean_and_rejected(_records(spark))
+    ruled = {os.path.dirname(f) for f in rejected.inputFiles() if "ruled-records" in f}
+    columns = spark.read.parquet(*ruled).columns
+    assert "source" in columns and "landed_at" not in columns
