@@ -123,3 +123,8 @@ def test_sinks_store_only_columns_that_they_hold(spark):
     ruled = {os.path.dirname(f) for f in rejected.inputFiles() if "ruled-records" in f}
     columns = spark.read.parquet(*ruled).columns
     assert "source" in columns and "landed_at" not in columns
+
+
+def test_clean_rows_are_found_without_shuffling_records(spark):
+    clean = quality.clean_rows(quality.classify(_records(spark)))
+    assert "hashpartitioning" not in clean._jdf.queryExecution().executedPlan().toString()
