@@ -128,3 +128,10 @@ def test_sinks_store_only_columns_that_they_hold(spark):
 def test_clean_rows_are_found_without_shuffling_records(spark):
     clean = quality.clean_rows(quality.classify(_records(spark)))
     assert "hashpartitioning" not in clean._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_winners_with_duplicates_meet_them(spark):
+    found = quality.classify(_records(spark)).where("outcome = 'duplicate_key'")
+    marked = quality._with_outcome(_records(spark), quality.NATIONAL, ("source_seq", "record_pos"))
+    kept = {r.kept_record_id for r in found.collect()}
+    assert {r.record_id for r in marked.where("_copied").collect()} == kept
