raw_record_stream_clean: write clean and rejected records straight from their outcomes

Symptom: every batch joined duplicates to the record that kept their key, stored all classified records and read them back twice, though neither the clean table nor the quarantine holds anything of the kept record.
Evidence: on 331,840 records the job read 9,643,085 rows and shuffled 21 MB; 75 exchanges in its plans; up to 34 MB of memory in a task.
Fix: classify() can leave out the columns about the kept record, and with them the join; the stream then writes both tables from the stored row rules, without storing the classification once more.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3437 -> 2419 s, shuffle 2.14 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 16.60 -> 12.61 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 14779 -> 11448 s, shuffle 12.85 -> 7.52 GB, spill 0.29 -> 0.00 GB, read 104.91 -> 78.94 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 1040 -> 738 MB; with hot keys, at 1 GB of input CPU 3171 -> 2531 s, shuffle 2.67 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 16.30 -> 12.44 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -124,7 +124,7 @@ def _with_outcome(records: DataFrame, rules: Rules, order: Sequence[str], date_k
 
 def classify(records: DataFrame, rules: Rules = NATIONAL,
              order: Sequence[str] = ("source_seq", "record_pos"),
-             carry: Sequence[str] = ("record_id",), date_key: str = "date_key") -> DataFrame:
+             carry: Sequence[str] | None = ("record_id",), date_key: str = "date_key") -> DataFrame:
     """Give every record its outcome; one output row per input row.
 
     ``order`` lists the columns that say which record came first; ``carry``
@@ -132,6 +132,8 @@ def classify(records: DataFrame, rules: Rules = NATIONAL,
     ``kept_<name>``, together with ``kept_<order column>``).  Adds ``outcome``,
     the parsed and corrected values of :data:`ROW_RULE_COLUMNS` (but
     ``reason``) and the ``kept_*`` columns (null for rows that never competed).
+    With ``carry=None`` there are no ``kept_*`` columns, so no record is joined to
+    its key's winner and every reader of the result scans the records once.
 
     The result does not depend on input order or partitioning:
 
@@ -144,6 +146,8 @@ def classify(records: DataFrame, rules: Rules = NATIONAL,
        stay where they are.
     """
     marked = _with_outcome(records, rules, order, date_key)
+    if carry is None:
+        return marked.drop("_copied")
     fields = list(dict.fromkeys([*order, *carry]))
     clean, duplicate = (F.col("outcome") == F.lit(o) for o in ("clean", "duplicate_key"))
     others = marked.where(~duplicate).drop("_copied").select(

@@ -68,8 +68,7 @@ def apply_records_batch(spark: SparkSession, store: BucketStore, batch: DataFram
     current = store.read("records", buckets)
     current = current.withColumn("bucket", bucket_of_raw(current))
     records = current.unionByName(fresh)
-    classified = _session.stored(quality.classify(records, rules), "classified-records")
-    tagged = classified.withColumn(
+    tagged = quality.classify(records, rules, carry=None).withColumn(
         "bucket", record_bucket(F.col("date_key"), F.col("fixed_code"), code_buckets))
     clean = quality.clean_rows(tagged, extra=("bucket",))
     rejects = quality.rejected_rows(tagged, columns=(*quality.QUARANTINE_COLUMNS, "bucket"))

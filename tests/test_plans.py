@@ -124,3 +124,13 @@ def test_classified_records_are_read_by_column(spark, sf):
     clean = quality.clean_rows(quality.classify(tables.snapshot_records(spark, sf)))
     scans = [line for line in plan_of(clean).splitlines() if "FileScan parquet" in line]
     assert scans and not any("source#" in line or "landed_at#" in line for line in scans)
+
+
+def test_outcomes_alone_need_one_scan_and_no_shuffle(spark, sf):
+    records = tables.snapshot_records(spark, sf)
+    records = records.union(records.where("record_pos < 5"))  # some copies
+    alone = quality.classify(records, carry=None)
+    plan = plan_of(alone.select("record_id", "outcome"))
+    assert plan.count("ruled-records") == 1 and "hashpartitioning" not in plan
+    columns = ["record_id", "outcome", "fixed_code", "fixed_name", "date"]
+    assert rows_of(alone.select(columns)) == rows_of(quality.classify(records).select(columns))
