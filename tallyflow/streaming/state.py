raw_record_stream_clean: know which months a batch wrote without reading them again

Symptom: after every write to the stored state, a job read all written rows back just to list the months that have any.
Evidence: on 331,840 records, in six batches, the query read 8,170,227 rows in 181 stages with 63 exchanges.
Fix: BucketStore.stage() takes the months from the names of the written files. All jobs that keep their tables in this store gain from it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3437 -> 2419 s, shuffle 2.14 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 16.60 -> 12.61 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 14779 -> 11448 s, shuffle 12.85 -> 7.52 GB, spill 0.29 -> 0.00 GB, read 104.91 -> 78.94 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 1040 -> 738 MB; with hot keys, at 1 GB of input CPU 3171 -> 2531 s, shuffle 2.67 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 16.30 -> 12.44 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -23,6 +23,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -90,18 +91,20 @@ class BucketStore:
 
     # ------------------------------------------------------------ writes
     def stage(self, table: str, rows: DataFrame,
-              buckets: Iterable[str]) -> list[Entry]:
-        """Write the new contents of ``buckets`` to a new folder.
+              buckets: Iterable[str] | None = None) -> list[Entry]:
+        """Write the new contents of ``buckets``, or of all that ``rows`` have, to a new folder.
 
         ``rows`` carries a ``bucket`` column.  Returns the commit entries: every
         listed bucket maps to the new folder, or to nothing when it is now empty.
+        Which buckets have rows is seen from the names of the written files, without
+        reading them.
         """
         folder = os.path.join(self.root, table, f"part-{uuid.uuid4().hex}")
         rows.write.mode("errorifexists").partitionBy("bucket").parquet(folder)
-        present = {r[0] for r in self.spark.read.schema(
-            T.StructType(list(self.schemas[table].fields) + [T.StructField("bucket", T.StringType())])
-        ).parquet(folder).select("bucket").distinct().collect()}
-        return [(table, b, folder if b in present else None) for b in buckets]
+        files = self.spark.read.schema(self.schemas[table]).parquet(folder).inputFiles()
+        # Spark escapes values in folder names, and once more in the names of files.
+        present = {unquote(unquote(f.split("/")[-2])).removeprefix("bucket=") for f in files}
+        return [(table, b, folder if b in present else None) for b in (sorted(present) if buckets is None else buckets)]
 
     def commit(self, batch: int, entries: list[Entry], source: str = "") -> None:
         """Record the ``(table, bucket, folder)`` entries of one batch in one append."""

@@ -285,3 +285,19 @@ def test_skipped_batch_rows_are_reported(spark, tmp_path):
     result = merge.insert_new_keys(spark, target, batch, skipped_path=str(tmp_path / "skipped"))
     assert sorted(r["state"] for r in result.table.collect()) == ["new", "old"]
     assert [(r["state_code"], r["positive"]) for r in spark.read.parquet(str(tmp_path / "skipped")).collect()] == [(1, 6)]
+
+
+def test_written_buckets_are_found_without_reading_rows(spark, tmp_path):
+    store = BucketStore(spark, str(tmp_path), {"t": T.StructType([T.StructField("v", T.LongType())])})
+    names, tracker = ["2021-03", "invalid", "a b%3A:+/c"], spark.sparkContext.statusTracker()
+    rows = spark.createDataFrame([(i, name) for i, name in enumerate(names)], "v long, bucket string")
+    spark.sparkContext.setJobGroup("stage", "writes only")
+    try:
+        entries = store.stage("t", rows, [*names, "2021-04"])
+        jobs = tracker.getJobIdsForGroup("stage")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) == 1
+    assert [(bucket, folder is not None) for _, bucket, folder in entries] == [
+        *[(name, True) for name in names], ("2021-04", False)]
+    assert [e[2] for e in store.stage("t", rows.where("v < 0"), names)] == [None] * 3
