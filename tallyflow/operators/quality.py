raw_record_stream_clean: size the winners' bits without counting all records

Symptom: each classification counted all stored records to decide whether the bits that mark the winners are small enough to send to every task.
Evidence: on 331,840 records, in six batches, the query read 7,129,563 rows. The count also misjudged the size where many tasks hold few records each, since every task's records start a new row of bits.
Fix: classify() and clean_and_rejected() count the rows of bits, each of which has a fixed size.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3437 -> 2419 s, shuffle 2.14 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 16.60 -> 12.61 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 14779 -> 11448 s, shuffle 12.85 -> 7.52 GB, spill 0.29 -> 0.00 GB, read 104.91 -> 78.94 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 1040 -> 738 MB; with hot keys, at 1 GB of input CPU 3171 -> 2531 s, shuffle 2.67 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 16.30 -> 12.44 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -80,6 +80,8 @@ def validate_types(records: DataFrame, date_key: str = "date_key") -> Column:
 
 #: Up to so many records, two bits for each (128 MB in all) are sent to every task.
 MARKED_RECORDS = 1 << 29
+#: How many records the bits of one row stand for, however many of them there are.
+BUCKET_RECORDS = 1 << 15
 
 
 def _numbered(records: DataFrame, rules: Rules, date_key: str, unused: Sequence[str]) -> DataFrame:
@@ -108,7 +110,7 @@ def _with_outcome(records: DataFrame, rules: Rules, order: Sequence[str], date_k
     kept = _session.stored(first.groupBy(F.bitmap_bucket_number(number).alias("_bucket")).agg(
         F.bitmap_construct_agg(bit).alias("_kept"),
         F.bitmap_construct_agg(F.when(F.col("copied"), bit)).alias("_shared")), "kept-records")
-    if ruled.count() <= MARKED_RECORDS:
+    if kept.count() * BUCKET_RECORDS <= MARKED_RECORDS:
         kept = F.broadcast(kept)
 
     def is_set(bits: str) -> Column:

@@ -135,3 +135,17 @@ def test_only_winners_with_duplicates_meet_them(spark):
     marked = quality._with_outcome(_records(spark), quality.NATIONAL, ("source_seq", "record_pos"))
     kept = {r.kept_record_id for r in found.collect()}
     assert {r.record_id for r in marked.where("_copied").collect()} == kept
+
+
+def test_sent_bits_are_limited_by_their_own_size(spark, monkeypatch):
+    # Three tasks number their records far apart, so few records need three rows of bits.
+    records = _records(spark).repartition(3)
+    monkeypatch.setattr(quality, "MARKED_RECORDS", 2 * quality.BUCKET_RECORDS)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        outcomes = quality.classify(records, carry=None)
+        assert "BroadcastHashJoin" not in outcomes._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert {r.record_id: r.outcome for r in outcomes.collect()} == {i: row[-1][0] for i, row in enumerate(ROWS)}
