@@ -44,14 +44,14 @@ def load(spark: SparkSession, root: str, records: DataFrame, rules: Rules = NATI
     """A new store with the tables built from all records."""
     _session.checkpoint_dir(spark)
     store = BucketStore(spark, root, TABLES)
-    classified = _session.stored(quality.classify(records, rules, order=ORDER), "classified-records")
+    classified = quality.classify(records, rules, order=ORDER, carry=None)
     month = F.date_format("date", "yyyy-MM")
     clean = quality.clean_rows(classified, extra=("record_id", "source_seq")).withColumn("bucket", month)
     rejects = quality.rejected_rows(classified).withColumn("bucket", month_bucket(F.col("date_key")))
-    entries = store.stage("clean", clean, _buckets(clean)) + store.stage("quarantine", rejects, _buckets(rejects))
-    enriched = series.enrich(clean.select(*schemas.CLEAN.fieldNames()).withColumn(
-        "state_code", F.col("state_code").cast("long"))).withColumn("bucket", month)
-    store.commit(0, entries + store.stage("enriched", enriched, _buckets(clean)))
+    entries = store.stage("clean", clean) + store.stage("quarantine", rejects)
+    loaded = store.read("clean", staged=entries).select(*schemas.CLEAN.fieldNames())
+    enriched = series.enrich(loaded.withColumn("state_code", F.col("state_code").cast("long"))).withColumn("bucket", month)
+    store.commit(0, entries + store.stage("enriched", enriched))
     return store
 
 
@@ -103,11 +103,12 @@ def _quarantined(store: BucketStore, records: DataFrame, changes: DataFrame) ->
     columns = schemas.QUARANTINE.fieldNames()
     old = changes.select(F.col("old_record_id").alias("record_id"))
     new = changes.where("new_record_id is not null").select(F.col("new_record_id").alias("record_id"))
-    back = records.join(old, "record_id", "left_semi").dropDuplicates(["record_id"]).withColumn(
-        "reason", F.lit("bad_file")).select(*columns)
     bucket = month_bucket(F.col("date_key"))
-    named = records.select("record_id", bucket.alias("bucket")).join(old.unionByName(new), "record_id", "left_semi")
-    months = _buckets(named)
+    texts = records.select(*[c for c in columns if c != "reason"], bucket.alias("bucket"))
+    moved = _session.stored(texts.join(old.unionByName(new), "record_id", "left_semi"), "moved-records")
+    months = _buckets(moved)
+    back = moved.join(old, "record_id", "left_semi").dropDuplicates(["record_id"]).withColumn(
+        "reason", F.lit("bad_file")).select(*columns)
     stored = store.read("quarantine", months)
     # One row of each successor leaves; further copies of it are duplicates still.
     copies = stored.join(new, "record_id", "left_semi").groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))

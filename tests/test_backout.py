@@ -1,3 +1,4 @@
+import datetime
 import os
 
 import pytest
@@ -7,6 +8,7 @@ from tallyflow.operators import quality, series
 from tallyflow.plans import backout, history_sql
 from tallyflow.sources import tables
 from tests.helpers import assert_same_rows, rows_of
+from tests.test_plans import rows_read
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -36,3 +38,25 @@ def test_tables_without_bad_files_equal_those_of_the_other_files(spark, tables_r
 
     assert backout.take_back(spark, store, records, bad, run=2).isEmpty()
     assert store.current_folders("clean") == now
+
+
+def test_a_repair_reads_the_records_four_times(spark):
+    """To load them, to judge the files, to find successors and to fetch the texts of moved records."""
+    def record(number, seq, name="Dunvale", positive="2", day="2021-03-01"):
+        return number, "5", name, "1", "0", positive, day, "s", seq, 0, datetime.datetime(2021, 3, 2)
+
+    # Made-up records: half of file 1 is broken, and file 2 holds its region-day twice.
+    rows = [record(1, 1), record(2, 1, positive=None), record(3, 2, positive="7"), record(3, 2, positive="7"),
+            record(4, 3, name=None), record(5, 4, day="2021-04-01")]
+    records = spark.createDataFrame(rows, schemas.SNAPSHOT_RECORDS)
+    stores = []
+
+    def repair(given):
+        stores.append(backout.load(spark, session.fresh_location(spark, "backout-test"), given))
+        return backout.take_back(spark, stores[0], given, backout.bad_files(given), run=1)
+
+    assert rows_read(spark, records, repair) == 4 * len(rows)
+    clean, quarantine = (stores[0].read(t) for t in ("clean", "quarantine"))
+    assert sorted((r.record_id, r.positive) for r in clean.collect()) == [(3, 7), (5, 2)]
+    assert sorted((r.record_id, r.reason) for r in quarantine.collect()) == [
+        (1, "bad_file"), (2, "invalid_positive"), (3, "duplicate_key"), (4, "invalid_name")]
