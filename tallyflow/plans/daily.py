@@ -61,7 +61,8 @@ def restated_months(store: BucketStore, changes: DataFrame, entries: list[Entry]
 
     ``changes`` holds the ``state_code`` of each changed row, ``entries`` the staged clean table.
     """
-    regions = changes.select(F.col("state_code").cast("long").alias("state_code")).distinct()
+    # Stored, since three joins read them and their size tells Spark when to send them to all tasks.
+    regions = _session.stored(changes.select(F.col("state_code").cast("long").alias("state_code")).distinct(), "changed-regions")
     counts = store.read("clean", staged=entries).select(*schemas.CLEAN.fieldNames()).withColumn(
         "state_code", F.col("state_code").cast("long"))
     fresh = _session.stored(series.enrich(counts.join(regions, "state_code", "left_semi")), "daily-changes")

@@ -104,7 +104,7 @@ def stage_envelope_batch(spark: SparkSession, store: BucketStore, files: DataFra
 
     formatted = store.read("documents", buckets, kept)
     records = decode.decoded_records(formatted, abbrevs)
-    classified = _session.stored(classify_decoded(records, rules), "classified-records")
+    classified = classify_decoded(records, rules)
     clean = quality.clean_rows(classified).withColumn(
         "bucket", F.date_format("date", "yyyy-MM"))
     rejects = quarantine_rows(classified, formatted, abbrevs).select(

@@ -54,7 +54,7 @@ def decode_documents(spark: SparkSession, listings: DataFrame, envelopes: DataFr
 
 
 def classify_decoded(records: DataFrame, rules: Rules = NATIONAL) -> DataFrame:
-    return quality.classify(records, rules, order=INGEST_ORDER, carry=())
+    return quality.classify(records, rules, order=INGEST_ORDER, carry=None)
 
 
 def quarantine_rows(classified: DataFrame, formatted: DataFrame, abbrevs: DataFrame) -> DataFrame:

@@ -49,6 +49,21 @@ def test_a_stopped_day_is_done_again(spark, tables_root):
     assert store.read("runs").first().added == store.read("clean").count() > 0
 
 
+def test_a_day_with_odd_documents_stores_no_classified_records(spark, tables_root, monkeypatch):
+    listings, envelopes, abbrevs = inputs(spark, os.path.join(tables_root, "odd"))
+    stored, names = session.stored, []
+    monkeypatch.setattr(session, "stored", lambda df, name: names.append(name) or stored(df, name))
+    day = envelopes.selectExpr("min(to_date(fetched_at))").first()[0]
+    first = envelopes.where(f"to_date(fetched_at) = '{day}'")
+    store = daily.run_days(spark, listings, first, abbrevs, session.fresh_location(spark, "daily-odd"))
+    assert names.count("ruled-records") == 1 and "classified-records" not in names
+    base = session.fresh_location(spark, "full-run")
+    full = ingest.ingest(spark, listings, first, abbrevs, f"{base}/clean", f"{base}/quarantine")
+    assert rows_of(store.read("clean")) == rows_of(full.clean)
+    rejects = store.read("quarantine")
+    assert rows_of(rejects) == rows_of(full.rejects.select(rejects.columns))
+
+
 @pytest.fixture
 def keyed(spark):
     url, props = jdbc.configured_target(spark)
